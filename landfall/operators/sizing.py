@@ -1,0 +1,21 @@
+"""Size checks before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on the strength of a count.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows``.
+
+    The count reads at most ``max_rows + 1`` rows.  A larger side is left to
+    the planner, which shuffles it (or broadcasts it at run time under AQE
+    when its measured size is below the threshold).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
