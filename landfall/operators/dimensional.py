@@ -25,54 +25,68 @@ IDS_PER_RANGE = 2_000_000
 QUANTILE_ERROR = 0.001
 
 
-def _range_index(bounds: list[int]):
-    """Column expression mapping an id to its range, by binary search over literals."""
-
-    def build(col: Column, lo: int, hi: int) -> Column:
-        # ranges lo..hi; range i covers ids in (bounds[i-1], bounds[i]]
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col <= F.lit(bounds[mid]), build(col, lo, mid)).otherwise(build(col, mid + 1, hi))
-
-    return lambda col: build(col, 0, len(bounds))
-
-
-def dense_rank_ids(ids: DataFrame, id_col: str, base: int | Column = 0, out_col: str = "key") -> DataFrame:
-    """Number distinct non-null ids ``base + 1 .. base + n`` in ascending order.
-
-    ``ids`` must be unique on ``id_col``.  Returns ``(id_col, out_col)``.
+def dense_rank_ids(
+    ids: DataFrame,
+    id_col: str,
+    base: int | Column = 0,
+    out_col: str = "key",
+    group_col: str | None = None,
+) -> DataFrame:
+    """Number rows ``base + 1 .. base + n`` by ascending ``(group_col, id_col)``.
+
+    ``ids`` must be unique on ``(group_col, id_col)`` and ``id_col`` numeric
+    and non-null.  Each group is cut into ranges of about ``IDS_PER_RANGE``
+    ids at approximate per-group quantiles (the boundaries are a small
+    literal array per group); rows are numbered within their range and
+    shifted by the sizes of all earlier (group, range) cells.  The offsets
+    table has one row per cell, so it is bounded by groups x ranges.
     """
     spark = ids.sparkSession
-    ids = ids.select(id_col).filter(F.col(id_col).isNotNull())
-    n = ids.count()
+    group = F.col(group_col) if group_col else F.lit(0)
+    cells = ids.select(group.alias("_group"), F.col(id_col)).filter(F.col(id_col).isNotNull())
     base_col = base if isinstance(base, Column) else F.lit(base)
-    if n == 0:
+    sizes = cells.groupBy("_group").count()
+    largest = sizes.agg(F.max("count")).collect()[0][0]
+    if not largest:
         return ids.select(id_col, F.lit(None).cast("long").alias(out_col)).limit(0)
-    ranges = max(1, math.ceil(n / IDS_PER_RANGE))
+    ranges = max(1, math.ceil(largest / IDS_PER_RANGE))
     if ranges == 1:
-        ranged = ids.withColumn("_range", F.lit(0))
-        offsets = spark.createDataFrame([(0, 0)], "_range int, _offset long")
+        ranged = cells.withColumn("_range", F.lit(0))
     else:
         probs = [i / ranges for i in range(1, ranges)]
-        cuts = ids.approxQuantile(id_col, probs, QUANTILE_ERROR)
-        bounds = sorted({int(c) for c in cuts})
-        index = _range_index(bounds)
-        ranged = ids.withColumn("_range", index(F.col(id_col)).cast("int"))
-        counts = ranged.groupBy("_range").count().collect()
-        sizes = {r["_range"]: r["count"] for r in counts}
-        running, rows = 0, []
-        for r in sorted(sizes):
-            rows.append((r, running))
-            running += sizes[r]
-        offsets = spark.createDataFrame(rows, "_range int, _offset long")
-    # One row per range; the offsets table is bounded by the range count.
-    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_range").orderBy(id_col))
+        accuracy = max(10_000, int(1 / QUANTILE_ERROR))
+        bounds = cells.groupBy("_group").agg(
+            F.array_distinct(F.percentile_approx(id_col, probs, accuracy)).alias("_bounds")
+        )
+        # Range index = number of boundaries strictly below the id.
+        ranged = cells.join(F.broadcast(bounds), "_group").withColumn(
+            "_range", F.size(F.filter("_bounds", lambda b: b < F.col(id_col)))
+        ).drop("_bounds")
+    counts = ranged.groupBy("_group", "_range").count()
+    # One row per (group, range) cell: a tiny table, numbered in one task.
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("count").over(
+                Window.orderBy("_group", "_range").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).drop("count")
+    offsets = spark.createDataFrame(offsets.collect(), "_group " + _ddl(cells, "_group") + ", _range int, _offset long")
+    numbered = ranged.join(F.broadcast(offsets), ["_group", "_range"]).withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_group", "_range").orderBy(id_col))
     )
-    return numbered.select(
-        id_col, (base_col + F.col("_offset") + F.col("_pos")).cast("long").alias(out_col)
+    keyed = numbered.select(
+        "_group", id_col, (base_col + F.col("_offset") + F.col("_pos")).cast("long").alias(out_col)
     )
+    if group_col:
+        return keyed.withColumnRenamed("_group", group_col)
+    return keyed.drop("_group")
+
+
+def _ddl(df: DataFrame, col: str) -> str:
+    return df.schema[col].dataType.simpleString()
 
 
 def load_dimension(

@@ -60,33 +60,35 @@ def file_checks(files: DataFrame) -> DataFrame:
     )
 
 
-def _first_bad(columns: tuple[str, ...], validity) -> tuple[Column, Column]:
-    """Aggregates giving the first column (in order) with an invalid value, and that value."""
-    bad_cols = [F.when(~validity(F.col(c)), F.lit(c)) for c in columns]
-    col_expr = F.coalesce(*bad_cols) if bad_cols else F.lit(None).cast("string")
-    values = [F.when(~validity(F.col(c)), F.col(c)) for c in columns]
-    value_expr = F.coalesce(*values) if values else F.lit(None).cast("string")
-    return col_expr, value_expr
+def _first_bad(columns: tuple[str, ...], flag_prefix: str) -> tuple[Column, Column]:
+    """Per-row first column (in order) whose value is invalid, and that value."""
+    bad_cols = [F.when(F.col(f"{flag_prefix}{c}"), F.lit(c)) for c in columns]
+    values = [F.when(F.col(f"{flag_prefix}{c}"), F.col(c)) for c in columns]
+    if not columns:
+        return F.lit(None).cast("string"), F.lit(None).cast("string")
+    return F.coalesce(*bad_cols), F.coalesce(*values)
 
 
 def row_checks(rows: DataFrame, entity: Entity) -> DataFrame:
     """One row per file version: row count, null count per column, first bad date and amount.
 
-    The bad-value columns keep the smallest offending column name and value,
-    so the message is the same however the rows are split.
+    Validity is evaluated once per value in a projection; the aggregate then
+    sums flags.  The bad-value columns keep the smallest offending column
+    name and value, so the message is the same however the rows are split.
     """
+    flags = [F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in entity.data_columns]
+    flags += [(~short_date_is_valid(c)).alias(f"_bad_{c}") for c in entity.date_columns]
+    flags += [(~money_is_valid(c)).alias(f"_bad_{c}") for c in entity.money_columns]
+    keep = ["file_name", "generation", *entity.date_columns, *entity.money_columns]
+    flagged = rows.select(*keep, *flags)
     null_counts = F.create_map(
-        *[
-            x
-            for c in entity.data_columns
-            for x in (F.lit(c), F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("long"))
-        ]
+        *[x for c in entity.data_columns for x in (F.lit(c), F.sum(f"_null_{c}").cast("long"))]
     )
-    date_col, date_value = _first_bad(entity.date_columns, short_date_is_valid)
-    money_col, money_value = _first_bad(entity.money_columns, money_is_valid)
+    date_col, date_value = _first_bad(entity.date_columns, "_bad_")
+    money_col, money_value = _first_bad(entity.money_columns, "_bad_")
     bad_date = F.when(date_col.isNotNull(), F.struct(date_col.alias("column"), date_value.alias("value")))
     bad_money = F.when(money_col.isNotNull(), F.struct(money_col.alias("column"), money_value.alias("value")))
-    return rows.groupBy("file_name", "generation").agg(
+    return flagged.groupBy("file_name", "generation").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         null_counts.alias("null_counts"),
         F.min(bad_date).alias("bad_date"),

@@ -17,6 +17,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Load notices are read as standard JSON, where a repeated key is legal
+    # and the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

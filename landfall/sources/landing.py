@@ -44,12 +44,16 @@ class LandingTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def table(self, name: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, self.path(name), schema)
+        """The named table; the file listing and footers are read once."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.path(name), schema)
+        return self._tables[name]
 
     @property
     def landing_files(self) -> DataFrame:

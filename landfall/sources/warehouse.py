@@ -1,16 +1,21 @@
-"""The warehouse on a shared file system: append tables and versioned snapshots.
-
-Append tables (the raw layer, audits, the processed-files log, notices,
-quarantine) are Parquet folders that only ever grow; the raw tables are
-partitioned by ``load_date`` so a watermark filter prunes old partitions.
+"""The warehouse on a shared file system: versioned Parquet tables.
 
 Plain Parquet supports neither ``MERGE`` nor overwriting a table while it is
-being read, so current-state tables (trans, dimensions, fact, control, claim
-ledger) are snapshots: every write goes to a new version folder, and only
-after the data is complete is a one-row commit appended to the table's
-commit log.  Readers take the latest committed version, so a write that
-stops half way is never seen, and the version it was replacing stays in
-force.  Old versions are left in place for the operator to expire.
+being read, so every table lives in version folders
+(``<root>/<table>/data/v00000001`` ...) and a small commit log per table
+(``<root>/<table>/commits``) names the current one.  A version becomes
+current only when its commit row is appended, after its data is complete,
+so a write that stops half way is never seen.
+
+- Snapshot tables (trans, dimensions, fact, control, claim ledger) are
+  rewritten into a new version on every change.
+- Append tables (the raw layer, audits, the processed-files log, notices,
+  routes and quarantine) grow inside their current version; the raw tables
+  are partitioned by ``load_date`` so a watermark filter prunes old
+  partitions.  Emptying an append table commits a new, empty version.
+
+Old versions are left in place for the operator to expire.  One writer per
+warehouse is assumed.
 """
 
 from __future__ import annotations
@@ -73,7 +78,7 @@ LAYER_TABLES = (
     ("curated", "fact_sales"),
 )
 
-_COMMIT_SCHEMA = "version long, row_count long, committed_at timestamp"
+_COMMIT_SCHEMA = "version long, committed_at timestamp"
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -95,9 +100,6 @@ class Warehouse:
         self._versions: dict[str, int | None] = {}
 
     # -- paths -------------------------------------------------------------
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
     def _data_path(self, name: str, version: int) -> str:
         return os.path.join(self.root, name, "data", f"v{version:08d}")
 
@@ -120,24 +122,30 @@ class Warehouse:
         return self._versions[name]
 
     def exists(self, name: str) -> bool:
-        spec = TABLES[name]
-        if spec.kind == "snapshot":
-            return self.current_version(name) is not None
-        return self._read_or_none(self.path(name), spec.schema) is not None
+        return self.current_version(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table's current rows; an absent table reads as empty."""
+        """The table's current rows; a table never written reads as empty."""
         spec = TABLES[name]
-        if spec.kind == "snapshot":
-            version = self.current_version(name)
-            df = None if version is None else self._read_or_none(self._data_path(name, version), spec.schema)
-        else:
-            df = self._read_or_none(self.path(name), spec.schema)
+        version = self.current_version(name)
+        df = None if version is None else self._read_or_none(self._data_path(name, version), spec.schema)
         if df is None:
             df = self.spark.createDataFrame([], spec.schema)
         return _conform(df, spec.schema)
 
     # -- writing -----------------------------------------------------------
+    def _write(self, name: str, df: DataFrame, version: int, mode: str) -> None:
+        spec = TABLES[name]
+        writer = _conform(df, spec.schema).write.mode(mode)
+        if spec.partition_by:
+            writer = writer.partitionBy(*spec.partition_by)
+        writer.parquet(self._data_path(name, version))
+
+    def _commit(self, name: str, version: int) -> None:
+        commit = self.spark.createDataFrame([(version, utc_now())], _COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self._commit_path(name))
+        self._versions[name] = version
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and publish it.
 
@@ -147,33 +155,29 @@ class Warehouse:
         """
         spec = TABLES[name]
         version = (self.current_version(name) or 0) + 1
-        out = _conform(df, spec.schema)
-        out.write.mode("overwrite").parquet(self._data_path(name, version))
-        written = self.spark.read.schema(spec.schema).parquet(self._data_path(name, version))
-        count = written.count()
-        commit = self.spark.createDataFrame([(version, count, utc_now())], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commit_path(name))
-        self._versions[name] = version
-        return written
+        self._write(name, df, version, "overwrite")
+        self._commit(name, version)
+        return self.spark.read.schema(spec.schema).parquet(self._data_path(name, version))
+
+    def truncate(self, name: str) -> None:
+        """Make the table empty by publishing a new, empty version."""
+        self.replace(name, self.spark.createDataFrame([], TABLES[name].schema))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to an append table (creating it on first use)."""
-        spec = TABLES[name]
-        writer = _conform(df, spec.schema).write.mode("append")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(name))
+        """Append rows to the table's current version (publishing an empty one first if needed).
+
+        The empty version is published before any row is written, so rows
+        of an append that stops half way never sit in an unpublished folder
+        that a later commit would expose.
+        """
+        if self.current_version(name) is None:
+            self.truncate(name)
+        self._write(name, df, self.current_version(name), "append")
 
     def create(self, name: str) -> None:
         """Create an empty table with its schema, if it does not exist yet."""
-        if self.exists(name):
-            return
-        spec = TABLES[name]
-        empty = self.spark.createDataFrame([], spec.schema)
-        if spec.kind == "snapshot":
-            self.replace(name, empty)
-        else:
-            self.append(name, empty)
+        if not self.exists(name):
+            self.truncate(name)
 
     def create_all(self) -> None:
         for name in TABLES:
