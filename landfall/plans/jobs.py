@@ -268,33 +268,29 @@ def claim_batch(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> DataFrame
     return files.join(open_claims, "generation", "left_semi")
 
 
-def ingest(
+def load_batch(
     wh: Warehouse,
     landing: LandingTables,
-    now: _dt.datetime | None = None,
-    files: DataFrame | None = None,
-    stop_after: str | None = None,
+    files: DataFrame,
+    now: _dt.datetime,
+    run_id: str,
     claim: bool = True,
-) -> DataFrame:
-    """Load newly landed files end to end; returns the load audit of their names.
+    stop_after: str | None = None,
+) -> tuple[DataFrame, set[str]]:
+    """Claim, validate, stage, reconcile, append and merge a slice of the manifest.
 
-    ``files`` is the manifest slice to consider (default: the attempted
-    version of every listed name).  With ``claim`` the claim ledger decides
-    which of them are new; without it (a caller that already claimed them)
-    they are all worked on.
+    Returns the final verdict of every file worked on (one row per version,
+    with ``records_loaded`` and ``disposition``) and the entities that
+    received rows.
     """
-    now = now or utc_now()
-    run_id = str(uuid.uuid4())
     contracts = landing.entity_contracts
     seed(wh, contracts, now)
-    listed = manifest.attempted_files(landing.landing_files) if files is None else files
-    work = claim_batch(wh, listed, now) if claim else listed
+    work = claim_batch(wh, files, now) if claim else files
     _stop(stop_after, "claim")
 
     rows = landing.all_rows()
-    verdicts = validation.verdicts(work, contracts, rows)
     work_root(wh.spark)
-    verdicts = verdicts.checkpoint(eager=True)
+    verdicts = validation.verdicts(work, contracts, rows).checkpoint(eager=True)
 
     loaded_entities: set[str] = set()
     recs = []
@@ -332,15 +328,36 @@ def ingest(
         .withColumn("disposition", F.when(F.col("status") == "SUCCESS", F.lit("archive")).otherwise(F.lit("error")))
     ).checkpoint(eager=True)
 
-    late = None
     for name in REFRESH_ORDER:
         if name in loaded_entities:
-            ent = ENTITIES[name]
             late = final.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
                 "file_name", F.to_date("landed_at").alias("load_date")
             )
-            transform(wh, ent, run_id, now, late_files=late)
+            transform(wh, ENTITIES[name], run_id, now, late_files=late)
     _stop(stop_after, "trans")
+    return final, loaded_entities
+
+
+def ingest(
+    wh: Warehouse,
+    landing: LandingTables,
+    now: _dt.datetime | None = None,
+    files: DataFrame | None = None,
+    stop_after: str | None = None,
+    claim: bool = True,
+) -> DataFrame:
+    """Load newly landed files end to end; returns the load audit of their versions.
+
+    ``files`` is the manifest slice to consider (default: the attempted
+    version of every listed name).  With ``claim`` the claim ledger decides
+    which of them are new; without it (a caller that already claimed them)
+    they are all worked on.
+    """
+    now = now or utc_now()
+    run_id = str(uuid.uuid4())
+    listed = manifest.attempted_files(landing.landing_files) if files is None else files
+    final, loaded_entities = load_batch(wh, landing, listed, now, run_id, claim, stop_after)
+    rows = landing.all_rows()
 
     load_curated(wh, loaded_entities, now)
     _stop(stop_after, "curated")

@@ -40,14 +40,21 @@ def passing_files(verdicts: DataFrame, entity: Entity) -> DataFrame:
 class StarBuild:
     """Lazily built tables of one full load; each is computed at most once."""
 
-    landing: LandingTables
+    landing: LandingTables | None
     now: _dt.datetime = field(default_factory=utc_now)
     materialize: bool = True
+    raw_feeds: dict | None = None
     _cache: dict = field(default_factory=dict)
 
+    @property
+    def spark(self):
+        if self.landing is not None:
+            return self.landing.spark
+        return next(iter(self.raw_feeds.values())).sparkSession
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         if self.materialize:
-            work_root(self.landing.spark)
+            work_root(self.spark)
             df = df.checkpoint(eager=True)
         self._cache[name] = df
         return df
@@ -61,6 +68,8 @@ class StarBuild:
         return self._cache["verdicts"]
 
     def raw(self, entity: str) -> DataFrame:
+        if self.raw_feeds is not None:
+            return self.raw_feeds[entity]
         ent = ENTITIES[entity]
         return raw_rows(self.landing.rows(ent), passing_files(self.verdicts, ent), ent)
 
@@ -75,7 +84,7 @@ class StarBuild:
     @property
     def dim_customer(self) -> DataFrame:
         if "dim_customer" not in self._cache:
-            empty = self.landing.spark.createDataFrame([], _dim_schema("customer"))
+            empty = self.spark.createDataFrame([], _dim_schema("customer"))
             d = dimensional.load_dim_customer(empty, self.trans("customers"), self.now)
             self._keep("dim_customer", d)
         return self._cache["dim_customer"]
@@ -83,7 +92,7 @@ class StarBuild:
     @property
     def dim_product(self) -> DataFrame:
         if "dim_product" not in self._cache:
-            empty = self.landing.spark.createDataFrame([], _dim_schema("product"))
+            empty = self.spark.createDataFrame([], _dim_schema("product"))
             d = dimensional.load_dim_product(empty, self.trans("products"), self.now)
             self._keep("dim_product", d)
         return self._cache["dim_product"]
@@ -105,3 +114,12 @@ def _dim_schema(kind: str):
 def build(spark, landing_dir: str, now: _dt.datetime | None = None) -> StarBuild:
     """Start a full-load build over the landing tables in ``landing_dir``."""
     return StarBuild(LandingTables(spark, landing_dir), now or utc_now())
+
+
+def from_raw(raw_feeds: dict[str, DataFrame], now: _dt.datetime | None = None) -> StarBuild:
+    """Start a full-load build from raw-layer DataFrames of all three entities.
+
+    Each feed must have the entity's raw schema (typed columns plus
+    ``source_file_name``, ``load_timestamp`` and ``load_date``).
+    """
+    return StarBuild(None, now or utc_now(), raw_feeds=raw_feeds)

@@ -212,6 +212,9 @@ QUARANTINE_PRODUCTS = _struct(
     ("unit_price", StringType()),
 )
 
+# Micro-batches a streaming job has fully applied, so a replayed batch is skipped.
+STREAM_BATCHES = _struct(("stream", StringType()), ("batch_id", LongType()), ("applied_at", TimestampType()))
+
 # Landing-side inputs.
 LANDING_FILES = _struct(
     ("file_name", StringType()),

@@ -63,6 +63,7 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("quarantine_orders", "quarantine", "append", schemas.QUARANTINE_ORDERS),
         TableSpec("quarantine_customers", "quarantine", "append", schemas.QUARANTINE_CUSTOMERS),
         TableSpec("quarantine_products", "quarantine", "append", schemas.QUARANTINE_PRODUCTS),
+        TableSpec("stream_batches", "admin", "append", schemas.STREAM_BATCHES),
     )
 }
 
