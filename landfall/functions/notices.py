@@ -20,7 +20,8 @@ def encode_notice(table_name: Column, status: Column, rows_loaded: Column) -> tu
     payload = F.to_json(
         F.struct(table_name.alias("table_name"), status.alias("status"), rows_loaded.cast("long").alias("rows_loaded"))
     )
-    return payload, F.base64(F.encode(payload, "UTF-8"))
+    # Spark's base64 breaks lines every 76 characters; notices carry one line.
+    return payload, F.regexp_replace(F.base64(F.encode(payload, "UTF-8")), r"[\r\n]", "")
 
 
 def _typed_field(parsed: Column, path: str, type_name: str, cast: str) -> Column:

@@ -28,16 +28,20 @@ def coerce_rows(rows: DataFrame, entity: Entity) -> DataFrame:
 def raw_rows(rows: DataFrame, passing: DataFrame, entity: Entity) -> DataFrame:
     """Raw-layer rows of the passing file versions of one entity.
 
-    ``passing`` holds ``generation`` and ``landed_at`` of the versions to load;
-    every row of such a version gets the file's full name and its load time
-    (the object's ``landed_at``), and the UTC load date that partitions the
-    table.  Rows of other versions are dropped by the inner join.
+    ``passing`` holds ``file_name``, ``generation`` and ``landed_at`` of the
+    versions to load.  A row belongs to the version its generation names;
+    it gets that object's full name and load time (its ``landed_at``), and
+    the UTC load date that partitions the table.  Rows of other versions are
+    dropped by the inner join.
     """
-    files = passing.select("generation", F.col("landed_at").alias("load_timestamp"))
-    typed = coerce_rows(rows, entity).join(files, "generation")
+    files = passing.select(
+        "generation", F.col("file_name").alias("source_file_name"), F.col("landed_at").alias("load_timestamp")
+    )
+    typed = coerce_rows(rows, entity).drop("file_name").join(files, "generation")
+    lineage = ("source_file_name", "load_date", "load_timestamp")
     return typed.select(
-        *[F.col(f.name).cast(f.dataType) for f in entity.raw_schema.fields if f.name not in ("source_file_name", "load_date", "load_timestamp")],
-        F.col("file_name").alias("source_file_name"),
+        *[F.col(f.name).cast(f.dataType) for f in entity.raw_schema.fields if f.name not in lineage],
+        F.col("source_file_name"),
         F.col("load_timestamp"),
         F.to_date("load_timestamp").alias("load_date"),
     )

@@ -31,11 +31,12 @@ def dense_rank_ids(
     base: int | Column = 0,
     out_col: str = "key",
     group_col: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> DataFrame:
     """Number rows ``base + 1 .. base + n`` by ascending ``(group_col, id_col)``.
 
     ``ids`` must be unique on ``(group_col, id_col)`` and ``id_col`` numeric
-    and non-null.  Each group is cut into ranges of about ``IDS_PER_RANGE``
+    and non-null.  Each group is cut into ranges of about ``ids_per_range``
     ids at approximate per-group quantiles (the boundaries are a small
     literal array per group); rows are numbered within their range and
     shifted by the sizes of all earlier (group, range) cells.  The offsets
@@ -49,7 +50,7 @@ def dense_rank_ids(
     largest = sizes.agg(F.max("count")).collect()[0][0]
     if not largest:
         return ids.select(id_col, F.lit(None).cast("long").alias(out_col)).limit(0)
-    ranges = max(1, math.ceil(largest / IDS_PER_RANGE))
+    ranges = max(1, math.ceil(largest / ids_per_range))
     if ranges == 1:
         ranged = cells.withColumn("_range", F.lit(0))
     else:

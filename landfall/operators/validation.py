@@ -70,7 +70,7 @@ def _first_bad(columns: tuple[str, ...], flag_prefix: str) -> tuple[Column, Colu
 
 
 def row_checks(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per file version: row count, null count per column, first bad date and amount.
+    """One row per file version (generation): row count, null counts, first bad date and amount.
 
     Validity is evaluated once per value in a projection; the aggregate then
     sums flags.  The bad-value columns keep the smallest offending column
@@ -79,7 +79,7 @@ def row_checks(rows: DataFrame, entity: Entity) -> DataFrame:
     flags = [F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in entity.data_columns]
     flags += [(~short_date_is_valid(c)).alias(f"_bad_{c}") for c in entity.date_columns]
     flags += [(~money_is_valid(c)).alias(f"_bad_{c}") for c in entity.money_columns]
-    keep = ["file_name", "generation", *entity.date_columns, *entity.money_columns]
+    keep = ["generation", *entity.date_columns, *entity.money_columns]
     flagged = rows.select(*keep, *flags)
     null_counts = F.create_map(
         *[x for c in entity.data_columns for x in (F.lit(c), F.sum(f"_null_{c}").cast("long"))]
@@ -88,7 +88,7 @@ def row_checks(rows: DataFrame, entity: Entity) -> DataFrame:
     money_col, money_value = _first_bad(entity.money_columns, "_bad_")
     bad_date = F.when(date_col.isNotNull(), F.struct(date_col.alias("column"), date_value.alias("value")))
     bad_money = F.when(money_col.isNotNull(), F.struct(money_col.alias("column"), money_value.alias("value")))
-    return flagged.groupBy("file_name", "generation").agg(
+    return flagged.groupBy("generation").agg(
         F.count(F.lit(1)).alias("rows_seen"),
         null_counts.alias("null_counts"),
         F.min(bad_date).alias("bad_date"),
@@ -112,7 +112,7 @@ def first_null_column() -> Column:
 
 def decide(files: DataFrame, checks: DataFrame) -> DataFrame:
     """Combine manifest checks and row checks into the verdict columns."""
-    df = file_checks(files).join(checks.drop("file_name"), "generation", "left")
+    df = file_checks(files).join(checks, "generation", "left")
     null_col = first_null_column()
     df = df.withColumn("null_column", null_col).withColumn(
         "null_count", F.try_element_at(F.col("null_counts"), F.col("null_column"))

@@ -29,13 +29,26 @@ from landfall.session import utc_now, work_root
 from landfall.sources.landing import LandingTables
 
 
-def passing_files(verdicts: DataFrame, entity: Entity) -> DataFrame:
-    """Versions of one entity that passed every check."""
-    return verdicts.filter((F.col("status") == "SUCCESS") & (F.col("entity") == entity.name)).select(
-        "file_name", "generation", "landed_at", "footer_row_count"
+def reconciles() -> F.Column:
+    """The version's rows match its footer row count within the contract's threshold.
+
+    The load appends exactly the rows it read, so comparing the rows read per
+    version with the footer is the same test as counting them in raw after
+    the append.
+    """
+    seen = F.coalesce(F.col("rows_seen"), F.lit(0))
+    return F.coalesce(
+        F.abs(seen - F.col("footer_row_count")) <= F.coalesce(F.col("row_count_threshold"), F.lit(0)), F.lit(False)
     )
 
 
+def passing_files(verdicts: DataFrame, entity: Entity) -> DataFrame:
+    """Versions of one entity that passed every check and reconcile with their footer."""
+    return verdicts.filter(
+        (F.col("status") == "SUCCESS") & (F.col("entity") == entity.name) & reconciles()
+    ).select("file_name", "generation", "landed_at", "footer_row_count")
+
+
 @dataclass
 class StarBuild:
     """Lazily built tables of one full load; each is computed at most once."""

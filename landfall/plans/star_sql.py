@@ -86,7 +86,7 @@ row_checks AS (
   FROM product_rows GROUP BY generation
 ),
 checked AS (
-  SELECT fc.*, rc.nulls, coalesce(rc.bad_date, false) AS bad_date, coalesce(rc.bad_amount, false) AS bad_amount,
+  SELECT fc.*, coalesce(rc.n, 0) AS rows_seen, rc.nulls, coalesce(rc.bad_date, false) AS bad_date, coalesce(rc.bad_amount, false) AS bad_amount,
     coalesce(list_bool_or(list_transform(fc.allowed_extensions,
       lambda e: ends_with(lower(fc.file_name), lower(e)))), false) AS ext_ok,
     list_filter(fc.mandatory_columns,
@@ -106,23 +106,24 @@ verdicts AS (
   FROM checked
 ),
 passing AS (
-  SELECT generation, entity, landed_at FROM verdicts WHERE failed_check IS NULL
+  SELECT generation, file_name, entity, landed_at FROM verdicts
+  WHERE failed_check IS NULL AND abs(rows_seen - footer_row_count) <= coalesce(row_count_threshold, 0)
 ),
 customers_raw AS (
   SELECT r.customer_id, r.customer_name, r.city, r.created_date,
-         r.file_name AS source_file_name, p.landed_at AS load_timestamp
+         p.file_name AS source_file_name, p.landed_at AS load_timestamp
   FROM customer_rows r JOIN passing p ON p.generation = r.generation AND p.entity = 'customers'
 ),
 products_raw AS (
   SELECT r.product_id, r.product_name, r.category, {_money('r.unit_price')} AS unit_price,
-         r.file_name AS source_file_name, p.landed_at AS load_timestamp
+         p.file_name AS source_file_name, p.landed_at AS load_timestamp
   FROM product_rows r JOIN passing p ON p.generation = r.generation AND p.entity = 'products'
 ),
 orders_raw AS (
   SELECT r.order_id, r.customer_id, r.product_id, r.quantity, {_money('r.order_amount')} AS order_amount,
          {_short_date('r.order_date')} AS order_date, r.order_status,
          {_short_date('r.last_updated_date')} AS last_updated_date,
-         r.file_name AS source_file_name, p.landed_at AS load_timestamp
+         p.file_name AS source_file_name, p.landed_at AS load_timestamp
   FROM order_rows r JOIN passing p ON p.generation = r.generation AND p.entity = 'orders'
 ),
 customers_trans AS (

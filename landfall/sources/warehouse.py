@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall import schemas
-from landfall.session import configure, utc_now
+from landfall.session import configure
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,32 @@ LAYER_TABLES = (
     ("curated", "fact_sales"),
 )
 
-_COMMIT_SCHEMA = "version long, committed_at timestamp"
+
+
+class FileSystem:
+    """The few metadata operations the commit log needs, on the cluster's file system.
+
+    Uses the Hadoop ``FileSystem`` of the running session, so the same code
+    works on local disk, HDFS or an object store; no data passes through it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(root).getFileSystem(conf)
+
+    def list_names(self, folder: str) -> list[str]:
+        p = self._Path(folder)
+        if not self._fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(p)]
+
+    def touch(self, path: str) -> None:
+        self._fs.create(self._Path(path), True).close()
+
+    def mkdirs(self, path: str) -> None:
+        self._fs.mkdirs(self._Path(path))
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -98,6 +123,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root
+        self.fs = FileSystem(spark, root)
         self._versions: dict[str, int | None] = {}
 
     # -- paths -------------------------------------------------------------
@@ -109,6 +135,8 @@ class Warehouse:
 
     # -- reading -----------------------------------------------------------
     def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
+        if not self.fs.list_names(path):
+            return None
         try:
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as exc:
@@ -118,8 +146,9 @@ class Warehouse:
 
     def current_version(self, name: str) -> int | None:
         if name not in self._versions:
-            commits = self._read_or_none(self._commit_path(name), StructType.fromDDL(_COMMIT_SCHEMA))
-            self._versions[name] = None if commits is None else commits.agg(F.max("version")).collect()[0][0]
+            marks = self.fs.list_names(self._commit_path(name))
+            versions = [int(m[1:]) for m in marks if m.startswith("v") and m[1:].isdigit()]
+            self._versions[name] = max(versions) if versions else None
         return self._versions[name]
 
     def exists(self, name: str) -> bool:
@@ -143,8 +172,8 @@ class Warehouse:
         writer.parquet(self._data_path(name, version))
 
     def _commit(self, name: str, version: int) -> None:
-        commit = self.spark.createDataFrame([(version, utc_now())], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._commit_path(name))
+        """Publish ``version``: an empty marker file named after it in the commit folder."""
+        self.fs.touch(os.path.join(self._commit_path(name), f"v{version:08d}"))
         self._versions[name] = version
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
@@ -161,8 +190,10 @@ class Warehouse:
         return self.spark.read.schema(spec.schema).parquet(self._data_path(name, version))
 
     def truncate(self, name: str) -> None:
-        """Make the table empty by publishing a new, empty version."""
-        self.replace(name, self.spark.createDataFrame([], TABLES[name].schema))
+        """Make the table empty by publishing a new, empty version folder."""
+        version = (self.current_version(name) or 0) + 1
+        self.fs.mkdirs(self._data_path(name, version))
+        self._commit(name, version)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to the table's current version (publishing an empty one first if needed).
