@@ -22,15 +22,24 @@ def _col(c) -> Column:
 
 
 def parse_short_date(c) -> Column:
-    """Parsed date of a ``d-m-yy`` text, or NULL when empty, NULL or invalid."""
+    """Parsed date of a ``d-m-yy`` text, or NULL when empty, NULL or invalid.
+
+    One pattern match, then integer parts: the month must be 1-12 and the day
+    at most the month's last day, so no string is formatted and re-parsed.
+    Every part is computed only inside the branch where the pattern matched.
+    """
     c = _col(c)
-    day = F.regexp_extract(c, SHORT_DATE_PATTERN, 1)
-    month = F.regexp_extract(c, SHORT_DATE_PATTERN, 2)
-    yy = F.regexp_extract(c, SHORT_DATE_PATTERN, 3)
-    matched = c.rlike(SHORT_DATE_PATTERN)
-    year = F.when(yy.cast("int") >= PIVOT_YEAR, F.lit(1900)).otherwise(F.lit(2000)) + yy.cast("int")
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int"))
-    return F.when(matched, F.try_to_date(iso, "yyyy-MM-dd"))
+    parts = F.split(c, "-")
+    day = parts.getItem(0).cast("int")
+    month = parts.getItem(1).cast("int")
+    yy = parts.getItem(2).cast("int")
+    year = F.when(yy >= PIVOT_YEAR, F.lit(1900)).otherwise(F.lit(2000)) + yy
+    month_end = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    valid_month = month.between(1, 12)
+    return F.when(
+        c.rlike(SHORT_DATE_PATTERN),
+        F.when(valid_month, F.when(day.between(F.lit(1), month_end), F.make_date(year, month, day))),
+    )
 
 
 def short_date_is_valid(c) -> Column:

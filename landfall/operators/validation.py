@@ -60,42 +60,39 @@ def file_checks(files: DataFrame) -> DataFrame:
     )
 
 
-def _first_bad(columns: tuple[str, ...], flag_prefix: str) -> tuple[Column, Column]:
-    """Per-row first column (in order) whose value is invalid, and that value."""
-    bad_cols = [F.when(F.col(f"{flag_prefix}{c}"), F.lit(c)) for c in columns]
-    values = [F.when(F.col(f"{flag_prefix}{c}"), F.col(c)) for c in columns]
-    if not columns:
-        return F.lit(None).cast("string"), F.lit(None).cast("string")
-    return F.coalesce(*bad_cols), F.coalesce(*values)
-
-
 def row_checks(rows: DataFrame, entity: Entity) -> DataFrame:
-    """One row per file version (generation): row count, null counts, first bad date and amount.
+    """One row per file version (generation): row count, null counts and bad-value counts.
 
-    Validity is evaluated once per value in a projection; the aggregate then
-    sums flags.  The bad-value columns keep the smallest offending column
-    name and value, so the message is the same however the rows are split.
+    Validity is evaluated once per value in a projection, and everything is
+    then a count: one hash aggregate with fixed-width buffers, combined
+    map-side, with no sort.  ``null_counts`` maps every data column to its
+    NULLs; ``bad_counts`` maps each date and money column to its values that
+    fail to parse.
     """
+    checked = (*entity.date_columns, *entity.money_columns)
     flags = [F.col(c).isNull().cast("int").alias(f"_null_{c}") for c in entity.data_columns]
-    flags += [(~short_date_is_valid(c)).alias(f"_bad_{c}") for c in entity.date_columns]
-    flags += [(~money_is_valid(c)).alias(f"_bad_{c}") for c in entity.money_columns]
-    keep = ["generation", *entity.date_columns, *entity.money_columns]
-    flagged = rows.select(*keep, *flags)
-    null_counts = F.create_map(
-        *[x for c in entity.data_columns for x in (F.lit(c), F.sum(f"_null_{c}").cast("long"))]
-    )
-    date_col, date_value = _first_bad(entity.date_columns, "_bad_")
-    money_col, money_value = _first_bad(entity.money_columns, "_bad_")
-    bad_date = F.when(date_col.isNotNull(), F.struct(date_col.alias("column"), date_value.alias("value")))
-    bad_money = F.when(money_col.isNotNull(), F.struct(money_col.alias("column"), money_value.alias("value")))
+    flags += [(~short_date_is_valid(c)).cast("int").alias(f"_bad_{c}") for c in entity.date_columns]
+    flags += [(~money_is_valid(c)).cast("int").alias(f"_bad_{c}") for c in entity.money_columns]
+    flagged = rows.select("generation", *flags)
+
+    def counts(prefix: str, cols) -> F.Column:
+        if not cols:
+            return F.create_map().cast("map<string,bigint>")
+        return F.create_map(*[x for c in cols for x in (F.lit(c), F.coalesce(F.sum(f"{prefix}{c}"), F.lit(0)).cast("long"))])
+
     return flagged.groupBy("generation").agg(
         F.count(F.lit(1)).alias("rows_seen"),
-        null_counts.alias("null_counts"),
-        F.min(bad_date).alias("bad_date"),
-        F.min(bad_money).alias("bad_amount"),
+        counts("_null_", entity.data_columns).alias("null_counts"),
+        counts("_bad_", entity.date_columns).alias("bad_dates"),
+        counts("_bad_", entity.money_columns).alias("bad_amounts"),
     )
 
 
+def _first_positive(counts: str) -> F.Column:
+    """First key (in map order) of a column-to-count map with a positive count."""
+    return F.get(F.filter(F.map_keys(F.col(counts)), lambda k: F.col(counts)[k] > 0), 0)
+
+
 def all_row_checks(rows_by_entity: dict[str, DataFrame]) -> DataFrame:
     parts = [row_checks(df, ENTITIES[name]) for name, df in rows_by_entity.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -114,8 +111,11 @@ def decide(files: DataFrame, checks: DataFrame) -> DataFrame:
     """Combine manifest checks and row checks into the verdict columns."""
     df = file_checks(files).join(checks, "generation", "left")
     null_col = first_null_column()
-    df = df.withColumn("null_column", null_col).withColumn(
-        "null_count", F.try_element_at(F.col("null_counts"), F.col("null_column"))
+    df = (
+        df.withColumn("null_column", null_col)
+        .withColumn("null_count", F.try_element_at(F.col("null_counts"), F.col("null_column")))
+        .withColumn("bad_date", _first_positive("bad_dates"))
+        .withColumn("bad_amount", _first_positive("bad_amounts"))
     )
     failed = F.coalesce(
         F.when(~F.col("has_contract"), F.lit("contract")),
@@ -137,12 +137,18 @@ def decide(files: DataFrame, checks: DataFrame) -> DataFrame:
         )
         .when(
             failed == "date",
-            F.format_string("Invalid date in column %s: '%s'", F.col("bad_date.column"), F.col("bad_date.value")),
+            F.format_string(
+                "Column %s contains %d values that are not d-m-yy dates",
+                F.col("bad_date"),
+                F.col("bad_dates")[F.col("bad_date")],
+            ),
         )
         .when(
             failed == "amount",
             F.format_string(
-                "Invalid amount in column %s: '%s'", F.col("bad_amount.column"), F.col("bad_amount.value")
+                "Column %s contains %d values that are not numbers",
+                F.col("bad_amount"),
+                F.col("bad_amounts")[F.col("bad_amount")],
             ),
         )
     )

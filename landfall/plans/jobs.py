@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -292,16 +293,19 @@ def load_batch(
     work_root(wh.spark)
     verdicts = validation.verdicts(work, contracts, rows).checkpoint(eager=True)
 
-    loaded_entities: set[str] = set()
-    recs = []
-    for name, ent in ENTITIES.items():
+    present = {r[0] for r in verdicts.filter(F.col("status") == "SUCCESS").select("entity").distinct().collect()}
+    loaded_entities = {name for name in ENTITIES if name in present}
+
+    def load(name: str) -> DataFrame:
         passing = verdicts.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
             "file_name", "generation", "landed_at", "footer_row_count", "row_count_threshold"
         )
-        if passing.limit(1).count() == 0:
-            continue
-        loaded_entities.add(name)
-        recs.append(append_raw(wh, ent, rows[name], passing, run_id))
+        return append_raw(wh, ENTITIES[name], rows[name], passing, run_id)
+
+    # The entities' raw tables are independent, so their appends run as
+    # concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        recs = list(pool.map(load, sorted(loaded_entities)))
     _stop(stop_after, "raw")
 
     if recs:
@@ -412,18 +416,19 @@ def ingest(
 def route(wh: Warehouse, final: DataFrame, rows: dict[str, DataFrame]) -> None:
     """Record each decided file's destination and quarantine readable rows of failures."""
     failed_readable = final.filter((F.col("status") == "FAILED") & (F.col("magic") == "PAR1"))
-    counts = []
-    for name, ent in ENTITIES.items():
+    routed = wh.read("file_routes").filter(F.col("disposition") == "error").select("generation")
+
+    def quarantine(name: str) -> DataFrame:
         f = failed_readable.filter(F.col("entity") == name).select("file_name", "generation", "failed_check")
-        q = rows[name].drop("file_name").join(f, "generation")
-        routed = wh.read("file_routes").filter(F.col("disposition") == "error").select("generation")
-        q = q.join(routed, "generation", "left_anti")
+        q = rows[name].drop("file_name").join(f, "generation").join(routed, "generation", "left_anti")
         wh.append(f"quarantine_{name}", q)
-        counts.append(
-            rows[name].join(f.select("generation"), "generation", "left_semi").groupBy("generation").agg(
-                F.count(F.lit(1)).alias("quarantined_rows")
-            )
+        return rows[name].join(f.select("generation"), "generation", "left_semi").groupBy("generation").agg(
+            F.count(F.lit(1)).alias("quarantined_rows")
         )
+
+    # Separate quarantine tables: written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        counts = list(pool.map(quarantine, list(ENTITIES)))
     qcounts = reduce(lambda a, b: a.unionByName(b), counts)
     routes = final.select("file_name", "generation", "disposition").join(qcounts, "generation", "left").select(
         "file_name",
