@@ -83,7 +83,7 @@ def append_raw(
     passing: DataFrame,
     run_id: str,
 ) -> DataFrame:
-    """Stage, reconcile and append the rows of ``passing`` file versions.
+    """Stage, reconcile and publish the rows of ``passing`` file versions.
 
     ``passing`` holds ``file_name, generation, landed_at, footer_row_count``
     and the contract's ``row_count_threshold``.  Returns one reconciliation
@@ -93,10 +93,8 @@ def append_raw(
     raw_table = entity.raw_table
     already = wh.read(raw_table).select(F.col("source_file_name").alias("file_name")).distinct()
     fresh = passing.join(already, "file_name", "left_anti")
-    staging = os.path.join(wh.root, "_staging", run_id, raw_table)
-    staged_rows = raw_rows(rows, fresh, entity)
-    staged_rows.write.mode("overwrite").partitionBy("load_date").parquet(staging)
-    staged = wh.spark.read.schema(entity.raw_schema).parquet(staging)
+    # Staging writes the rows once, as an unpublished segment of the raw table.
+    staged, segment = wh.stage(raw_table, raw_rows(rows, fresh, entity))
     staged_counts = staged.groupBy(F.col("source_file_name").alias("file_name")).agg(
         F.count(F.lit(1)).alias("staged_rows")
     )
@@ -126,13 +124,16 @@ def append_raw(
             ),
         ),
     )
-    # One row per file: materialised once, since it is read three times.
+    # One row per file: materialised once, since it is read several times.
     rec = rec.select("file_name", "generation", "source_rows", "loaded_rows", "matched", "error_message").checkpoint(
         eager=True
     )
-    ok_files = rec.filter("matched").select(F.col("file_name").alias("source_file_name"))
-    publish = staged.join(ok_files, "source_file_name", "left_semi")
-    wh.append(raw_table, publish)
+    if rec.filter(~F.col("matched")).limit(1).count() == 0:
+        wh.publish(raw_table, segment)
+    else:
+        # Some files do not reconcile: publish a segment with the others only.
+        ok_files = rec.filter("matched").select(F.col("file_name").alias("source_file_name"))
+        wh.append(raw_table, staged.join(ok_files, "source_file_name", "left_semi"))
     return rec
 
 

@@ -8,14 +8,15 @@ layer, both dimensions and the fact.  Reports read it directly; the
 incremental jobs in ``landfall.plans.jobs`` write the same tables to disk.
 
 Shared intermediate results (the verdicts, the trans tables and the
-dimensions) are materialised once with ``checkpoint`` into the session's
-checkpoint folder, so each later branch reads them instead of recomputing
-the whole lineage.
+dimensions) are written once as Parquet under the session's shared work
+folder, so each later branch reads them instead of recomputing the whole
+lineage.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from landfall.entities import ENTITIES, Entity
 from landfall.operators import dimensional, incremental
 from landfall.operators.coerce import raw_rows
 from landfall.operators.validation import validate_landing
-from landfall.session import utc_now, work_root
+from landfall.session import new_run_folder, utc_now
 from landfall.sources.landing import LandingTables
 
 
@@ -58,6 +59,7 @@ class StarBuild:
     materialize: bool = True
     raw_feeds: dict | None = None
     _cache: dict = field(default_factory=dict)
+    _folder: str | None = None
 
     @property
     def spark(self):
@@ -66,9 +68,17 @@ class StarBuild:
         return next(iter(self.raw_feeds.values())).sparkSession
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialise a shared intermediate table once, as Parquet in the work folder.
+
+        Reading it back cuts the lineage and keeps column pruning and
+        vectorised scans for every later branch.
+        """
         if self.materialize:
-            work_root(self.spark)
-            df = df.checkpoint(eager=True)
+            if self._folder is None:
+                self._folder = new_run_folder(self.spark, "star")
+            path = os.path.join(self._folder, name.replace(":", "_"))
+            df.write.parquet(path)
+            df = self.spark.read.schema(df.schema).parquet(path)
         self._cache[name] = df
         return df
 

@@ -2,25 +2,32 @@
 
 Plain Parquet supports neither ``MERGE`` nor overwriting a table while it is
 being read, so every table lives in version folders
-(``<root>/<table>/data/v00000001`` ...) and a small commit log per table
-(``<root>/<table>/commits``) names the current one.  A version becomes
-current only when its commit row is appended, after its data is complete,
-so a write that stops half way is never seen.
+(``<root>/<table>/data/v00000001`` ...) and each table has a commit folder
+of zero-byte markers (``<root>/<table>/commits``) that says what is
+published.  Data is always complete before its marker is written, so a
+write that stops half way is never seen.
 
 - Snapshot tables (trans, dimensions, fact, control, claim ledger) are
-  rewritten into a new version on every change.
+  rewritten into a new version on every change; marker ``v00000002``
+  publishes version 2.
 - Append tables (the raw layer, audits, the processed-files log, notices,
-  routes and quarantine) grow inside their current version; the raw tables
-  are partitioned by ``load_date`` so a watermark filter prunes old
-  partitions.  Emptying an append table commits a new, empty version.
-
-Old versions are left in place for the operator to expire.  One writer per
-warehouse is assumed.
+  routes and quarantine) grow by segments: each append writes one new
+  segment folder inside the current version and marker
+  ``v00000001.segment=s<id>`` publishes it.  A staged segment can be read and
+  checked before it is published, so staging costs no second copy.  The raw
+  tables are partitioned by ``load_date`` inside each segment, so a
+  watermark filter prunes old partitions.  Emptying an append table
+  publishes a new, empty version; ``compact`` rewrites many segments into a
+  new version with one segment.
+
+Old versions and unpublished segments are left in place for the operator to
+expire.  One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -107,6 +114,11 @@ class FileSystem:
         self._fs.mkdirs(self._Path(path))
 
 
+def _segment_name() -> str:
+    """A new segment folder name, written like a partition folder (``segment=s<hex>``)."""
+    return f"segment=s{uuid.uuid4().hex}"
+
+
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     present = set(df.columns)
     return df.select(
@@ -124,7 +136,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = root
         self.fs = FileSystem(spark, root)
-        self._versions: dict[str, int | None] = {}
+        self._marks: dict[str, list[str]] = {}
 
     # -- paths -------------------------------------------------------------
     def _data_path(self, name: str, version: int) -> str:
@@ -144,12 +156,23 @@ class Warehouse:
                 return None
             raise
 
+    def _markers(self, name: str) -> list[str]:
+        if name not in self._marks:
+            self._marks[name] = self.fs.list_names(self._commit_path(name))
+        return self._marks[name]
+
     def current_version(self, name: str) -> int | None:
-        if name not in self._versions:
-            marks = self.fs.list_names(self._commit_path(name))
-            versions = [int(m[1:]) for m in marks if m.startswith("v") and m[1:].isdigit()]
-            self._versions[name] = max(versions) if versions else None
-        return self._versions[name]
+        versions = [int(m[1:]) for m in self._markers(name) if m.startswith("v") and m[1:].isdigit()]
+        return max(versions) if versions else None
+
+    def segments(self, name: str) -> list[str]:
+        """Published segment folders of an append table's current version."""
+        version = self.current_version(name)
+        if version is None:
+            return []
+        prefix = f"v{version:08d}."
+        segs = sorted(m[len(prefix):] for m in self._markers(name) if m.startswith(prefix))
+        return [os.path.join(self._data_path(name, version), seg) for seg in segs]
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -158,23 +181,34 @@ class Warehouse:
         """The table's current rows; a table never written reads as empty."""
         spec = TABLES[name]
         version = self.current_version(name)
-        df = None if version is None else self._read_or_none(self._data_path(name, version), spec.schema)
+        df = None
+        if version is not None and spec.kind == "snapshot":
+            df = self._read_or_none(self._data_path(name, version), spec.schema)
+        elif version is not None:
+            paths = [p for p in self.segments(name) if self.fs.list_names(p)]
+            if paths:
+                # Segments are named like partitions under the version folder, so one
+                # scan with that folder as base path reads them all.
+                df = (
+                    self.spark.read.schema(spec.schema)
+                    .option("basePath", self._data_path(name, version))
+                    .parquet(*paths)
+                )
         if df is None:
             df = self.spark.createDataFrame([], spec.schema)
         return _conform(df, spec.schema)
 
     # -- writing -----------------------------------------------------------
-    def _write(self, name: str, df: DataFrame, version: int, mode: str) -> None:
+    def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
         spec = TABLES[name]
         writer = _conform(df, spec.schema).write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self._data_path(name, version))
+        writer.parquet(path)
 
-    def _commit(self, name: str, version: int) -> None:
-        """Publish ``version``: an empty marker file named after it in the commit folder."""
-        self.fs.touch(os.path.join(self._commit_path(name), f"v{version:08d}"))
-        self._versions[name] = version
+    def _mark(self, name: str, marker: str) -> None:
+        self.fs.touch(os.path.join(self._commit_path(name), marker))
+        self._markers(name).append(marker)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and publish it.
@@ -185,26 +219,52 @@ class Warehouse:
         """
         spec = TABLES[name]
         version = (self.current_version(name) or 0) + 1
-        self._write(name, df, version, "overwrite")
-        self._commit(name, version)
-        return self.spark.read.schema(spec.schema).parquet(self._data_path(name, version))
+        path = self._data_path(name, version)
+        if spec.kind == "append":
+            path = os.path.join(path, _segment_name())
+            self._write(name, df, path, "overwrite")
+            # Segment first: until the version marker exists the old version stays current.
+            self._mark(name, f"v{version:08d}.{os.path.basename(path)}")
+            self._mark(name, f"v{version:08d}")
+        else:
+            self._write(name, df, path, "overwrite")
+            self._mark(name, f"v{version:08d}")
+        return self.read(name)
 
     def truncate(self, name: str) -> None:
         """Make the table empty by publishing a new, empty version folder."""
         version = (self.current_version(name) or 0) + 1
         self.fs.mkdirs(self._data_path(name, version))
-        self._commit(name, version)
+        self._mark(name, f"v{version:08d}")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to the table's current version (publishing an empty one first if needed).
+    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
+        """Write ``df`` as an unpublished segment of an append table.
 
-        The empty version is published before any row is written, so rows
-        of an append that stops half way never sit in an unpublished folder
-        that a later commit would expose.
+        Returns the segment's rows (read back from disk) and its path, for
+        ``publish``.  Until then no reader of the table sees them.
         """
+        spec = TABLES[name]
         if self.current_version(name) is None:
             self.truncate(name)
-        self._write(name, df, self.current_version(name), "append")
+        path = os.path.join(self._data_path(name, self.current_version(name)), _segment_name())
+        self._write(name, df, path, "errorifexists")
+        staged = self.spark.read.schema(spec.schema).parquet(path) if self.fs.list_names(path) else (
+            self.spark.createDataFrame([], spec.schema)
+        )
+        return _conform(staged, spec.schema), path
+
+    def publish(self, name: str, segment_path: str) -> None:
+        """Make a staged segment part of the table."""
+        self._mark(name, f"v{self.current_version(name):08d}.{os.path.basename(segment_path)}")
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows as a new segment and publish it."""
+        _, path = self.stage(name, df)
+        self.publish(name, path)
+
+    def compact(self, name: str) -> None:
+        """Rewrite an append table's segments into a new version with one segment."""
+        self.replace(name, self.read(name))
 
     def create(self, name: str) -> None:
         """Create an empty table with its schema, if it does not exist yet."""
