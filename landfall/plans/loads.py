@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall import schemas
 from landfall.entities import ENTITIES
 from landfall.operators import incremental, manifest, validation
-from landfall.plans import jobs
+from landfall.plans import jobs, monitoring
 from landfall.session import new_run_folder, utc_now
 from landfall.sources.landing import LandingTables
 from landfall.sources.warehouse import Warehouse
@@ -224,7 +224,8 @@ def reconcile_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     ok = wh.read("load_audit").filter(F.col("status") == "SUCCESS").select(
         F.col("source_file_name").alias("file_name"), "generation", "table_name"
     )
-    files = ok.join(lt.landing_files.select("generation", "footer_row_count"), "generation").join(
+    footers = lt.landing_files.select("generation", "footer_row_count").dropDuplicates(["generation"])
+    files = ok.join(footers, "generation").join(
         lt.entity_contracts.select(F.col("entity").alias("table_name"), "row_count_threshold"), "table_name", "left"
     )
     counts = reduce(
@@ -290,6 +291,103 @@ def ingestion_daily_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def reconcile_failures_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Files that failed row-count reconciliation, per landing day and entity.
+
+    A file fails reconciliation when the rows read for it differ from its
+    footer count by more than the contract allows, which is how truncated or
+    partly copied uploads show up.  Every file that reached the check is
+    counted, so the failure share can be read per day.
+    """
+    return reconcile_failures(*_ingested(spark, landing_dir))
+
+
+def reconcile_failures(wh: Warehouse, lt: LandingTables) -> DataFrame:
+    """Reconciliation outcomes of a loaded warehouse, per landing day and entity."""
+    reached = wh.read("load_audit").filter(
+        (F.col("status") == "SUCCESS") | (F.col("failed_check") == "reconcile")
+    )
+    footers = lt.landing_files.select("generation", "footer_row_count").dropDuplicates(["generation"])
+    failed = F.col("failed_check") == "reconcile"
+    return (
+        reached.join(footers, "generation", "left")
+        .groupBy(F.to_date("file_received_timestamp").alias("landing_date"), F.col("table_name").alias("entity"))
+        .agg(
+            F.count(F.lit(1)).alias("files_checked"),
+            F.count(F.when(failed, 1)).alias("files_failed"),
+            F.coalesce(F.sum(F.when(failed, F.col("footer_row_count"))), F.lit(0)).cast("long").alias("footer_rows_failed"),
+        )
+    )
+
+
+def notice_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load notices published by the load against those the consumer received, per raw table.
+
+    Notices carry no file name, so the comparison is by table: notices and
+    rows published for successful files, against distinct received messages
+    that decode as successful loads.  A positive gap means notices or rows
+    that never reached the consumer.
+    """
+    return notice_gap_totals(*_ingested(spark, landing_dir))
+
+
+def notice_gap_totals(wh: Warehouse, lt: LandingTables) -> DataFrame:
+    """Published against received load notices of a loaded warehouse, per raw table."""
+    published = wh.read("load_notices").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("published_notices"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long").alias("published_rows"),
+    )
+    received = monitoring.notice_totals(lt.load_notices).select(
+        "table_name",
+        F.col("notices").alias("received_notices"),
+        F.col("rows_loaded").alias("received_rows"),
+    )
+    j = published.join(received, "table_name", "full_outer")
+    zero = F.lit(0).cast("long")
+    return j.select(
+        "table_name",
+        F.coalesce("published_notices", zero).alias("published_notices"),
+        F.coalesce("received_notices", zero).alias("received_notices"),
+        (F.coalesce("published_notices", zero) - F.coalesce("received_notices", zero)).alias("notice_gap"),
+        F.coalesce("published_rows", zero).alias("published_rows"),
+        F.coalesce("received_rows", zero).alias("received_rows"),
+        (F.coalesce("published_rows", zero) - F.coalesce("received_rows", zero)).alias("row_gap"),
+    )
+
+
+def fact_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lag from a file landing to its orders reaching ``fact_sales``, per landing day.
+
+    Each fact row is traced to the orders file of its current version
+    through ``orders_trans`` and to that file's landing time in the load
+    audit.  Lags are in seconds; the median is approximate.
+    """
+    wh, _ = _ingested(spark, landing_dir)
+    return fact_lag_by_day(wh)
+
+
+def fact_lag_by_day(wh: Warehouse) -> DataFrame:
+    """Landing-to-fact lag of a loaded warehouse, per landing day."""
+    fact = wh.read("fact_sales").select("order_id", "load_timestamp")
+    trans = wh.read("orders_trans").select("order_id", "source_file_name")
+    landed = wh.read("load_audit").filter(
+        (F.col("status") == "SUCCESS") & (F.col("table_name") == "orders")
+    ).select("source_file_name", "file_received_timestamp")
+    j = fact.join(trans, "order_id").join(landed, "source_file_name")
+    lag = F.unix_timestamp("load_timestamp") - F.unix_timestamp("file_received_timestamp")
+    return (
+        j.withColumn("lag_seconds", lag)
+        .groupBy(F.to_date("file_received_timestamp").alias("landing_date"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_distinct("source_file_name").alias("files"),
+            F.min("lag_seconds").alias("min_lag_seconds"),
+            F.percentile_approx("lag_seconds", 0.5).alias("median_lag_seconds"),
+            F.max("lag_seconds").alias("max_lag_seconds"),
+        )
+    )
+
+
 def restart_ingest_after_stop(spark: SparkSession, landing_dir: str, stop_after: str = "curated") -> DataFrame:
     """Load audit after a load stopped at ``stop_after`` and was run again."""
     wh, lt = open_warehouse(spark, landing_dir)

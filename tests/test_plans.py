@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from landfall.operators import incremental
-from landfall.plans import loads
+from landfall.plans import jobs, loads
 from landfall.plans.star import build
 from landfall.plans import reports
 
@@ -51,3 +51,53 @@ def test_latest_per_key_is_a_partial_aggregate(spark, sf001):
     plan = _plan(incremental.latest_per_key(s.raw("orders"), __import__("landfall.entities").entities.ORDERS))
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+def test_load_monitoring_queries_against_brute_force(spark, sf001):
+    from collections import defaultdict
+
+    wh, lt = loads.open_warehouse(spark, sf001)
+    jobs.ingest(wh, lt)
+    audit = wh.read("load_audit").collect()
+    footer = {r["generation"]: r["footer_row_count"] for r in lt.landing_files.collect()}
+
+    expect = defaultdict(lambda: [0, 0, 0])
+    for r in audit:
+        if r["status"] == "SUCCESS" or r["failed_check"] == "reconcile":
+            e = expect[(r["file_received_timestamp"].date(), r["table_name"])]
+            e[0] += 1
+            if r["failed_check"] == "reconcile":
+                e[1] += 1
+                e[2] += footer[r["generation"]]
+    got = {
+        (r["landing_date"], r["entity"]): [r["files_checked"], r["files_failed"], r["footer_rows_failed"]]
+        for r in loads.reconcile_failures(wh, lt).collect()
+    }
+    assert got == dict(expect)
+
+    gaps = {r["table_name"]: r for r in loads.notice_gap_totals(wh, lt).collect()}
+    published = defaultdict(lambda: [0, 0])
+    for r in wh.read("load_notices").collect():
+        published[r["table_name"]][0] += 1
+        published[r["table_name"]][1] += r["rows_loaded"] or 0
+    for table, (n, rows) in published.items():
+        g = gaps[table]
+        assert (g["published_notices"], g["published_rows"]) == (n, rows)
+        assert g["notice_gap"] == n - g["received_notices"]
+        assert g["row_gap"] == rows - g["received_rows"]
+
+    landed = {
+        r["source_file_name"]: r["file_received_timestamp"]
+        for r in audit
+        if r["status"] == "SUCCESS" and r["table_name"] == "orders"
+    }
+    source = {r["order_id"]: r["source_file_name"] for r in wh.read("orders_trans").collect()}
+    lags = defaultdict(list)
+    for r in wh.read("fact_sales").collect():
+        t = landed[source[r["order_id"]]]
+        lags[t.date()].append(int(r["load_timestamp"].timestamp()) - int(t.timestamp()))
+    got = {r["landing_date"]: r for r in loads.fact_lag_by_day(wh).collect()}
+    assert set(got) == set(lags)
+    for day, values in lags.items():
+        g = got[day]
+        assert (g["orders"], g["min_lag_seconds"], g["max_lag_seconds"]) == (len(values), min(values), max(values))
