@@ -91,19 +91,15 @@ def append_raw(
     matched, error_message``.  Only matched files become visible.
     """
     raw_table = entity.raw_table
-    already = wh.read(raw_table).select(F.col("source_file_name").alias("file_name")).distinct()
-    fresh = passing.join(already, "file_name", "left_anti")
+    # Rows already in the table per file, from the segments' small file indexes.
+    loaded = wh.file_counts(raw_table).select(F.col("source_file_name").alias("file_name"), "rows")
+    fresh = passing.join(loaded, "file_name", "left_anti")
     # Staging writes the rows once, as an unpublished segment of the raw table.
     staged, segment = wh.stage(raw_table, raw_rows(rows, fresh, entity))
     staged_counts = staged.groupBy(F.col("source_file_name").alias("file_name")).agg(
         F.count(F.lit(1)).alias("staged_rows")
     )
-    prior_counts = (
-        wh.read(raw_table)
-        .join(passing.select(F.col("file_name").alias("source_file_name")), "source_file_name", "left_semi")
-        .groupBy(F.col("source_file_name").alias("file_name"))
-        .agg(F.count(F.lit(1)).alias("prior_rows"))
-    )
+    prior_counts = loaded.select("file_name", F.col("rows").alias("prior_rows"))
     rec = (
         passing.join(staged_counts, "file_name", "left")
         .join(prior_counts, "file_name", "left")
@@ -125,15 +121,22 @@ def append_raw(
         ),
     )
     # One row per file: materialised once, since it is read several times.
-    rec = rec.select("file_name", "generation", "source_rows", "loaded_rows", "matched", "error_message").checkpoint(
-        eager=True
+    kept = rec.select(
+        "file_name", "generation", "source_rows", "loaded_rows", "matched", "error_message", "staged_rows"
+    ).checkpoint(eager=True)
+    counts = kept.filter(F.col("staged_rows") > 0).select(
+        F.col("file_name").alias("source_file_name"), F.col("staged_rows").alias("rows")
     )
+    rec = kept.drop("staged_rows")
     if rec.filter(~F.col("matched")).limit(1).count() == 0:
+        wh.index_segment(segment, counts)
         wh.publish(raw_table, segment)
     else:
         # Some files do not reconcile: publish a segment with the others only.
         ok_files = rec.filter("matched").select(F.col("file_name").alias("source_file_name"))
-        wh.append(raw_table, staged.join(ok_files, "source_file_name", "left_semi"))
+        _, part = wh.stage(raw_table, staged.join(ok_files, "source_file_name", "left_semi"))
+        wh.index_segment(part, counts.join(ok_files, "source_file_name", "left_semi"))
+        wh.publish(raw_table, part)
     return rec
 
 

@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landfall import schemas
 from landfall.session import configure
@@ -114,6 +114,13 @@ class FileSystem:
         self._fs.mkdirs(self._Path(path))
 
 
+# Per-segment index of rows per source file, kept inside the segment folder.
+FILE_INDEX = "_file_counts"
+FILE_INDEX_SCHEMA = StructType(
+    [StructField("source_file_name", StringType()), StructField("rows", LongType())]
+)
+
+
 def _segment_name() -> str:
     """A new segment folder name, written like a partition folder (``segment=s<hex>``)."""
     return f"segment=s{uuid.uuid4().hex}"
@@ -262,6 +269,47 @@ class Warehouse:
         _, path = self.stage(name, df)
         self.publish(name, path)
 
+    def index_segment(self, segment_path: str, counts: DataFrame) -> None:
+        """Store ``(source_file_name, rows)`` of a staged segment beside its data.
+
+        Written before the segment is published.  The folder name starts with
+        ``_``, so scans of the segment skip it.
+        """
+        counts.select("source_file_name", F.col("rows").cast("long").alias("rows")).write.mode("overwrite").parquet(
+            os.path.join(segment_path, FILE_INDEX)
+        )
+
+    def file_counts(self, name: str) -> DataFrame:
+        """Rows per source file over the published segments of an append table.
+
+        Indexed segments give one row per file; segments without an index
+        are counted from their ``source_file_name`` column.
+        """
+        version = self.current_version(name)
+        indexed, unindexed = [], []
+        for seg in self.segments(name):
+            names = self.fs.list_names(seg)
+            if FILE_INDEX in names:
+                indexed.append(os.path.join(seg, FILE_INDEX))
+            elif names:
+                unindexed.append(seg)
+        parts = []
+        if indexed:
+            parts.append(self.spark.read.schema(FILE_INDEX_SCHEMA).parquet(*indexed))
+        if unindexed:
+            scanned = (
+                self.spark.read.schema(TABLES[name].schema)
+                .option("basePath", self._data_path(name, version))
+                .parquet(*unindexed)
+            )
+            parts.append(scanned.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("rows")))
+        if not parts:
+            return self.spark.createDataFrame([], FILE_INDEX_SCHEMA)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.groupBy("source_file_name").agg(F.sum("rows").cast("long").alias("rows"))
+
     def compact(self, name: str) -> None:
         """Rewrite an append table's segments into a new version with one segment."""
         self.replace(name, self.read(name))
