@@ -138,6 +138,19 @@ def without_lines(text: Column, dropped: Column) -> Column:
     return F.when(dropped.isNull(), text).otherwise(left)
 
 
+def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """The documents that pass, without the lines that recur across their host.
+
+    Returns the columns of ``docs``.  The verdict depends on host and text alone, so
+    null or repeated ids do no harm.
+    """
+    judged = judge_documents(docs, text, text, host).where("kept").groupBy("host", "text_hash").agg(F.first("dropped").alias("__dropped"))
+    judged = staged(judged.withColumnsRenamed({"host": "__host", "text_hash": "__hash"}), "good-texts")
+    same = F.col(host).eqNullSafe(F.col("__host")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
+    kept = docs.join(judged, same).withColumn(text, without_lines(F.col(text), F.col("__dropped")))
+    return kept.drop("__host", "__hash", "__dropped")
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every document, with the figures behind it."""
     return judge_documents(table(spark, folder, "documents")).select(

@@ -101,6 +101,17 @@ def mix_sources(
     )
 
 
+def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mixed documents: each row of ``docs`` as often as the mix takes it.
+
+    Rows that share an id, or lack one, are taken equally often.
+    """
+    mixed = mix_sources(docs, doc_id, text, source).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
+    mixed = staged(mixed.where(F.col("__copies") > 0).withColumnRenamed("doc_id", "__id"), "mix-copies")
+    taken = docs.join(mixed, F.col(doc_id).eqNullSafe(F.col("__id")))
+    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).drop("__id", "__copies", "__copy")
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents: sources weigh 1, 2, 3 in turn and repeat a document at most 3 times."""
     return mix_sources(table(spark, folder, "documents"))

@@ -205,6 +205,17 @@ def near_duplicates(
     return rows.join(groups, rows.fingerprint == groups.f).select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, the one with the least id.
+
+    Returns the columns of ``docs``.  Rows that repeat both id and text are left once.
+    Rows without an id all stay, as no id tells them apart.
+    """
+    first = near_duplicates(docs, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
+    kept = docs.join(staged(first, "first-documents"), F.col(doc_id) == F.col("__id")).drop("__id").dropDuplicates([doc_id, text])
+    return kept.unionByName(docs.where(F.col(doc_id).isNull()))
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 differing bits."""
     found = near_duplicates(table(spark, folder, "documents"))
