@@ -164,8 +164,13 @@ def fingerprint_links(values: DataFrame, distance: int = 2) -> DataFrame:
         probes = own if probes is None else probes.union(own)
     buckets = (
         probes.groupBy("part", "key")
-        .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"), F.max("indexed").alias("indexed"))
+        .agg(
+            F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"), F.max("indexed").alias("indexed"),
+            F.count("*").alias("n"),
+        )
         .where("indexed and low < high")
+        # Most buckets of two hold strangers, which can be told at once.
+        .where((F.col("n") > 2) | (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= distance))
         .select(F.col("part").alias("p"), F.bitwise_not("key").alias("k"))
     )
     hit = (F.col("part") == F.col("p")) & (F.bitwise_not("key") == F.col("k"))
