@@ -41,21 +41,20 @@ def _candidate(line: Column) -> Column:
     return F.regexp_count(line, F.lit(f"[^{SPACE}]+")).between(1, LINE_TOKENS)
 
 
-def leaf_templates(lines: DataFrame) -> DataFrame:
-    """The template of each leaf of the tree, from all ``(tokens, n)``.
+def leaf_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """The template of each leaf of the tree, from all ``(leaf, tokens, n)``.
 
-    ``n`` weighs a line.  Returns ``(length, leading, template)``, where leaves
-    with too few constant tokens have no row.
+    ``n`` weighs a line.  Returns ``(l, template)``, the constant tokens with their
+    places.  Leaves that can't reach ``min_documents``, or have too few constant
+    tokens, have no row.
     """
-    leaf = ["length", "leading"]
-    tokens = lines.select(*leaf, "n", F.posexplode("tokens").alias("at", "token"))
-    counts = tokens.groupBy(*leaf, "at", "token").agg(F.sum("n").alias("n"))
-    first = F.max(F.struct("n", "token"))
-    fields = counts.groupBy(*leaf, "at").agg(first.alias("top"), F.sum("n").alias("n"))
-    constant = (F.col("top.n") >= DOMINANT * F.col("n")) & (F.col("top.token") != FIELD)
-    fields = fields.select(*leaf, "at", F.when(constant, F.col("top.token")).otherwise(FIELD).alias("token"))
-    made = fields.groupBy(*leaf).agg(F.sort_array(F.collect_list(F.struct("at", "token")))["token"].alias("template"))
-    return made.where(F.size(F.filter("template", lambda t: t != FIELD)) >= MIN_CONSTANT * F.col("length"))
+    sizes = lines.groupBy(F.col("leaf").alias("l")).agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
+    crowded = lines.join(staged(sizes, "crowded-leaves"), F.col("leaf") == F.col("l"))
+    tokens = crowded.select("l", "total", "n", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token"))
+    counts = tokens.groupBy("l", "at", "token").agg(F.sum("n").alias("n"), F.max("total").alias("total"), F.max("length").alias("length"))
+    constant = counts.where((F.col("n") >= DOMINANT * F.col("total")) & (F.col("token") != FIELD))
+    made = constant.groupBy("l").agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("template"), F.max("length").alias("length"))
+    return made.where(F.size("template") >= MIN_CONSTANT * F.col("length")).select("l", "template")
 
 
 def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -68,14 +67,13 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MI
     rows = docs.select(F.xxhash64(value).alias("text_hash"), F.explode(lines).alias("tokens"))
     rows = staged(rows.select("text_hash", F.xxhash64("tokens").alias("line"), "tokens"), "short-lines")
     found = rows.select("text_hash", "line").distinct()
-    leading = F.array_join(F.slice("tokens", 1, LEADING_TOKENS), " ")
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
     kinds = rows.groupBy("line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
-    kinds = staged(kinds.withColumn("length", F.size("tokens")).withColumn("leading", leading), "line-kinds")
-    leaves = leaf_templates(kinds).withColumnsRenamed({"length": "l", "leading": "d"})
-    fits = F.forall(F.zip_with("tokens", "template", lambda t, x: (x == FIELD) | (t == x)), lambda ok: ok)
+    kinds = staged(kinds.withColumn("leaf", leaf), "line-kinds")
+    fits = F.forall("template", lambda t: F.get("tokens", t["at"]) == t["token"])
     # A line that doesn't fit its leaf's template is a template of its own.
-    template = F.when(F.col("template").isNotNull() & fits, F.xxhash64("template")).otherwise(F.col("line"))
-    named = kinds.join(leaves, (F.col("length") == F.col("l")) & (F.col("leading") == F.col("d")), "left")
+    template = F.when(F.col("template").isNotNull() & fits, F.xxhash64("leaf", "template")).otherwise(F.col("line"))
+    named = kinds.join(staged(leaf_templates(kinds, min_documents), "leaf-templates"), F.col("leaf") == F.col("l"), "left")
     named = staged(named.select(F.col("line").alias("own"), template.alias("template")), "line-templates")
 
     pairs = found.join(named, F.col("line") == F.col("own")).select("text_hash", "template", "line")
