@@ -147,7 +147,8 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     judged = judge_documents(docs, text, text, host).where("kept").groupBy("host", "text_hash").agg(F.first("dropped").alias("__dropped"))
     judged = staged(judged.withColumnsRenamed({"host": "__host", "text_hash": "__hash"}), "good-texts")
     same = F.col(host).eqNullSafe(F.col("__host")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
-    kept = docs.join(judged, same).withColumn(text, without_lines(F.col(text), F.col("__dropped")))
+    # What is joined grows with the corpus, so the texts are dealt out by key at every size.
+    kept = docs.join(judged.hint("merge"), same).withColumn(text, without_lines(F.col(text), F.col("__dropped")))
     return kept.drop("__host", "__hash", "__dropped")
 
 

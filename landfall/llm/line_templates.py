@@ -27,9 +27,15 @@ FIELD = "<*>"
 
 
 def line_tokens(line: Column) -> Column:
-    """Tokens of a line, those with digits as variable fields."""
+    """Tokens of a line, those with digits as variable fields.
+
+    A line that would have too few constant tokens left keeps all of them.
+    """
     bare = F.btrim(line, F.lit(SPACE_CHARS))
-    return F.split(F.regexp_replace(bare, f"[^{SPACE}]*[0-9][^{SPACE}]*", FIELD), f"[{SPACE}]+")
+    tokens = F.split(bare, f"[{SPACE}]+")
+    fields = F.size(F.filter(tokens, lambda t: F.rlike(t, F.lit("[0-9]"))))
+    masked = F.split(F.regexp_replace(bare, f"[^{SPACE}]*[0-9][^{SPACE}]*", FIELD), f"[{SPACE}]+")
+    return F.when(fields <= (1 - MIN_CONSTANT) * F.size(tokens), masked).otherwise(tokens)
 
 
 def _line_key(line: Column) -> Column:
@@ -99,7 +105,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     left = F.filter(lines, lambda x: ~(_candidate(x) & F.array_contains("__dropped", _line_key(x))))
     blank = F.forall(left, lambda x: F.btrim(x, F.lit(SPACE_CHARS)) == "")
     left = F.when(F.col("__dropped").isNull() | blank, lines).otherwise(left)
-    joined = docs.join(marks, F.xxhash64(value) == F.col("__hash"), "left").withColumn("__left", left)
+    # What is joined grows with the corpus, so the texts are dealt out by key at every size.
+    joined = docs.join(marks.hint("merge"), F.xxhash64(value) == F.col("__hash"), "left").withColumn("__left", left)
     counted = joined.withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size("__left"), F.lit(0)))
     return counted.withColumn(text, F.array_join("__left", "\n")).drop("__hash", "__dropped", "__left")
 

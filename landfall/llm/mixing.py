@@ -108,7 +108,8 @@ def take_mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     """
     mixed = mix_sources(docs, doc_id, text, source).groupBy("doc_id").agg(F.max("copies").alias("__copies"))
     mixed = staged(mixed.where(F.col("__copies") > 0).withColumnRenamed("doc_id", "__id"), "mix-copies")
-    taken = docs.join(mixed, F.col(doc_id).eqNullSafe(F.col("__id")))
+    # What is joined grows with the corpus, so the texts are dealt out by key at every size.
+    taken = docs.join(mixed.hint("merge"), F.col(doc_id).eqNullSafe(F.col("__id")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int")))).drop("__id", "__copies", "__copy")
 
 

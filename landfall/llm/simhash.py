@@ -217,7 +217,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows without an id all stay, as no id tells them apart.
     """
     first = near_duplicates(docs, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias("__id")).distinct()
-    kept = docs.join(staged(first, "first-documents"), F.col(doc_id) == F.col("__id")).drop("__id").dropDuplicates([doc_id, text])
+    # What is joined grows with the corpus, so the texts are dealt out by key at every size.
+    kept = docs.join(staged(first, "first-documents").hint("merge"), F.col(doc_id) == F.col("__id")).drop("__id").dropDuplicates([doc_id, text])
     return kept.unionByName(docs.where(F.col(doc_id).isNull()))
 
 
