@@ -41,9 +41,11 @@ def decode_notice(data) -> Column:
     text = F.when(is_b64, F.unbase64(data).cast("string"))
     is_utf8 = F.is_valid_utf8(text)
     parsed = F.when(is_utf8, F.try_parse_json(text))
-    # try_parse_json stops after the first value; wrapping the text in an
-    # array and asking for exactly one element also rejects trailing text.
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    # try_parse_json stops after the first value.  Trailing text can close an
+    # array or an object around the value early, but never both.
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == F.lit(1)
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == F.lit(1)
+    single = in_array & in_object
     is_json = parsed.isNotNull() & F.coalesce(single, F.lit(False))
     reason = F.when(~is_b64, F.lit("base64")).when(~is_utf8, F.lit("utf8")).when(~is_json, F.lit("json"))
     ok = reason.isNull()

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import base_name, entity_from_path
-from landfall.operators.sizing import broadcast_if_small
 
 CONTRACT_COLUMNS = (
     "target_table",
@@ -79,11 +78,10 @@ def later_versions(landing_files: DataFrame) -> DataFrame:
 def attach_contracts(files: DataFrame, contracts: DataFrame) -> DataFrame:
     """Attach each file's contract by exact entity name.
 
-    Contracts hold one row per entity, so the side is tiny; it is broadcast
-    only after its size is checked.
+    How to join is left to the planner, which knows the contracts' size.
     """
     c = contracts.select("entity", *CONTRACT_COLUMNS).withColumn("has_contract", F.lit(True))
-    joined = files.join(broadcast_if_small(c), "entity", "left")
+    joined = files.join(c, "entity", "left")
     return joined.withColumn("has_contract", F.coalesce(F.col("has_contract"), F.lit(False)))
 
 

@@ -273,6 +273,17 @@ def claim_batch(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> DataFrame
     return files.join(open_claims, "generation", "left_semi")
 
 
+def refuse_undefined(verdicts: DataFrame) -> DataFrame:
+    """Fail files that have a contract but whose entity no definition can load."""
+    undefined = (F.col("status") == "SUCCESS") & ~F.col("entity").isin(list(ENTITIES))
+    message = F.concat(F.lit("No entity definition for "), F.col("entity"))
+    return verdicts.withColumns({
+        "status": F.when(undefined, F.lit("FAILED")).otherwise(F.col("status")),
+        "failed_check": F.when(undefined, F.lit("contract")).otherwise(F.col("failed_check")),
+        "error_message": F.when(undefined, message).otherwise(F.col("error_message")),
+    })
+
+
 def load_batch(
     wh: Warehouse,
     landing: LandingTables,
@@ -295,7 +306,7 @@ def load_batch(
 
     rows = landing.all_rows()
     work_root(wh.spark)
-    verdicts = validation.verdicts(work, contracts, rows).checkpoint(eager=True)
+    verdicts = refuse_undefined(validation.verdicts(work, contracts, rows)).checkpoint(eager=True)
 
     present = {r[0] for r in verdicts.filter(F.col("status") == "SUCCESS").select("entity").distinct().collect()}
     loaded_entities = {name for name in ENTITIES if name in present}
@@ -387,7 +398,6 @@ def ingest(
     wh.append("load_audit", audit_rows.join(done, "generation", "left_anti"))
     _stop(stop_after, "audit")
 
-    wh.replace("claim_ledger", claims.settle(wh.read("claim_ledger"), final.select("file_name", "generation", "status")))
     logged = wh.read("processed_files").select("file_name")
     successes = final.filter(F.col("status") == "SUCCESS")
     wh.append(
@@ -414,17 +424,19 @@ def ingest(
 
     route(wh, final, rows)
     _stop(stop_after, "routes")
+
+    # Last of all, so that a run stopped anywhere above finds its claims open again.
+    wh.replace("claim_ledger", claims.settle(wh.read("claim_ledger"), final.select("file_name", "generation", "status")))
     return wh.read("load_audit").join(listed.select("generation"), "generation", "left_semi")
 
 
 def route(wh: Warehouse, final: DataFrame, rows: dict[str, DataFrame]) -> None:
     """Record each decided file's destination and quarantine readable rows of failures."""
     failed_readable = final.filter((F.col("status") == "FAILED") & (F.col("magic") == "PAR1"))
-    routed = wh.read("file_routes").filter(F.col("disposition") == "error").select("generation")
-
     def quarantine(name: str) -> DataFrame:
         f = failed_readable.filter(F.col("entity") == name).select("file_name", "generation", "failed_check")
-        q = rows[name].drop("file_name").join(f, "generation").join(routed, "generation", "left_anti")
+        kept = wh.read(f"quarantine_{name}").select("generation").distinct()
+        q = rows[name].drop("file_name").join(f, "generation").join(kept, "generation", "left_anti")
         wh.append(f"quarantine_{name}", q)
         return rows[name].join(f.select("generation"), "generation", "left_semi").groupBy("generation").agg(
             F.count(F.lit(1)).alias("quarantined_rows")
@@ -472,6 +484,7 @@ RESET_TABLES = (
     "transform_audit",
     "claim_ledger",
     "processed_files",
+    "stream_batches",
 )
 
 

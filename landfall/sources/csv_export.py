@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV exports with a header row; types are inferred unless ``schema`` is given."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+def read_csv_export(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV exports with a header row; types are inferred unless ``schema`` is given.
+
+    ``multi_line`` allows line breaks inside quoted values, but makes each file one task.
+    """
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -30,9 +35,9 @@ def parquet_name(csv_name: str) -> str:
 
 
 def csv_to_parquet(
-    spark: SparkSession, src: str, dest_dir: str, schema: StructType | None = None
+    spark: SparkSession, src: str, dest_dir: str, schema: StructType | None = None, multi_line: bool = False
 ) -> str:
     """Convert one CSV export to a Parquet landing file under ``dest_dir``; returns its path."""
     out = os.path.join(dest_dir, parquet_name(src))
-    read_csv_export(spark, src, schema).write.mode("errorifexists").parquet(out)
+    read_csv_export(spark, src, schema, multi_line).write.mode("errorifexists").parquet(out)
     return out

@@ -72,22 +72,9 @@ class LandingTables:
         return self.table("load_notices", schemas.LOAD_NOTICES_IN)
 
     def rows(self, entity: str | Entity) -> DataFrame:
-        """An entity's landing rows, spread over the cores if the files give too few splits.
-
-        Per-row parsing runs before the first shuffle, so a table stored as
-        one large row group would be parsed by a single task.  Such an input
-        is spread round-robin over the default parallelism once; inputs that
-        already split into enough partitions are left as they are.
-        """
+        """An entity's landing rows."""
         ent = ENTITIES[entity] if isinstance(entity, str) else entity
-        key = f"spread:{ent.rows_table}"
-        if key not in self._tables:
-            df = self.table(ent.rows_table, ent.rows_schema)
-            cores = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() * 2 < cores:
-                df = df.repartition(cores)
-            self._tables[key] = df
-        return self._tables[key]
+        return self.table(ent.rows_table, ent.rows_schema)
 
     def all_rows(self) -> dict[str, DataFrame]:
         return {name: self.rows(ent) for name, ent in ENTITIES.items()}

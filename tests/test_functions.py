@@ -1,5 +1,6 @@
 """Column functions on small hand-built values, including odd ones."""
 
+import base64
 import datetime as dt
 from decimal import Decimal
 
@@ -130,3 +131,10 @@ def test_notice_round_trip_and_decoding(spark):
     assert (back["status"], back["table_name"], back["load_status"], back["rows_loaded"]) == (
         "SUCCESS", "orders_raw", "SUCCESS", 5,
     )
+
+
+def test_decode_rejects_text_after_the_value(spark):
+    texts = ["{}]", '{"table_name":"orders_raw"}] trailing', "{}}", "{} x", '{},"b":1']
+    values = [base64.b64encode(t.encode()).decode() for t in texts]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.d.reason for r in df.select(decode_notice("v").alias("d")).collect()} == {"json"}

@@ -29,6 +29,9 @@ def _state(wh):
         map(tuple, wh.read("load_audit").select("source_file_name", "status", "records_loaded").collect())
     )
     out["notices"] = sorted(r[0] for r in wh.read("load_notices").select("file_name").collect())
+    for name in ("processed_files", "file_routes", "quarantine_orders", "quarantine_customers", "quarantine_products"):
+        out[name] = wh.read(name).count()
+    out["claims"] = sorted(map(tuple, wh.read("claim_ledger").select("file_name", "status").collect()))
     return out
 
 
@@ -50,7 +53,7 @@ def test_rerun_changes_nothing(spark, sf001, scratch, reference_state):
     assert _state(wh) == reference_state
 
 
-@pytest.mark.parametrize("stop_after", ["claim", "raw", "trans", "curated", "audit", "notices"])
+@pytest.mark.parametrize("stop_after", ["claim", "raw", "trans", "curated", "audit", "ledger", "notices", "routes"])
 def test_restart_after_stop(spark, sf001, scratch, reference_state, stop_after):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     lt = LandingTables(spark, sf001)
