@@ -47,29 +47,28 @@ def first_claims(events: DataFrame) -> DataFrame:
     )
 
 
-def claim_new(ledger: DataFrame, events: DataFrame, now: _dt.datetime | Column) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of events into the ledger.
+def claim_new(ledger: DataFrame, batch: DataFrame, now: _dt.datetime | Column, batch_name: str) -> DataFrame:
+    """The ledger after merging one batch of notifications, given as its ``first_claims``.
 
-    Returns ``(new_ledger, new_claims)``.  Names already in the ledger keep
-    their claim and only add the batch's other event ids to
-    ``skipped_events``; names seen for the first time are claimed by their
-    first event in the batch.  ``events`` must not repeat event ids already
-    counted in the ledger (a stream's micro-batches do not).
+    Names already in the ledger keep their claim and only add the batch's
+    event ids to ``skipped_events``; names seen for the first time are
+    claimed by their first event in the batch.  Each row remembers the last
+    batch counted into it, so merging the same batch again changes nothing.
     """
     now_col = now if isinstance(now, Column) else F.lit(now)
-    batch = first_claims(events)
-    known = ledger.select("file_name")
-    new = batch.join(known, "file_name", "left_anti").withColumn("created_timestamp", now_col.cast("timestamp"))
-    seen = (
-        batch.join(known, "file_name", "left_semi")
-        .select("file_name", (F.col("skipped_events") + 1).alias("more"))
+    counted = F.lit(batch_name)
+    new = batch.join(ledger.select("file_name"), "file_name", "left_anti").withColumns(
+        {"created_timestamp": now_col.cast("timestamp"), "counted_in": counted}
     )
+    seen = batch.select("file_name", (F.col("skipped_events") + 1).alias("_more"))
+    adds = F.col("_more").isNotNull() & ~F.col("counted_in").eqNullSafe(counted)
     updated = (
         ledger.join(seen, "file_name", "left")
-        .withColumn("skipped_events", F.col("skipped_events") + F.coalesce(F.col("more"), F.lit(0)))
-        .drop("more")
+        .withColumn("skipped_events", F.col("skipped_events") + F.when(adds, F.col("_more")).otherwise(F.lit(0)))
+        .withColumn("counted_in", F.when(adds, counted).otherwise(F.col("counted_in")))
+        .drop("_more")
     )
-    return updated.unionByName(new.select(*ledger.columns)), new
+    return updated.unionByName(new.select(*ledger.columns))
 
 
 def settle(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -86,16 +86,17 @@ def upsert(target: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
     matched key takes the source row in full, NULLs included, unless the
     target row comes from a later load (a late-delivered older file cannot
     roll a key back).  Nothing is deleted.  Both sides are unique on the key.
+
+    The target is only joined to the source's keys, so with a small source it
+    is neither shuffled nor sorted.
     """
     key = entity.key
-    t = target.withColumn("_rank", trans_rank(entity)).withColumn("_side", F.lit(0))
-    s = source.withColumn("_rank", trans_rank(entity)).withColumn("_side", F.lit(1))
-    both = t.unionByName(s)
-    payload = [c for c in target.columns if c != key]
-    # Ties on load and file favour the source (side 1), the row just merged.
-    winner = F.max(F.struct(F.col("_rank"), F.col("_side"), *[F.col(c) for c in payload])).alias("w")
-    merged = both.groupBy(key).agg(winner).select(key, *[F.col(f"w.{c}") for c in payload])
-    return merged.select(*target.columns)
+    held = target.select(key, trans_rank(entity).alias("_held"))
+    offered = source.select(key, trans_rank(entity).alias("_offered"))
+    outdated = held.join(offered, key).filter(F.col("_held") > F.col("_offered")).select(key)
+    winners = source.join(outdated, key, "left_anti")
+    kept = target.join(winners.select(key), key, "left_anti")
+    return kept.unionByName(winners).select(*target.columns)
 
 
 def increment_stats(increment: DataFrame) -> DataFrame:

@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.entities import CUSTOMERS, ORDERS, PRODUCTS
 from landfall.functions import OPEN_END, standardize_text, ts_literal
 from landfall.operators import incremental
-from landfall.plans.star import build
+from landfall.plans.star import build, passing_files
 from landfall.session import utc_now
 
 UTC = _dt.timezone.utc
@@ -78,7 +78,7 @@ def city_changes(customers_raw: DataFrame, customers_trans: DataFrame) -> DataFr
 def customer_attribute_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers whose city changed across deliveries."""
     s = build(spark, landing_dir)
-    return city_changes(s.raw("customers"), s.trans("customers"))
+    return city_changes(s.raw("customers", keep=True), s.trans("customers"))
 
 
 def stale_winners(orders_raw: DataFrame, orders_trans: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def stale_winners(orders_raw: DataFrame, orders_trans: DataFrame) -> DataFrame:
 def late_version_overwrites(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Orders whose current state came from a late, older version."""
     s = build(spark, landing_dir)
-    return stale_winners(s.raw("orders"), s.trans("orders"))
+    return stale_winners(s.raw("orders", keep=True), s.trans("orders"))
 
 
 def customer_versions(customers_raw: DataFrame) -> DataFrame:
@@ -194,4 +194,92 @@ def customer_shares(orders_raw: DataFrame, min_share: float) -> DataFrame:
 
 def hot_customer_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Customers with at least 1% of all raw order rows."""
-    return customer_shares(build(spark, landing_dir).raw("orders"), 0.01)
+    return customer_shares(build(spark, landing_dir).raw("orders", keep=True), 0.01)
+
+
+def delivery_times(orders_raw: DataFrame, orders_trans: DataFrame) -> DataFrame:
+    """Days from order date to first delivery, per order month.
+
+    The percentiles are exact nearest-rank values, read from the number of
+    orders per month and day count, so no task holds the orders of a month.
+    """
+    delivered = (
+        orders_raw.filter((standardize_text("order_status") == "DELIVERED") & F.col("last_updated_date").isNotNull())
+        .groupBy("order_id")
+        .agg(F.min("last_updated_date").alias("delivery_date"))
+    )
+    per_days = (
+        orders_trans.join(delivered, "order_id", "left")
+        .groupBy("order_year", "order_month", F.datediff("delivery_date", "order_date").alias("days"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count("delivery_date").alias("delivered"))
+    )
+    month = Window.partitionBy("order_year", "order_month")
+    timed = F.when(F.col("days").isNotNull(), F.col("orders")).otherwise(0)
+    ranked = per_days.withColumn(
+        "_upto", F.sum(timed).over(month.orderBy("days").rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_all", F.sum(timed).over(month))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("days")))
+
+    return ranked.groupBy("order_year", "order_month").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("delivered").alias("delivered"),
+        percentile(50).alias("p50_days"),
+        percentile(90).alias("p90_days"),
+    )
+
+
+def order_delivery_times(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many days orders take to be delivered, per order month."""
+    s = build(spark, landing_dir)
+    return delivery_times(s.raw("orders", keep=True), s.trans("orders"))
+
+
+def row_fates(
+    landing_files: DataFrame, order_rows: DataFrame, loaded: DataFrame, orders_trans: DataFrame, fact_sales: DataFrame
+) -> DataFrame:
+    """What became of the order rows of every delivered file version.
+
+    ``loaded`` holds the generations of the order files that were loaded.
+    Rows of a later upload are skipped and rows of a failed file rejected.
+    Rows of a loaded file are sold (current row of an order in the fact
+    table), orphans (current row of an order outside it) or replaced.
+    """
+    totals = order_rows.groupBy("generation").agg(F.count(F.lit(1)).alias("total_rows"))
+    versions = landing_files.select("file_name", "generation").distinct()
+    first = versions.groupBy("file_name").agg(F.min("generation").alias("first_generation"))
+    current = (
+        orders_trans.select("order_id", "source_file_name")
+        .join(fact_sales.select("order_id", F.lit(1).alias("_sold")), "order_id", "left")
+        .groupBy(F.col("source_file_name").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("_current"), F.count("_sold").alias("_sold"))
+    )
+    j = (
+        versions.join(totals, "generation")
+        .join(first, "file_name")
+        .join(loaded.select("generation", F.lit(True).alias("_loaded")), "generation", "left")
+        .join(current, "file_name", "left")
+    )
+    total, zero = F.col("total_rows"), F.lit(0).cast("long")
+    is_first = F.col("generation") == F.col("first_generation")
+    is_loaded = is_first & F.col("_loaded").isNotNull()
+    now_current, sold = F.coalesce("_current", zero), F.coalesce("_sold", zero)
+    return j.select(
+        "generation",
+        "file_name",
+        "total_rows",
+        F.when(~is_first, total).otherwise(zero).alias("skipped_rows"),
+        F.when(is_first & F.col("_loaded").isNull(), total).otherwise(zero).alias("rejected_rows"),
+        F.when(is_loaded, total - now_current).otherwise(zero).alias("replaced_rows"),
+        F.when(is_loaded, now_current - sold).otherwise(zero).alias("orphan_rows"),
+        F.when(is_loaded, sold).otherwise(zero).alias("sold_rows"),
+    )
+
+
+def trace_order_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Account for every delivered order row, file by file."""
+    s = build(spark, landing_dir)
+    return row_fates(
+        s.landing.landing_files, s.landing.rows("orders"), passing_files(s.verdicts, ORDERS), s.trans("orders"), s.fact_sales
+    )

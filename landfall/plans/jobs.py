@@ -35,7 +35,7 @@ from landfall.functions import EPOCH_MARK, entity_from_path, ts_literal
 from landfall.functions.notices import encode_notice
 from landfall.operators import claims, dimensional, incremental, manifest, validation
 from landfall.operators.coerce import raw_rows
-from landfall.session import utc_now, work_root
+from landfall.session import new_run_folder, utc_now, work_root
 from landfall.sources.landing import LandingTables
 from landfall.sources.warehouse import LAYER_TABLES, Warehouse
 
@@ -167,8 +167,13 @@ def transform(
     (``file_name`` and ``load_date``) names files appended by the calling run
     whose load time is not past the watermark (a late notification); their
     rows are merged too, and the load-time-aware upsert keeps newer rows.
+    A run merges each table once: if ``run_id`` has an audit row for the
+    table, nothing is done.
     """
     ent = ENTITIES[entity] if isinstance(entity, str) else entity
+    done = wh.read("transform_audit").filter((F.col("run_id") == run_id) & (F.col("target_table") == ent.trans_table))
+    for row in done.limit(1).collect():
+        return TransformResult(ent.name, row["source_row_count"], row["target_row_count"], row["error_message"])
     now = now or utc_now()
     start = utc_now()
     mark = watermark(wh, ent.name)
@@ -194,6 +199,11 @@ def transform(
         _audit(wh, audit, 0, 0, NO_NEW_RECORDS)
         return TransformResult(ent.name, 0, 0, NO_NEW_RECORDS)
     cleaned = incremental.clean(incremental.latest_per_key(increment, ent), ent, now)
+    # Written once: the merge reads the increment several times, and the planner
+    # can broadcast it when its files are small.
+    path = new_run_folder(wh.spark, f"increment-{ent.name}")
+    cleaned.write.parquet(path)
+    cleaned = wh.spark.read.schema(ent.trans_schema).parquet(path)
     merged = incremental.upsert(wh.read(ent.trans_table), cleaned, ent)
     wh.replace(ent.trans_table, merged)
     target_rows = wh.read(ent.trans_table).count()
@@ -251,12 +261,8 @@ def _stop(stop_after: str | None, step: str) -> None:
         raise IngestStopped(step)
 
 
-def claim_batch(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> DataFrame:
-    """Claim attempted files whose names are not in the ledger; return files to work on.
-
-    Work is every claim still ``PROCESSING`` whose generation is listed,
-    including claims left open by a stopped run.
-    """
+def claim_files(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> None:
+    """Claim the files whose names are not in the ledger yet."""
     ledger = wh.read("claim_ledger")
     new = files.join(ledger.select("file_name"), "file_name", "left_anti").select(
         "file_name",
@@ -266,11 +272,41 @@ def claim_batch(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> DataFrame
         F.lit(0).cast("long").alias("skipped_events"),
         F.lit("PROCESSING").alias("status"),
         _ts(now).alias("created_timestamp"),
+        F.lit(None).cast("string").alias("counted_in"),
     )
     if new.limit(1).count() > 0:
-        ledger = wh.replace("claim_ledger", ledger.unionByName(new))
-    open_claims = ledger.filter(F.col("status") == "PROCESSING").select("generation")
-    return files.join(open_claims, "generation", "left_semi")
+        wh.replace("claim_ledger", ledger.unionByName(new))
+
+
+def open_files(wh: Warehouse, landing: LandingTables) -> DataFrame | None:
+    """Listed object versions whose claim is still ``PROCESSING``; ``None`` if there are none.
+
+    Claims of objects that vanished from the listing stay open and are left out.
+    """
+    claimed = wh.read("claim_ledger").filter(F.col("status") == "PROCESSING").select("file_name", "generation")
+    if claimed.limit(1).count() == 0:
+        return None
+    work_root(wh.spark)
+    listed = manifest.real_objects(landing.landing_files).dropDuplicates(["file_name", "generation"])
+    work = listed.join(claimed, ["file_name", "generation"], "left_semi").withColumn("entity", entity_from_path("file_name"))
+    work = work.checkpoint(eager=True)
+    return work if work.limit(1).count() > 0 else None
+
+
+def settle_claims(wh: Warehouse, final: DataFrame) -> None:
+    """Move the claims of decided files to their result."""
+    wh.replace("claim_ledger", claims.settle(wh.read("claim_ledger"), final.select("file_name", "generation", "status")))
+
+
+def batch_run_id(work: DataFrame) -> str:
+    """Run id of a set of file versions: the same set always gets the same id.
+
+    A load that is resumed after a stop therefore recognises the merges that
+    it has already audited.
+    """
+    h = F.xxhash64("file_name", "generation")
+    n, x, total = work.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).collect()[0]
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, f"{n}/{x}/{total}"))
 
 
 def refuse_undefined(verdicts: DataFrame) -> DataFrame:
@@ -287,13 +323,11 @@ def refuse_undefined(verdicts: DataFrame) -> DataFrame:
 def load_batch(
     wh: Warehouse,
     landing: LandingTables,
-    files: DataFrame,
+    work: DataFrame,
     now: _dt.datetime,
-    run_id: str,
-    claim: bool = True,
     stop_after: str | None = None,
 ) -> tuple[DataFrame, set[str]]:
-    """Claim, validate, stage, reconcile, append and merge a slice of the manifest.
+    """Validate, stage, reconcile, append and merge the claimed files in ``work``.
 
     Returns the final verdict of every file worked on (one row per version,
     with ``records_loaded`` and ``disposition``) and the entities that
@@ -301,11 +335,8 @@ def load_batch(
     """
     contracts = landing.entity_contracts
     seed(wh, contracts, now)
-    work = claim_batch(wh, files, now) if claim else files
-    _stop(stop_after, "claim")
-
+    run_id = batch_run_id(work)
     rows = landing.all_rows()
-    work_root(wh.spark)
     verdicts = refuse_undefined(validation.verdicts(work, contracts, rows)).checkpoint(eager=True)
 
     present = {r[0] for r in verdicts.filter(F.col("status") == "SUCCESS").select("entity").distinct().collect()}
@@ -363,19 +394,32 @@ def ingest(
     now: _dt.datetime | None = None,
     files: DataFrame | None = None,
     stop_after: str | None = None,
-    claim: bool = True,
 ) -> DataFrame:
     """Load newly landed files end to end; returns the load audit of their versions.
 
     ``files`` is the manifest slice to consider (default: the attempted
-    version of every listed name).  With ``claim`` the claim ledger decides
-    which of them are new; without it (a caller that already claimed them)
-    they are all worked on.
+    version of every listed name); the claim ledger decides which of them are
+    new.  Claims left open by a stopped run are loaded first, as a batch of
+    their own.
     """
     now = now or utc_now()
-    run_id = str(uuid.uuid4())
     listed = manifest.attempted_files(landing.landing_files) if files is None else files
-    final, loaded_entities = load_batch(wh, landing, listed, now, run_id, claim, stop_after)
+    load_open_claims(wh, landing, now, stop_after)
+    claim_files(wh, listed, now)
+    _stop(stop_after, "claim")
+    load_open_claims(wh, landing, now, stop_after)
+    return wh.read("load_audit").join(listed.select("generation"), "generation", "left_semi")
+
+
+def load_open_claims(
+    wh: Warehouse, landing: LandingTables, now: _dt.datetime | None = None, stop_after: str | None = None
+) -> None:
+    """Load every listed file whose claim is open, from validation to routing, then settle the claims."""
+    now = now or utc_now()
+    work = open_files(wh, landing)
+    if work is None:
+        return
+    final, loaded_entities = load_batch(wh, landing, work, now, stop_after)
     rows = landing.all_rows()
 
     load_curated(wh, loaded_entities, now)
@@ -426,8 +470,7 @@ def ingest(
     _stop(stop_after, "routes")
 
     # Last of all, so that a run stopped anywhere above finds its claims open again.
-    wh.replace("claim_ledger", claims.settle(wh.read("claim_ledger"), final.select("file_name", "generation", "status")))
-    return wh.read("load_audit").join(listed.select("generation"), "generation", "left_semi")
+    settle_claims(wh, final)
 
 
 def route(wh: Warehouse, final: DataFrame, rows: dict[str, DataFrame]) -> None:
@@ -484,7 +527,6 @@ RESET_TABLES = (
     "transform_audit",
     "claim_ledger",
     "processed_files",
-    "stream_batches",
 )
 
 
@@ -504,8 +546,8 @@ def retry_failed(wh: Warehouse, landing: LandingTables, now: _dt.datetime | None
     """Load the latest re-upload of every name whose claimed version failed.
 
     The claim moves to the re-upload's generation and is settled by its
-    result; names whose claimed version succeeded are never retried.
-    Returns the load audit rows of the retried versions.
+    result; names whose claimed version succeeded are never retried.  If the
+    job stops, the next ``ingest`` finishes the moved claims.  Returns the load audit rows of the retried versions.
     """
     now = now or utc_now()
     ledger = wh.read("claim_ledger")
@@ -530,4 +572,5 @@ def retry_failed(wh: Warehouse, landing: LandingTables, now: _dt.datetime | None
         .drop("_retry")
     )
     wh.replace("claim_ledger", moved)
-    return ingest(wh, landing, now, files=latest, claim=False)
+    load_open_claims(wh, landing, now)
+    return wh.read("load_audit").join(latest.select("generation"), "generation", "left_semi")

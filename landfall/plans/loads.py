@@ -42,19 +42,25 @@ def open_warehouse(spark: SparkSession, landing_dir: str) -> tuple[Warehouse, La
     return Warehouse(spark, new_run_folder(spark, "warehouse")), lt
 
 
-def load_raw(wh: Warehouse, lt: LandingTables, entities=tuple(ENTITIES)) -> None:
-    """Seed the warehouse and append every passing file of the given entities."""
+def load_raw(wh: Warehouse, lt: LandingTables, entities=tuple(ENTITIES)) -> DataFrame:
+    """Seed the warehouse and append every passing file of the given entities.
+
+    Returns the reconciliation of each file (see ``jobs.append_raw``).
+    """
     contracts = lt.entity_contracts
     jobs.seed(wh, contracts)
     files = manifest.attempted_files(lt.landing_files)
-    rows = lt.all_rows()
+    rows = {name: lt.rows(name) for name in entities}
+    files = files.filter(F.col("entity").isin(list(entities)))
     v = validation.verdicts(files, contracts, rows).checkpoint(eager=True)
     run_id = str(uuid.uuid4())
+    reconciled = []
     for name in entities:
         passing = v.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
             "file_name", "generation", "landed_at", "footer_row_count", "row_count_threshold"
         )
-        jobs.append_raw(wh, ENTITIES[name], rows[name], passing, run_id)
+        reconciled.append(jobs.append_raw(wh, ENTITIES[name], rows[name], passing, run_id))
+    return reduce(lambda a, b: a.unionByName(b), reconciled)
 
 
 def _raw(spark, landing_dir, entity):
@@ -219,36 +225,12 @@ def layer_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Footer row count against loaded raw rows for every loaded file."""
-    wh, lt = _ingested(spark, landing_dir)
-    ok = wh.read("load_audit").filter(F.col("status") == "SUCCESS").select(
-        F.col("source_file_name").alias("file_name"), "generation", "table_name"
-    )
-    footers = lt.landing_files.select("generation", "footer_row_count").dropDuplicates(["generation"])
-    files = ok.join(footers, "generation").join(
-        lt.entity_contracts.select(F.col("entity").alias("table_name"), "row_count_threshold"), "table_name", "left"
-    )
-    counts = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            wh.read(e.raw_table).groupBy(F.col("source_file_name").alias("file_name")).agg(
-                F.count(F.lit(1)).alias("loaded_rows")
-            )
-            for e in ENTITIES.values()
-        ],
-    )
-    j = files.join(counts, "file_name", "left").withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)).cast("long"))
-    matched = F.abs(F.col("footer_row_count") - F.col("loaded_rows")) <= F.coalesce("row_count_threshold", F.lit(0))
-    return j.select(
-        "file_name",
-        F.col("footer_row_count").cast("long").alias("source_rows"),
-        "loaded_rows",
-        matched.alias("matched"),
-        F.when(
-            ~matched,
-            F.format_string("Row count mismatch. Source rows: %d, loaded rows: %d", "footer_row_count", "loaded_rows"),
-        ).alias("error_message"),
-    )
+    """Footer row count against the rows read into the raw layer, for every file that passed its checks.
+
+    A file whose counts differ is listed with ``matched`` false; the load fails it and publishes none of its rows.
+    """
+    wh, lt = open_warehouse(spark, landing_dir)
+    return load_raw(wh, lt).select("file_name", "source_rows", "loaded_rows", "matched", "error_message")
 
 
 def route_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -337,7 +319,7 @@ def notice_gap_totals(wh: Warehouse, lt: LandingTables) -> DataFrame:
         F.count(F.lit(1)).alias("published_notices"),
         F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("long").alias("published_rows"),
     )
-    received = monitoring.notice_totals(lt.load_notices).select(
+    received = monitoring.notice_totals(lt.load_notices, load_status="SUCCESS").select(
         "table_name",
         F.col("notices").alias("received_notices"),
         F.col("rows_loaded").alias("received_rows"),
@@ -359,8 +341,8 @@ def fact_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lag from a file landing to its orders reaching ``fact_sales``, per landing day.
 
     Each fact row is traced to the orders file of its current version
-    through ``orders_trans`` and to that file's landing time in the load
-    audit.  Lags are in seconds; the median is approximate.
+    through ``orders_trans`` and to that file's landing and load times in the
+    load audit; later loads that rewrite the fact do not change its lag.  Lags are in seconds; the median is approximate.
     """
     wh, _ = _ingested(spark, landing_dir)
     return fact_lag_by_day(wh)
@@ -368,11 +350,11 @@ def fact_freshness(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def fact_lag_by_day(wh: Warehouse) -> DataFrame:
     """Landing-to-fact lag of a loaded warehouse, per landing day."""
-    fact = wh.read("fact_sales").select("order_id", "load_timestamp")
+    fact = wh.read("fact_sales").select("order_id")
     trans = wh.read("orders_trans").select("order_id", "source_file_name")
     landed = wh.read("load_audit").filter(
         (F.col("status") == "SUCCESS") & (F.col("table_name") == "orders")
-    ).select("source_file_name", "file_received_timestamp")
+    ).select("source_file_name", "file_received_timestamp", "load_timestamp")
     j = fact.join(trans, "order_id").join(landed, "source_file_name")
     lag = F.unix_timestamp("load_timestamp") - F.unix_timestamp("file_received_timestamp")
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.notices import decode_notice
@@ -29,11 +29,13 @@ def decode_load_notices(spark: SparkSession, landing_dir: str) -> DataFrame:
     return decode_notices(LandingTables(spark, landing_dir).load_notices)
 
 
-def notice_totals(notices: DataFrame) -> DataFrame:
-    """Rows reported per raw table, each message counted once."""
+def notice_totals(notices: DataFrame, load_status: str | None = None) -> DataFrame:
+    """Rows reported per raw table, each message counted once; optionally only for one load status."""
     d = notices.withColumn("_d", decode_notice("data")).filter(
         (F.col("_d.status") == "SUCCESS") & F.col("_d.table_name").isNotNull()
     )
+    if load_status is not None:
+        d = d.filter(F.col("_d.load_status") == load_status)
     # Redeliveries carry the same data: keep one row per message id.
     per_message = d.groupBy("message_id").agg(
         F.first("_d.table_name").alias("table_name"),
@@ -72,23 +74,54 @@ def vanished_objects(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def notification_delivery_lag(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Per day of event time: how late finalize notifications were delivered.
+    """Per day of event time: how late finalize notifications were delivered."""
+    return delivery_lags(LandingTables(spark, landing_dir).file_events)
 
-    Percentiles are nearest-rank and exact: the lag at rank ``ceil(q * n)``
-    within the day.  A day's lags are ranked by a window partitioned by day,
-    so each task holds one day of events; per-day counts come first from a
-    map-side-combined aggregate.
+
+def delivery_lags(events: DataFrame) -> DataFrame:
+    """Exact nearest-rank lag percentiles per day: the lag at rank ``ceil(q * n)``.
+
+    Lags are first counted per day and whole second.  The running counts say
+    which second holds each percentile, and only the lags within that second
+    are ranked, so no task holds a day of events.
     """
-    lt = LandingTables(spark, landing_dir)
-    ev = lt.file_events.filter(F.col("event_type") == "OBJECT_FINALIZE").dropDuplicates()
-    lag = (F.unix_micros("delivered_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
-    ev = ev.select(F.to_date("event_time").alias("event_date"), lag.alias("lag"))
-    counts = ev.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"), F.max("lag").alias("max_lag"))
-    ranked = ev.withColumn("_r", F.row_number().over(Window.partitionBy("event_date").orderBy("lag"))).join(
-        counts, "event_date"
+    ev = events.filter(F.col("event_type") == "OBJECT_FINALIZE").dropDuplicates()
+    micros = F.unix_micros("delivered_at") - F.unix_micros("event_time")
+    ev = ev.select(F.to_date("event_time").alias("event_date"), micros.alias("micros"))
+    ev = ev.withColumn("second", F.floor(F.col("micros") / F.lit(1_000_000)))
+    in_order = Window.partitionBy("event_date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    seconds = (
+        ev.groupBy("event_date", "second")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("before", F.sum("n").over(in_order) - F.col("n"))
+        .withColumn("events", F.sum("n").over(Window.partitionBy("event_date")))
+    )
+    ranks = F.array(*[
+        F.struct(F.lit(name).alias("name"), (F.ceil(F.col("events") * share) - F.col("before")).alias("rank"))
+        for name, share in (("p50", 0.5), ("p95", 0.95))
+    ])
+    wanted = (
+        seconds.select("event_date", "second", "n", F.explode(ranks).alias("r"))
+        .filter(F.col("r.rank").between(1, F.col("n")))
+        .select(F.col("event_date").alias("_day"), F.col("second").alias("_second"), "r.name", "r.rank")
     )
-    p50 = F.min(F.when(F.col("_r") >= F.ceil(F.col("events") * 0.5), F.col("lag")))
-    p95 = F.min(F.when(F.col("_r") >= F.ceil(F.col("events") * 0.95), F.col("lag")))
-    return ranked.groupBy("event_date", "events", "max_lag").agg(p50.alias("p50_lag"), p95.alias("p95_lag")).select(
-        "event_date", "events", "p50_lag", "p95_lag", "max_lag"
+    within = Window.partitionBy("event_date", "second").orderBy("micros").rowsBetween(Window.unboundedPreceding, 0)
+    values = ev.groupBy("event_date", "second", "micros").agg(F.count(F.lit(1)).alias("n")).join(
+        wanted.select("_day", "_second").distinct(),
+        F.col("event_date").eqNullSafe(F.col("_day")) & F.col("second").eqNullSafe(F.col("_second")),
+        "left_semi",
     )
+    values = values.withColumn("upto", F.sum("n").over(within))
+    hits = values.join(
+        wanted,
+        F.col("event_date").eqNullSafe(F.col("_day"))
+        & F.col("second").eqNullSafe(F.col("_second"))
+        & F.col("rank").between(F.col("upto") - F.col("n") + 1, F.col("upto")),
+    ).select("event_date", "name", F.col("micros").alias("hit"))
+    days = ev.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"), F.max("micros").alias("hit"))
+    both = hits.withColumn("events", F.lit(None).cast("long")).unionByName(days.withColumn("name", F.lit("max")))
+
+    def lag(name: str) -> Column:
+        return (F.max(F.when(F.col("name") == name, F.col("hit"))) / F.lit(1_000_000.0)).alias(f"{name}_lag")
+
+    return both.groupBy("event_date").agg(F.max("events").alias("events"), lag("p50"), lag("p95"), lag("max"))

@@ -90,11 +90,16 @@ class StarBuild:
             self._keep("verdicts", v)
         return self._cache["verdicts"]
 
-    def raw(self, entity: str) -> DataFrame:
+    def raw(self, entity: str, keep: bool = False) -> DataFrame:
+        """Raw rows of an entity; ``keep`` stores them for callers that read them more than once."""
         if self.raw_feeds is not None:
             return self.raw_feeds[entity]
+        name = f"raw:{entity}"
+        if name in self._cache:
+            return self._cache[name]
         ent = ENTITIES[entity]
-        return raw_rows(self.landing.rows(ent), passing_files(self.verdicts, ent), ent)
+        rows = raw_rows(self.landing.rows(ent), passing_files(self.verdicts, ent), ent)
+        return self._keep(name, rows) if keep else rows
 
     def trans(self, entity: str) -> DataFrame:
         name = f"trans:{entity}"

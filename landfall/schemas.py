@@ -164,6 +164,7 @@ CLAIM_LEDGER = _struct(
     ("skipped_events", LongType()),
     ("status", StringType()),
     ("created_timestamp", TimestampType()),
+    ("counted_in", StringType()),  # last stream batch whose events the row counts
 )
 LOAD_NOTICES_OUT = _struct(
     ("file_name", StringType()),
@@ -213,7 +214,6 @@ QUARANTINE_PRODUCTS = _struct(
 )
 
 # Micro-batches a streaming job has fully applied, so a replayed batch is skipped.
-STREAM_BATCHES = _struct(("stream", StringType()), ("batch_id", LongType()), ("applied_at", TimestampType()))
 
 # Landing-side inputs.
 LANDING_FILES = _struct(

@@ -70,7 +70,6 @@ TABLES: dict[str, TableSpec] = {
         TableSpec("quarantine_orders", "quarantine", "append", schemas.QUARANTINE_ORDERS),
         TableSpec("quarantine_customers", "quarantine", "append", schemas.QUARANTINE_CUSTOMERS),
         TableSpec("quarantine_products", "quarantine", "append", schemas.QUARANTINE_PRODUCTS),
-        TableSpec("stream_batches", "admin", "append", schemas.STREAM_BATCHES),
     )
 }
 
@@ -217,7 +216,7 @@ class Warehouse:
         self.fs.touch(os.path.join(self._commit_path(name), marker))
         self._markers(name).append(marker)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, file_counts: DataFrame | None = None) -> DataFrame:
         """Write ``df`` as the table's next version and publish it.
 
         Returns the new version read back from disk, which also cuts the
@@ -230,6 +229,8 @@ class Warehouse:
         if spec.kind == "append":
             path = os.path.join(path, _segment_name())
             self._write(name, df, path, "overwrite")
+            if file_counts is not None:
+                self.index_segment(path, file_counts)
             # Segment first: until the version marker exists the old version stays current.
             self._mark(name, f"v{version:08d}.{os.path.basename(path)}")
             self._mark(name, f"v{version:08d}")
@@ -311,8 +312,13 @@ class Warehouse:
         return out.groupBy("source_file_name").agg(F.sum("rows").cast("long").alias("rows"))
 
     def compact(self, name: str) -> None:
-        """Rewrite an append table's segments into a new version with one segment."""
-        self.replace(name, self.read(name))
+        """Rewrite an append table's segments into a new version with one segment.
+
+        The index of rows per source file is carried over, so later appends
+        need not scan the compacted rows.
+        """
+        counts = self.file_counts(name) if "source_file_name" in TABLES[name].schema.names else None
+        self.replace(name, self.read(name), counts)
 
     def create(self, name: str) -> None:
         """Create an empty table with its schema, if it does not exist yet."""

@@ -87,15 +87,15 @@ def test_load_monitoring_queries_against_brute_force(spark, sf001):
         assert g["row_gap"] == rows - g["received_rows"]
 
     landed = {
-        r["source_file_name"]: r["file_received_timestamp"]
+        r["source_file_name"]: (r["file_received_timestamp"], r["load_timestamp"])
         for r in audit
         if r["status"] == "SUCCESS" and r["table_name"] == "orders"
     }
     source = {r["order_id"]: r["source_file_name"] for r in wh.read("orders_trans").collect()}
     lags = defaultdict(list)
     for r in wh.read("fact_sales").collect():
-        t = landed[source[r["order_id"]]]
-        lags[t.date()].append(int(r["load_timestamp"].timestamp()) - int(t.timestamp()))
+        t, loaded = landed[source[r["order_id"]]]
+        lags[t.date()].append(int(loaded.timestamp()) - int(t.timestamp()))
     got = {r["landing_date"]: r for r in loads.fact_lag_by_day(wh).collect()}
     assert set(got) == set(lags)
     for day, values in lags.items():

@@ -31,6 +31,8 @@ def _state(wh):
     out["notices"] = sorted(r[0] for r in wh.read("load_notices").select("file_name").collect())
     for name in ("processed_files", "file_routes", "quarantine_orders", "quarantine_customers", "quarantine_products"):
         out[name] = wh.read(name).count()
+    merges = wh.read("transform_audit").filter(F.col("source_row_count") > 0)
+    out["merges"] = sorted(map(tuple, merges.select("target_table", "source_row_count", "target_row_count").collect()))
     out["claims"] = sorted(map(tuple, wh.read("claim_ledger").select("file_name", "status").collect()))
     return out
 
