@@ -1,4 +1,4 @@
-"""The three entities the shop delivers, and how each one is typed and cleaned.
+"""The entities the shop delivers, and how each one is typed and cleaned.
 
 A contract (``entity_contracts``) says which files belong to an entity and
 which columns they must carry; this module says how the entity's rows are
@@ -88,6 +88,43 @@ ORDERS = Entity(
     rows_schema=schemas.ORDER_ROWS,
 )
 
+
+def define_entity(
+    name: str,
+    key: str,
+    columns: dict[str, str],
+    text_columns: tuple[str, ...] = (),
+    date_columns: tuple[str, ...] = (),
+    money_columns: tuple[str, ...] = (),
+) -> Entity:
+    """A further entity, from its columns and their types in the files.
+
+    Text columns are standardised in the trans layer.  Date and money columns
+    come as text and are parsed on the way into the raw layer.  Its rows reach
+    the raw and trans layers; the star schema does not use them.
+    """
+    parsed = dict.fromkeys(date_columns, "date") | dict.fromkeys(money_columns, schemas.MONEY.simpleString())
+
+    def schema(types: dict[str, str], first=(), last=()) -> StructType:
+        own = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in types.items()))
+        return schemas.table(*first, *[(f.name, f.dataType) for f in own], *last)
+
+    return Entity(
+        name=name,
+        key=key,
+        rows_table=f"{name}_rows",
+        raw_table=f"{name}_raw",
+        trans_table=f"{name}_trans",
+        data_columns=tuple(columns),
+        date_columns=date_columns,
+        money_columns=money_columns,
+        text_columns=text_columns,
+        raw_schema=schema(columns | parsed, last=schemas.RAW_LINEAGE),
+        trans_schema=schema(columns | parsed, last=schemas.TRANS_LINEAGE),
+        rows_schema=schema(columns, first=schemas.ROW_ORIGIN),
+    )
+
+
 ENTITIES: dict[str, Entity] = {e.name: e for e in (CUSTOMERS, PRODUCTS, ORDERS)}
 # Order of the scheduled catch-up: customers, orders, then products.
 REFRESH_ORDER = ("customers", "orders", "products")

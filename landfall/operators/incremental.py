@@ -61,7 +61,7 @@ def clean(latest: DataFrame, entity: Entity, now: _dt.datetime | Column) -> Data
     if entity.name == "orders":
         cols["order_year"] = F.year("order_date").cast("long")
         cols["order_month"] = F.month("order_date").cast("long")
-    else:
+    elif "is_active" in entity.trans_schema.names:
         cols["is_active"] = F.lit("Y")
     cols["source_file_name"] = F.col("source_file_name")
     cols["raw_load_timestamp"] = F.col("load_timestamp")

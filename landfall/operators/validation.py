@@ -93,8 +93,8 @@ def _first_positive(counts: str) -> F.Column:
     return F.get(F.filter(F.map_keys(F.col(counts)), lambda k: F.col(counts)[k] > 0), 0)
 
 
-def all_row_checks(rows_by_entity: dict[str, DataFrame]) -> DataFrame:
-    parts = [row_checks(df, ENTITIES[name]) for name, df in rows_by_entity.items()]
+def all_row_checks(rows_by_entity: dict[str, DataFrame], entities: dict[str, Entity] = ENTITIES) -> DataFrame:
+    parts = [row_checks(df, entities[name]) for name, df in rows_by_entity.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -160,7 +160,9 @@ def decide(files: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame]) -> DataFrame:
+def verdicts(
+    files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame], entities: dict[str, Entity] = ENTITIES
+) -> DataFrame:
     """Verdict of every file version in ``files`` (a manifest slice).
 
     Row checks are computed only for the versions in ``files``: the rows are
@@ -170,7 +172,7 @@ def verdicts(files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, D
     with_contract = attach_contracts(files, contracts)
     gens = files.select("generation")
     scoped = {name: df.join(gens, "generation", "left_semi") for name, df in rows_by_entity.items()}
-    return decide(with_contract, all_row_checks(scoped))
+    return decide(with_contract, all_row_checks(scoped, entities))
 
 
 def validate_landing(landing_files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame]) -> DataFrame:

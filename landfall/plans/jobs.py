@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas
-from landfall.entities import ENTITIES, REFRESH_ORDER, Entity
+from landfall.entities import REFRESH_ORDER, Entity
 from landfall.functions import EPOCH_MARK, entity_from_path, ts_literal
 from landfall.functions.notices import encode_notice
 from landfall.operators import claims, dimensional, incremental, manifest, validation
@@ -170,7 +170,7 @@ def transform(
     A run merges each table once: if ``run_id`` has an audit row for the
     table, nothing is done.
     """
-    ent = ENTITIES[entity] if isinstance(entity, str) else entity
+    ent = wh.entities[entity] if isinstance(entity, str) else entity
     done = wh.read("transform_audit").filter((F.col("run_id") == run_id) & (F.col("target_table") == ent.trans_table))
     for row in done.limit(1).collect():
         return TransformResult(ent.name, row["source_row_count"], row["target_row_count"], row["error_message"])
@@ -226,11 +226,16 @@ def _audit(wh: Warehouse, audit: dict, source: int, target: int, message: str |
     wh.append("transform_audit", wh.spark.createDataFrame([row], schemas.TRANSFORM_AUDIT))
 
 
+def refresh_order(wh: Warehouse) -> list[str]:
+    """Customers, orders, products, then all further entities."""
+    return [*REFRESH_ORDER, *(name for name in wh.entities if name not in REFRESH_ORDER)]
+
+
 def refresh(wh: Warehouse, now: _dt.datetime | None = None, run_id: str | None = None) -> DataFrame:
     """Scheduled catch-up of the trans layer; returns this run's audit rows."""
     run_id = run_id or str(uuid.uuid4())
     now = now or utc_now()
-    for name in REFRESH_ORDER:
+    for name in refresh_order(wh):
         transform(wh, name, run_id, now)
     return wh.read("transform_audit").filter(F.col("run_id") == run_id)
 
@@ -309,9 +314,9 @@ def batch_run_id(work: DataFrame) -> str:
     return str(uuid.uuid5(uuid.NAMESPACE_OID, f"{n}/{x}/{total}"))
 
 
-def refuse_undefined(verdicts: DataFrame) -> DataFrame:
+def refuse_undefined(verdicts: DataFrame, entities: dict[str, Entity]) -> DataFrame:
     """Fail files that have a contract but whose entity no definition can load."""
-    undefined = (F.col("status") == "SUCCESS") & ~F.col("entity").isin(list(ENTITIES))
+    undefined = (F.col("status") == "SUCCESS") & ~F.col("entity").isin(list(entities))
     message = F.concat(F.lit("No entity definition for "), F.col("entity"))
     return verdicts.withColumns({
         "status": F.when(undefined, F.lit("FAILED")).otherwise(F.col("status")),
@@ -337,20 +342,20 @@ def load_batch(
     seed(wh, contracts, now)
     run_id = batch_run_id(work)
     rows = landing.all_rows()
-    verdicts = refuse_undefined(validation.verdicts(work, contracts, rows)).checkpoint(eager=True)
+    verdicts = refuse_undefined(validation.verdicts(work, contracts, rows, wh.entities), wh.entities).checkpoint(eager=True)
 
     present = {r[0] for r in verdicts.filter(F.col("status") == "SUCCESS").select("entity").distinct().collect()}
-    loaded_entities = {name for name in ENTITIES if name in present}
+    loaded_entities = {name for name in wh.entities if name in present}
 
     def load(name: str) -> DataFrame:
         passing = verdicts.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
             "file_name", "generation", "landed_at", "footer_row_count", "row_count_threshold"
         )
-        return append_raw(wh, ENTITIES[name], rows[name], passing, run_id)
+        return append_raw(wh, wh.entities[name], rows[name], passing, run_id)
 
     # The entities' raw tables are independent, so their appends run as
     # concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+    with ThreadPoolExecutor(max_workers=len(wh.entities)) as pool:
         recs = list(pool.map(load, sorted(loaded_entities)))
     _stop(stop_after, "raw")
 
@@ -378,12 +383,12 @@ def load_batch(
         .withColumn("disposition", F.when(F.col("status") == "SUCCESS", F.lit("archive")).otherwise(F.lit("error")))
     ).checkpoint(eager=True)
 
-    for name in REFRESH_ORDER:
+    for name in refresh_order(wh):
         if name in loaded_entities:
             late = final.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
                 "file_name", F.to_date("landed_at").alias("load_date")
             )
-            transform(wh, ENTITIES[name], run_id, now, late_files=late)
+            transform(wh, name, run_id, now, late_files=late)
     _stop(stop_after, "trans")
     return final, loaded_entities
 
@@ -486,8 +491,8 @@ def route(wh: Warehouse, final: DataFrame, rows: dict[str, DataFrame]) -> None:
         )
 
     # Separate quarantine tables: written as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
-        counts = list(pool.map(quarantine, list(ENTITIES)))
+    with ThreadPoolExecutor(max_workers=len(wh.entities)) as pool:
+        counts = list(pool.map(quarantine, list(wh.entities)))
     qcounts = reduce(lambda a, b: a.unionByName(b), counts)
     routes = final.select("file_name", "generation", "disposition").join(qcounts, "generation", "left").select(
         "file_name",
@@ -536,7 +541,8 @@ def reset(wh: Warehouse) -> None:
     Watermarks go back to 1900-01-01 and keep their status and update time.
     Emptying publishes new, empty versions, so nothing is deleted.
     """
-    for name in RESET_TABLES:
+    further = [t for name, e in wh.entities.items() if name not in REFRESH_ORDER for t in (e.raw_table, e.trans_table)]
+    for name in (*RESET_TABLES, *further):
         wh.truncate(name)
     control = wh.read("process_control")
     wh.replace("process_control", control.withColumn("last_processed_timestamp", ts_literal(EPOCH_MARK)))
@@ -558,7 +564,7 @@ def retry_failed(wh: Warehouse, landing: LandingTables, now: _dt.datetime | None
         .agg(F.max(F.struct("generation", *[c for c in objects.columns if c not in ("file_name", "generation")])).alias("v"))
         .select("file_name", "v.*")
         .join(failed, "file_name")
-        .filter(F.col("generation") > F.col("claimed"))
+        .filter(F.col("generation") != F.col("claimed"))
         .drop("claimed")
         .withColumn("entity", entity_from_path("file_name"))
     )

@@ -20,6 +20,7 @@ from landfall.operators import incremental, manifest, validation
 from landfall.plans import jobs, monitoring
 from landfall.session import new_run_folder, utc_now
 from landfall.sources.landing import LandingTables
+from landfall.sources.landing_folder import LandingFolder
 from landfall.sources.warehouse import Warehouse
 
 UTC = _dt.timezone.utc
@@ -218,6 +219,20 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return audit_view(wh.read("load_audit"))
 
 
+def load_folder(spark: SparkSession, folder: str, contracts: DataFrame) -> DataFrame:
+    """Load a folder of Parquet objects into a new warehouse; the outcome of every object, bad ones included."""
+    wh = Warehouse(spark, new_run_folder(spark, "warehouse"))
+    audit = jobs.ingest(wh, LandingFolder(spark, folder, contracts))
+    return audit.select(
+        F.col("source_file_name").alias("file_name"),
+        F.col("table_name").alias("entity"),
+        "status",
+        "failed_check",
+        "error_message",
+        "records_loaded",
+    )
+
+
 def layer_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Row counts of the nine layer tables after the load."""
     wh, _ = _ingested(spark, landing_dir)

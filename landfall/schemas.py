@@ -22,10 +22,12 @@ from pyspark.sql.types import (
 MONEY = DecimalType(38, 9)
 
 
-def _struct(*fields) -> StructType:
+def table(*fields) -> StructType:
+    """The schema of a table from ``(name, type)`` pairs; every column may be NULL."""
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+ROW_ORIGIN = [("file_name", StringType()), ("generation", LongType())]
 RAW_LINEAGE = [("source_file_name", StringType()), ("load_timestamp", TimestampType()), ("load_date", DateType())]
 TRANS_LINEAGE = [
     ("source_file_name", StringType()),
@@ -34,21 +36,21 @@ TRANS_LINEAGE = [
 ]
 VALIDITY = [("effective_from", TimestampType()), ("effective_to", TimestampType()), ("current_flag", StringType())]
 
-CUSTOMERS_RAW = _struct(
+CUSTOMERS_RAW = table(
     ("customer_id", LongType()),
     ("customer_name", StringType()),
     ("city", StringType()),
     ("created_date", DateType()),
     *RAW_LINEAGE,
 )
-PRODUCTS_RAW = _struct(
+PRODUCTS_RAW = table(
     ("product_id", LongType()),
     ("product_name", StringType()),
     ("category", StringType()),
     ("unit_price", MONEY),
     *RAW_LINEAGE,
 )
-ORDERS_RAW = _struct(
+ORDERS_RAW = table(
     ("order_id", LongType()),
     ("customer_id", LongType()),
     ("product_id", LongType()),
@@ -60,7 +62,7 @@ ORDERS_RAW = _struct(
     *RAW_LINEAGE,
 )
 
-CUSTOMERS_TRANS = _struct(
+CUSTOMERS_TRANS = table(
     ("customer_id", LongType()),
     ("customer_name", StringType()),
     ("city", StringType()),
@@ -68,7 +70,7 @@ CUSTOMERS_TRANS = _struct(
     ("is_active", StringType()),
     *TRANS_LINEAGE,
 )
-PRODUCTS_TRANS = _struct(
+PRODUCTS_TRANS = table(
     ("product_id", LongType()),
     ("product_name", StringType()),
     ("category", StringType()),
@@ -76,7 +78,7 @@ PRODUCTS_TRANS = _struct(
     ("is_active", StringType()),
     *TRANS_LINEAGE,
 )
-ORDERS_TRANS = _struct(
+ORDERS_TRANS = table(
     ("order_id", LongType()),
     ("customer_id", LongType()),
     ("product_id", LongType()),
@@ -90,7 +92,7 @@ ORDERS_TRANS = _struct(
     *TRANS_LINEAGE,
 )
 
-DIM_CUSTOMER = _struct(
+DIM_CUSTOMER = table(
     ("customer_key", LongType()),
     ("customer_id", LongType()),
     ("customer_name", StringType()),
@@ -99,7 +101,7 @@ DIM_CUSTOMER = _struct(
     ("is_active", StringType()),
     *VALIDITY,
 )
-DIM_PRODUCT = _struct(
+DIM_PRODUCT = table(
     ("product_key", LongType()),
     ("product_id", LongType()),
     ("product_name", StringType()),
@@ -108,7 +110,7 @@ DIM_PRODUCT = _struct(
     ("is_active", StringType()),
     *VALIDITY,
 )
-FACT_SALES = _struct(
+FACT_SALES = table(
     ("order_id", LongType()),
     ("customer_key", LongType()),
     ("product_key", LongType()),
@@ -121,13 +123,13 @@ FACT_SALES = _struct(
     ("load_timestamp", TimestampType()),
 )
 
-PROCESS_CONTROL = _struct(
+PROCESS_CONTROL = table(
     ("table_name", StringType()),
     ("last_processed_timestamp", TimestampType()),
     ("status", StringType()),
     ("updated_at", TimestampType()),
 )
-TRANSFORM_AUDIT = _struct(
+TRANSFORM_AUDIT = table(
     ("run_id", StringType()),
     ("source_table", StringType()),
     ("target_table", StringType()),
@@ -138,7 +140,7 @@ TRANSFORM_AUDIT = _struct(
     ("status", StringType()),
     ("error_message", StringType()),
 )
-LOAD_AUDIT = _struct(
+LOAD_AUDIT = table(
     ("table_name", StringType()),
     ("source_file_name", StringType()),
     ("generation", LongType()),
@@ -151,12 +153,12 @@ LOAD_AUDIT = _struct(
     ("error_message", StringType()),
     ("disposition", StringType()),
 )
-PROCESSED_FILES = _struct(
+PROCESSED_FILES = table(
     ("file_name", StringType()),
     ("status", StringType()),
     ("created_timestamp", TimestampType()),
 )
-CLAIM_LEDGER = _struct(
+CLAIM_LEDGER = table(
     ("file_name", StringType()),
     ("event_id", StringType()),
     ("generation", LongType()),
@@ -166,7 +168,7 @@ CLAIM_LEDGER = _struct(
     ("created_timestamp", TimestampType()),
     ("counted_in", StringType()),  # last stream batch whose events the row counts
 )
-LOAD_NOTICES_OUT = _struct(
+LOAD_NOTICES_OUT = table(
     ("file_name", StringType()),
     ("table_name", StringType()),
     ("status", StringType()),
@@ -175,13 +177,13 @@ LOAD_NOTICES_OUT = _struct(
     ("data", StringType()),
     ("published_at", TimestampType()),
 )
-FILE_ROUTES = _struct(
+FILE_ROUTES = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("disposition", StringType()),
     ("quarantined_rows", LongType()),
 )
-QUARANTINE_ORDERS = _struct(
+QUARANTINE_ORDERS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("failed_check", StringType()),
@@ -194,7 +196,7 @@ QUARANTINE_ORDERS = _struct(
     ("order_status", StringType()),
     ("last_updated_date", StringType()),
 )
-QUARANTINE_CUSTOMERS = _struct(
+QUARANTINE_CUSTOMERS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("failed_check", StringType()),
@@ -203,7 +205,7 @@ QUARANTINE_CUSTOMERS = _struct(
     ("city", StringType()),
     ("created_date", DateType()),
 )
-QUARANTINE_PRODUCTS = _struct(
+QUARANTINE_PRODUCTS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("failed_check", StringType()),
@@ -213,10 +215,8 @@ QUARANTINE_PRODUCTS = _struct(
     ("unit_price", StringType()),
 )
 
-# Micro-batches a streaming job has fully applied, so a replayed batch is skipped.
-
 # Landing-side inputs.
-LANDING_FILES = _struct(
+LANDING_FILES = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("bucket", StringType()),
@@ -226,7 +226,7 @@ LANDING_FILES = _struct(
     ("footer_columns", ArrayType(StringType())),
     ("footer_row_count", LongType()),
 )
-FILE_EVENTS = _struct(
+FILE_EVENTS = table(
     ("event_id", StringType()),
     ("event_type", StringType()),
     ("bucket", StringType()),
@@ -235,14 +235,14 @@ FILE_EVENTS = _struct(
     ("event_time", TimestampType()),
     ("delivered_at", TimestampType()),
 )
-LOAD_NOTICES_IN = _struct(
+LOAD_NOTICES_IN = table(
     ("message_id", StringType()),
     ("publish_time", TimestampType()),
     ("subscription", StringType()),
     ("delivery_attempt", IntegerType()),
     ("data", StringType()),
 )
-ENTITY_CONTRACTS = _struct(
+ENTITY_CONTRACTS = table(
     ("entity", StringType()),
     ("target_layer", StringType()),
     ("target_table", StringType()),
@@ -257,7 +257,7 @@ ENTITY_CONTRACTS = _struct(
     ("row_count_validation", BooleanType()),
     ("row_count_threshold", LongType()),
 )
-CUSTOMER_ROWS = _struct(
+CUSTOMER_ROWS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("customer_id", LongType()),
@@ -265,7 +265,7 @@ CUSTOMER_ROWS = _struct(
     ("city", StringType()),
     ("created_date", DateType()),
 )
-PRODUCT_ROWS = _struct(
+PRODUCT_ROWS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("product_id", LongType()),
@@ -273,7 +273,7 @@ PRODUCT_ROWS = _struct(
     ("category", StringType()),
     ("unit_price", StringType()),
 )
-ORDER_ROWS = _struct(
+ORDER_ROWS = table(
     ("file_name", StringType()),
     ("generation", LongType()),
     ("order_id", LongType()),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +33,13 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job output, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system that every executor and the
-    driver can reach, so it is read from the session.  Only a local-mode
-    session without the setting gets a fresh temporary folder of its own.
+    A folder set with ``SparkContext.setCheckpointDir`` serves where the setting
+    is missing.  On a cluster it must be on a shared file system that every
+    executor and the driver can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-        root = tempfile.mkdtemp(prefix="landfall-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

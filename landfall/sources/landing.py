@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 class LandingTables:
     """Named access to the landing tables under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, entities: dict[str, Entity] = ENTITIES):
+        self.entities = entities
         self.spark = configure(spark)
         self.folder = folder
         self._tables: dict[str, DataFrame] = {}
@@ -73,8 +74,8 @@ class LandingTables:
 
     def rows(self, entity: str | Entity) -> DataFrame:
         """An entity's landing rows."""
-        ent = ENTITIES[entity] if isinstance(entity, str) else entity
+        ent = self.entities[entity] if isinstance(entity, str) else entity
         return self.table(ent.rows_table, ent.rows_schema)
 
     def all_rows(self) -> dict[str, DataFrame]:
-        return {name: self.rows(ent) for name, ent in ENTITIES.items()}
+        return {name: self.rows(ent) for name, ent in self.entities.items()}

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from landfall import schemas
+from landfall.entities import ENTITIES, Entity
 from landfall.session import configure
 
 
@@ -135,10 +136,28 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def entity_tables(entity: Entity) -> list[TableSpec]:
+    """The tables that a further entity needs."""
+    rows = [(f.name, f.dataType) for f in entity.rows_schema]
+    quarantine = schemas.table(*rows[:2], ("failed_check", StringType()), *rows[2:])
+    return [
+        TableSpec(entity.raw_table, "raw", "append", entity.raw_schema, ("load_date",)),
+        TableSpec(entity.trans_table, "trans", "snapshot", entity.trans_schema),
+        TableSpec(f"quarantine_{entity.name}", "quarantine", "append", quarantine),
+    ]
+
+
 class Warehouse:
-    """Tables of one warehouse under ``root``; a single writer is assumed."""
+    """Tables of one warehouse under ``root``; a single writer is assumed.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``entities`` are those it can load, the shop's three by default.  Each
+    further one gets a raw, a trans and a quarantine table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, entities: dict[str, Entity] = ENTITIES):
+        self.entities = entities
+        more = [t for name, e in entities.items() if name not in ENTITIES for t in entity_tables(e)]
+        self.tables = TABLES | {t.name: t for t in more}
         self.spark = configure(spark)
         self.root = root
         self.fs = FileSystem(spark, root)
@@ -185,7 +204,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows; a table never written reads as empty."""
-        spec = TABLES[name]
+        spec = self.tables[name]
         version = self.current_version(name)
         df = None
         if version is not None and spec.kind == "snapshot":
@@ -206,7 +225,7 @@ class Warehouse:
 
     # -- writing -----------------------------------------------------------
     def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
-        spec = TABLES[name]
+        spec = self.tables[name]
         writer = _conform(df, spec.schema).write.mode(mode)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
@@ -223,7 +242,7 @@ class Warehouse:
         lineage of ``df``.  A folder left by an unpublished attempt at the
         same version number is overwritten; published versions never are.
         """
-        spec = TABLES[name]
+        spec = self.tables[name]
         version = (self.current_version(name) or 0) + 1
         path = self._data_path(name, version)
         if spec.kind == "append":
@@ -251,7 +270,7 @@ class Warehouse:
         Returns the segment's rows (read back from disk) and its path, for
         ``publish``.  Until then no reader of the table sees them.
         """
-        spec = TABLES[name]
+        spec = self.tables[name]
         if self.current_version(name) is None:
             self.truncate(name)
         path = os.path.join(self._data_path(name, self.current_version(name)), _segment_name())
@@ -299,7 +318,7 @@ class Warehouse:
             parts.append(self.spark.read.schema(FILE_INDEX_SCHEMA).parquet(*indexed))
         if unindexed:
             scanned = (
-                self.spark.read.schema(TABLES[name].schema)
+                self.spark.read.schema(self.tables[name].schema)
                 .option("basePath", self._data_path(name, version))
                 .parquet(*unindexed)
             )
@@ -317,7 +336,7 @@ class Warehouse:
         The index of rows per source file is carried over, so later appends
         need not scan the compacted rows.
         """
-        counts = self.file_counts(name) if "source_file_name" in TABLES[name].schema.names else None
+        counts = self.file_counts(name) if "source_file_name" in self.tables[name].schema.names else None
         self.replace(name, self.read(name), counts)
 
     def create(self, name: str) -> None:
@@ -326,5 +345,5 @@ class Warehouse:
             self.truncate(name)
 
     def create_all(self) -> None:
-        for name in TABLES:
+        for name in self.tables:
             self.create(name)

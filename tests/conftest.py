@@ -22,7 +22,7 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     # The shared work folder: taken from the session, set here only when unset.
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="landfall-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-tests-"))
     yield s
 
 
