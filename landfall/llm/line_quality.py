@@ -4,8 +4,8 @@ A document fails on its own when it is short or repeats itself.  Of the rest,
 short lines that stand in many documents of one host (menus, notices) are taken
 out, and a document of which too little is left is rejected.
 
-Exact copies count as one document, and long lines never count as recurring:
-whole copies of good prose are for near-duplicate removal to thin out.
+Copies and near copies count as one document: they are for near-duplicate
+removal to thin out, which needs one of them whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.near_copies import copy_groups, copy_marks, once
 from landfall.llm.staging import SPACE, SPACE_CHARS, staged, table
 
 MIN_WORDS = 50
@@ -22,11 +23,6 @@ HOST_DOCUMENTS = 10  # documents of a host that may share a line
 MIN_LEFT = 0.3  # share of the words that must be left without such lines
 
 
-def _with(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` computed once a row however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def words_of(text: Column) -> Column:
     """The words between white space; an empty array for null and blank texts."""
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARS))
@@ -47,7 +43,7 @@ def repeated_words(words: Column) -> Column:
 
         windows = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at")))
         # Most texts repeat no window; only the others need the sort.
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(_with(F.sort_array(windows), covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(once(F.sort_array(windows), covered))
 
     def windows(own: Column) -> Column:
         return F.transform(
@@ -55,7 +51,7 @@ def repeated_words(words: Column) -> Column:
             lambda w, i: F.xxhash64(w, F.get(own, i + 1), F.get(own, i + 2)),
         )
 
-    return _with(words, lambda own: _with(windows(own), count))
+    return once(words, lambda own: once(windows(own), count))
 
 
 def normal_line(line: Column) -> Column:
@@ -64,7 +60,7 @@ def normal_line(line: Column) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """All figures of one text, as a struct."""
+    """All figures of one text, and the marks that near copies share, as a struct."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(SPACE_CHARS)) != "")
 
@@ -73,11 +69,12 @@ def text_statistics(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
+            copy_marks(words).alias("marks"),
         )
 
-    return _with(words_of(text), figures)
+    return once(words_of(text), figures)
 
 
 def short_lines(text: Column, most_words: int = LINE_WORDS) -> Column:
@@ -110,9 +107,12 @@ def judge_documents(
     rows = rows.withColumn("base_failed", failed)
 
     # Host and text decide everything below, so copies are joined out at once.
-    lines = rows.select("host", "text_hash", F.explode("lines").alias("x")).select("host", "text_hash", "x.*")
-    lines = lines.groupBy("host", "text_hash", "line").agg(F.max("words").alias("words"))
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > host_documents)
+    texts = rows.groupBy("host", "text_hash").agg(F.first("lines.line").alias("lines"))
+    texts = texts.join(copy_groups(rows), F.col("text_hash") == F.col("copy_hash"), "left")
+    document = F.coalesce("copies", "text_hash").alias("document")
+    lines = staged(texts.select("host", "text_hash", document, F.explode(F.array_distinct("lines")).alias("line")), "host-lines")
+    found = lines.select("host", "line", "document").distinct()
+    common = found.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > host_documents)
     common = staged(common.select(F.col("host").alias("h"), F.col("line").alias("l")), "common-lines")
     hit = F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l"))
     dropped = lines.join(common, hit).groupBy("host", "text_hash").agg(F.collect_list("line").alias("dropped"))
@@ -124,7 +124,7 @@ def judge_documents(
     )
     left = F.col("n_words") - F.when(F.col("dropped").isNull(), F.lit(0)).otherwise(gone)
     kept = ~F.col("base_failed") & (left >= min_left * F.col("n_words"))
-    return rows.withColumn("kept", kept).drop("lines", "h", "t")
+    return rows.withColumn("kept", kept).drop("lines", "marks", "h", "t")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:

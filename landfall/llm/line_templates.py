@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.near_copies import copy_groups, copy_marks, once
 from landfall.llm.staging import SPACE, SPACE_CHARS, staged, table
 
 LINE_TOKENS = 30  # longer lines have no template
@@ -42,6 +43,10 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(line_tokens(line))
 
 
+def _filled(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACE_CHARS)) != ""
+
+
 def _candidate(line: Column) -> Column:
     """Whether a line is short enough to have a template, and not blank."""
     return F.regexp_count(line, F.lit(f"[^{SPACE}]+")).between(1, LINE_TOKENS)
@@ -66,24 +71,36 @@ def leaf_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines to drop, per text: ``(text_hash, dropped)`` with hashes of lines.
 
-    Exact copies of a text count as one document.
+    Copies and near copies of a text count as one document.
     """
     value = F.col(text)
-    lines = F.array_distinct(F.transform(F.filter(F.split(value, "\n", -1), _candidate), line_tokens))
-    rows = docs.select(F.xxhash64(value).alias("text_hash"), F.explode(lines).alias("tokens"))
-    rows = staged(rows.select("text_hash", F.xxhash64("tokens").alias("line"), "tokens"), "short-lines")
-    found = rows.select("text_hash", "line").distinct()
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS))
-    kinds = rows.groupBy("line").agg(F.first("tokens").alias("tokens"), F.count("*").alias("n"))
-    kinds = staged(kinds.withColumn("leaf", leaf), "line-kinds")
+
+    def parsed(lines: Column) -> Column:
+        short = F.array_distinct(F.filter(lines, lambda t: F.size(t) <= LINE_TOKENS))
+        leaf = lambda t: F.xxhash64(F.size(t), F.slice(t, 1, LEADING_TOKENS))
+        keys = once(short, lambda x: F.transform(x, lambda t: F.struct(F.xxhash64(t).alias("line"), leaf(t).alias("leaf"))))
+        return F.struct(copy_marks(F.flatten(lines)).alias("marks"), keys.alias("keys"), short.alias("tokens"))
+
+    lines = F.transform(F.filter(F.split(value, "\n", -1), _filled), line_tokens)
+    rows = docs.where(value.isNotNull()).select(F.xxhash64(value).alias("text_hash"), once(lines, parsed).alias("x"))
+    rows = staged(rows.select("text_hash", "x.*"), "parsed-lines")
+
+    texts = rows.groupBy("text_hash").agg(F.first("keys").alias("keys"))
+    texts = texts.join(copy_groups(rows), F.col("text_hash") == F.col("copy_hash"), "left")
+    document = F.coalesce("copies", "text_hash").alias("document")
+    found = staged(texts.select("text_hash", document, F.inline("keys")), "found-lines")
+    kinds = found.select("leaf", "line", "document").distinct().groupBy("leaf", "line").agg(F.count("*").alias("n"))
+    tokens = rows.select(F.explode(F.arrays_zip("keys.line", "tokens")).alias("x")).select("x.*").toDF("own", "tokens")
+    tokens = tokens.groupBy("own").agg(F.first("tokens").alias("tokens"))
+    kinds = staged(kinds.join(tokens, F.col("line") == F.col("own")).drop("own"), "line-kinds")
     fits = F.forall("template", lambda t: F.get("tokens", t["at"]) == t["token"])
     # A line that doesn't fit its leaf's template is a template of its own.
     template = F.when(F.col("template").isNotNull() & fits, F.xxhash64("leaf", "template")).otherwise(F.col("line"))
     named = kinds.join(staged(leaf_templates(kinds, min_documents), "leaf-templates"), F.col("leaf") == F.col("l"), "left")
     named = staged(named.select(F.col("line").alias("own"), template.alias("template")), "line-templates")
 
-    pairs = found.join(named, F.col("line") == F.col("own")).select("text_hash", "template", "line")
-    often = pairs.select("text_hash", "template").distinct().groupBy("template").agg(F.count("*").alias("n"))
+    pairs = found.join(named, F.col("line") == F.col("own")).select("document", "template")
+    often = pairs.distinct().groupBy("template").agg(F.count("*").alias("n"))
     often = staged(often.where(F.col("n") >= min_documents).select(F.col("template").alias("t")), "recurring-templates")
     dropped = named.join(often, F.col("template") == F.col("t"), "left_semi").select("own")
     hits = found.join(dropped, F.col("line") == F.col("own"), "left_semi")

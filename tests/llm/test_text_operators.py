@@ -173,6 +173,21 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept == {i: prose(i) for i in range(20)}
 
 
+def edited_copies(n):
+    """One made-up document of short lines, n times, each time with another word replaced."""
+    words = [f"{a}{b}" for a in "bcdfghjklm" for b in ("alo", "eru", "ino", "ota", "umi", "ase", "eki", "iru", "ovo", "uta")]
+    for i in range(n):
+        own = [*words[: i % 100], f"edit{i}", *words[i % 100 + 1 :]]
+        yield "\n".join(" ".join(own[k : k + 5]) for k in range(0, 100, 5))
+
+
+def test_edited_copies_count_as_one_document(spark):
+    texts = list(edited_copies(1000))
+    own = spark.createDataFrame([(i, t, "h", "") for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.text for r in line_quality.keep_good_documents(own).collect()} == dict(enumerate(texts))
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(own).collect()} == dict(enumerate(texts))
+
+
 def test_lines_of_recurring_templates_go(spark, docs, none):
     rows = [(i, f"{i}a {i}b {i}c {i}d\nSeen by {i} people today", None, "") for i in range(12)]
     rows += [(50, "Seen by 9 people today", "a", ""), (51, None, "a", "")]
