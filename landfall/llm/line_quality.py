@@ -1,8 +1,8 @@
 """Quality rules for documents: text statistics and lines that recur across a host.
 
 A document fails on its own when it is short or repeats itself.  Of the rest,
-short lines that stand in many documents of one host (menus, notices) are taken
-out, and a document of which too little is left is rejected.
+lines that stand in many documents of one host (menus, notices, disclaimers) are
+taken out, and a document of which too little is left is rejected.
 
 Copies and near copies count as one document: they are for near-duplicate
 removal to thin out, which needs one of them whole.
@@ -18,7 +18,6 @@ from landfall.llm.staging import SPACE, SPACE_CHARS, staged, table
 
 MIN_WORDS = 50
 MOST_REPEATED = 50  # percent of the words that may stand in repeated 3-word windows
-LINE_WORDS = 30  # longer lines are prose, not page furniture
 HOST_DOCUMENTS = 10  # documents of a host that may share a line
 MIN_LEFT = 0.3  # share of the words that must be left without such lines
 
@@ -77,13 +76,13 @@ def text_statistics(text: Column) -> Column:
     return once(words_of(text), figures)
 
 
-def short_lines(text: Column, most_words: int = LINE_WORDS) -> Column:
-    """Hash and word count of the lines that can recur as page furniture."""
+def filled_lines(text: Column) -> Column:
+    """Hash and word count of the lines that are not blank."""
     lines = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n", -1),
         lambda x: F.struct(F.xxhash64(normal_line(x)).alias("line"), F.regexp_count(x, F.lit(f"[^{SPACE}]+")).alias("words")),
     )
-    return F.filter(lines, lambda x: (x["words"] > 0) & (x["words"] <= most_words))
+    return F.filter(lines, lambda x: x["words"] > 0)
 
 
 def judge_documents(
@@ -100,7 +99,7 @@ def judge_documents(
     value = F.col(text)
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(value).alias("text_hash"),
-        text_statistics(value).alias("is"), short_lines(value).alias("lines"),
+        text_statistics(value).alias("is"), filled_lines(value).alias("lines"),
     )
     rows = staged(rows.select("doc_id", "host", "text_hash", "is.*", "lines"), "line-quality")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
@@ -128,12 +127,8 @@ def judge_documents(
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
-    """The text without the short lines whose hashes are in ``dropped``."""
-
-    def stays(line: Column) -> Column:
-        long = F.regexp_count(line, F.lit(f"[^{SPACE}]+")) > LINE_WORDS
-        return long | ~F.array_contains(dropped, F.xxhash64(normal_line(line)))
-
+    """The text without the lines whose hashes are in ``dropped``."""
+    stays = lambda line: ~F.array_contains(dropped, F.xxhash64(normal_line(line)))
     left = F.array_join(F.filter(F.split(text, "\n", -1), stays), "\n")
     return F.when(dropped.isNull(), text).otherwise(left)
 

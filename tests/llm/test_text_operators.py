@@ -173,6 +173,14 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept == {i: prose(i) for i in range(20)}
 
 
+def test_long_lines_recur_across_a_host_too(spark):
+    notice = " ".join(f"term{k}" for k in range(80))
+    prose = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(20)]
+    rows = [(i, f"{p}\n{notice}", "h", "") for i, p in enumerate(prose)] + [(50, notice, "h", ""), (51, notice, "other", "")]
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == dict(enumerate(prose)) | {51: notice}
+
+
 def edited_copies(n):
     """One made-up document of short lines, n times, each time with another word replaced."""
     words = [f"{a}{b}" for a in "bcdfghjklm" for b in ("alo", "eru", "ino", "ota", "umi", "ase", "eki", "iru", "ovo", "uta")]
