@@ -6,9 +6,9 @@ it, and any other position becomes a variable field, written ``<*>``.  Tokens
 with digits are variable from the start.  So "Seen by 12 people" and "Seen by
 7 people" share a template, as do lines that differ in a name.
 
-Only short lines have templates.  A long passage that recurs is left to
-near-duplicate removal, and so is a document that consists of such lines only:
-it stays whole.
+Lines of every length take part.  Copies and near copies of a document count
+as one: they are left to near-duplicate removal, which needs one of them whole.
+A document that consists of recurring lines only stays whole, too.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from landfall.llm.near_copies import copy_groups, copy_marks, once
 from landfall.llm.staging import SPACE, SPACE_CHARS, staged, table
 
-LINE_TOKENS = 30  # longer lines have no template
 LEADING_TOKENS = 2  # depth of the tree below the token count
 DOMINANT = 0.6  # share of a leaf's lines that must have a token for it to be constant
 MIN_CONSTANT = 0.6  # share of constant tokens that makes a template
@@ -36,7 +35,7 @@ def line_tokens(line: Column) -> Column:
     tokens = F.split(bare, f"[{SPACE}]+")
     fields = F.size(F.filter(tokens, lambda t: F.rlike(t, F.lit("[0-9]"))))
     masked = F.split(F.regexp_replace(bare, f"[^{SPACE}]*[0-9][^{SPACE}]*", FIELD), f"[{SPACE}]+")
-    return F.when(fields <= (1 - MIN_CONSTANT) * F.size(tokens), masked).otherwise(tokens)
+    return F.when(F.rlike(bare, F.lit("[0-9]")) & (fields <= (1 - MIN_CONSTANT) * F.size(tokens)), masked).otherwise(tokens)
 
 
 def _line_key(line: Column) -> Column:
@@ -47,11 +46,6 @@ def _filled(line: Column) -> Column:
     return F.btrim(line, F.lit(SPACE_CHARS)) != ""
 
 
-def _candidate(line: Column) -> Column:
-    """Whether a line is short enough to have a template, and not blank."""
-    return F.regexp_count(line, F.lit(f"[^{SPACE}]+")).between(1, LINE_TOKENS)
-
-
 def leaf_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The template of each leaf of the tree, from all ``(leaf, tokens, n)``.
 
@@ -76,10 +70,10 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MI
     value = F.col(text)
 
     def parsed(lines: Column) -> Column:
-        short = F.array_distinct(F.filter(lines, lambda t: F.size(t) <= LINE_TOKENS))
+        kinds = F.array_distinct(lines)
         leaf = lambda t: F.xxhash64(F.size(t), F.slice(t, 1, LEADING_TOKENS))
-        keys = once(short, lambda x: F.transform(x, lambda t: F.struct(F.xxhash64(t).alias("line"), leaf(t).alias("leaf"))))
-        return F.struct(copy_marks(F.flatten(lines)).alias("marks"), keys.alias("keys"), short.alias("tokens"))
+        keys = once(kinds, lambda x: F.transform(x, lambda t: F.struct(F.xxhash64(t).alias("line"), leaf(t).alias("leaf"))))
+        return F.struct(copy_marks(F.flatten(lines)).alias("marks"), keys.alias("keys"), kinds.alias("tokens"))
 
     lines = F.transform(F.filter(F.split(value, "\n", -1), _filled), line_tokens)
     rows = docs.where(value.isNotNull()).select(F.xxhash64(value).alias("text_hash"), once(lines, parsed).alias("x"))
@@ -119,7 +113,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     marks = marks.select(F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped"))
     value = F.col(text)
     lines = F.split(value, "\n", -1)
-    left = F.filter(lines, lambda x: ~(_candidate(x) & F.array_contains("__dropped", _line_key(x))))
+    left = F.filter(lines, lambda x: ~(_filled(x) & F.array_contains("__dropped", _line_key(x))))
     blank = F.forall(left, lambda x: F.btrim(x, F.lit(SPACE_CHARS)) == "")
     left = F.when(F.col("__dropped").isNull() | blank, lines).otherwise(left)
     # What is joined grows with the corpus, so the texts are dealt out by key at every size.

@@ -181,6 +181,13 @@ def test_long_lines_recur_across_a_host_too(spark):
     assert kept == dict(enumerate(prose)) | {51: notice}
 
 
+def test_long_passages_recur_across_documents_too(spark):
+    passage = " ".join(f"term{'abcdefghij'[k % 10]}{'klmnopqr'[k // 10]}" for k in range(80))
+    prose = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(20)]
+    own = spark.createDataFrame([(i, f"{p}\n{passage}", None, "") for i, p in enumerate(prose)], DOCS)
+    assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(own).collect()} == dict(enumerate(prose))
+
+
 def edited_copies(n):
     """One made-up document of short lines, n times, each time with another word replaced."""
     words = [f"{a}{b}" for a in "bcdfghjklm" for b in ("alo", "eru", "ino", "ota", "umi", "ase", "eki", "iru", "ovo", "uta")]
