@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DateType, StructType
 
 from landfall import schemas
 
@@ -92,7 +92,7 @@ ORDERS = Entity(
 def define_entity(
     name: str,
     key: str,
-    columns: dict[str, str],
+    columns: dict[str, DataType],
     text_columns: tuple[str, ...] = (),
     date_columns: tuple[str, ...] = (),
     money_columns: tuple[str, ...] = (),
@@ -103,12 +103,7 @@ def define_entity(
     come as text and are parsed on the way into the raw layer.  Its rows reach
     the raw and trans layers; the star schema does not use them.
     """
-    parsed = dict.fromkeys(date_columns, "date") | dict.fromkeys(money_columns, schemas.MONEY.simpleString())
-
-    def schema(types: dict[str, str], first=(), last=()) -> StructType:
-        own = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in types.items()))
-        return schemas.table(*first, *[(f.name, f.dataType) for f in own], *last)
-
+    typed = columns | dict.fromkeys(date_columns, DateType()) | dict.fromkeys(money_columns, schemas.MONEY)
     return Entity(
         name=name,
         key=key,
@@ -119,9 +114,9 @@ def define_entity(
         date_columns=date_columns,
         money_columns=money_columns,
         text_columns=text_columns,
-        raw_schema=schema(columns | parsed, last=schemas.RAW_LINEAGE),
-        trans_schema=schema(columns | parsed, last=schemas.TRANS_LINEAGE),
-        rows_schema=schema(columns, first=schemas.ROW_ORIGIN),
+        raw_schema=schemas.table(*typed.items(), *schemas.RAW_LINEAGE),
+        trans_schema=schemas.table(*typed.items(), *schemas.TRANS_LINEAGE),
+        rows_schema=schemas.table(*schemas.ROW_ORIGIN, *columns.items()),
     )
 
 

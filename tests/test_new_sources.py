@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import LongType, StringType
 
 from landfall import schemas
 from landfall.entities import ENTITIES, define_entity
@@ -45,7 +46,7 @@ def test_folder_of_objects(spark, scratch):
 
 def test_further_entity(spark, scratch):
     # Visits have a definition; returns only have a contract.
-    visits = define_entity("visits", "visit_id", {"visit_id": "long", "day": "string", "page": "string"}, ("page",), ("day",))
+    visits = define_entity("visits", "visit_id", {"visit_id": LongType(), "day": StringType(), "page": StringType()}, ("page",), ("day",))
     tables = TableFolder(spark, os.path.join(scratch, "landing"))
     footer = ["visit_id", "day", "page"]
     tables.files = [
