@@ -84,32 +84,35 @@ def grow(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def descend(roots: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Walk from the roots ``(g, rank, digest, height, path, ...)`` to the nodes above the leaves.
+def step(children: Column, digit: Column) -> Column:
+    """The siblings of one child, those before it and those after it."""
+    join = lambda start, n: F.array_join(F.slice(children, start, n), "")
+    return F.struct(join(F.lit(1), digit).alias("before"), join(digit + 2, F.lit(FAN)).alias("after"))
 
-    ``height`` is the number of levels below a root.  Returns the rows reached at height 0:
-    the way to each, from the root, is in ``path``.
+
+def look_up(front: DataFrame, level: DataFrame) -> DataFrame:
+    """Add the children of each node, by its digest; equal nodes have one record."""
+    records = level.select(F.col("digest").alias("d"), "children").dropDuplicates(["d"])
+    return front.join(records, F.col("digest") == F.col("d")).drop("d")
+
+
+def descend(roots: DataFrame, levels: list[DataFrame], floor: int = 0) -> DataFrame:
+    """Walk from the roots ``(g, rank, digest, height, path, ...)`` down to the nodes at height ``floor``.
+
+    ``height`` is the number of levels below a node.  Returns the rows reached, and
+    roots that are lower; the way to each, from the root, is in ``path``.
     """
     carried = [c for c in roots.columns if c not in ("g", "rank", "digest", "height", "path")]
-    reached = roots.where("height = 0")
+    reached = roots.where(F.col("height") <= floor)
     front = None
-    for height in range(len(levels), 0, -1):
+    for height in range(len(levels), floor, -1):
         starts = roots.where(F.col("height") == height)
-        front = starts if front is None else front.unionByName(starts)
-        # Looked up by content: equal nodes have one record.
-        records = levels[height - 1].select(F.col("digest").alias("d"), "children").dropDuplicates(["d"])
-        join = lambda a, b: F.array_join(F.slice("children", a, b), "")
-        step = F.struct(
-            join(F.lit(1), F.col("digit")).alias("before"), join(F.col("digit") + 2, F.lit(FAN)).alias("after")
-        )
-        front = front.join(records, F.col("digest") == F.col("d")).select(
-            "g", "rank", "path", "children", *carried, F.posexplode("children").alias("digit", "child")
-        ).select(
+        front = look_up(starts if front is None else front.unionByName(starts), levels[height - 1])
+        front = front.select("g", "rank", "path", "children", *carried, F.posexplode("children").alias("digit", "child")).select(
             "g", (F.col("rank") * FAN + F.col("digit")).alias("rank"), F.col("child").alias("digest"),
-            F.lit(height - 1).alias("height"), F.array_append("path", step).alias("path"), *carried,
+            F.lit(height - 1).alias("height"), F.array_append("path", step(F.col("children"), F.col("digit"))).alias("path"), *carried,
         )
-        if height > 1:
-            front = staged(front, "tree-paths")
+        front = staged(front, "tree-paths")
     return reached if front is None else reached.unionByName(front)
 
 
@@ -128,7 +131,8 @@ def prove(leaves: DataFrame, group: str = "lang", order: str = "doc_id", leaf: s
     packed = leaves.select(
         F.col(group).alias("g"), F.col(order).alias("o"), F.col(leaf).alias("digest"), F.struct(*names).alias("row")
     )
-    rows = staged(ranked(packed, "g", ["o", "digest"]), "ranked-leaves")
+    # Written first, as dealing out by range reads its input twice.
+    rows = staged(ranked(staged(packed, "leaves"), "g", ["o", "digest"]), "ranked-leaves")
     levels = grow(rows.select("g", "rank", "n", "digest"))
 
     tops = rows.where("n = 1").select("g", "digest", F.lit(0).alias("height"))
@@ -150,11 +154,15 @@ def prove(leaves: DataFrame, group: str = "lang", order: str = "doc_id", leaf: s
     roots = tops.join(reached, F.col("rank") == F.col("r")).select(
         "g", F.lit(0).cast("long").alias("rank"), "digest", "height", "path", F.col("digest").alias("subroot")
     )
-    proofs = descend(roots, levels).select(
-        F.col("g").alias("pg"), F.col("rank").alias("pr"), "subroot", F.lit(top).alias("root"), F.reverse("path").alias("path")
-    )
-    own = F.col("g").eqNullSafe(F.col("pg")) & (F.col("rank") == F.col("pr"))
-    return rows.join(proofs, own).select("row.*", "subroot", "root", "path")
+    # The last step is taken where the leaves are, so that eight of them share one way to their parent.
+    parents = descend(roots, levels, 1)
+    lone = parents.where("height = 0").withColumn("children", F.lit(None).cast("array<string>"))
+    parents = look_up(parents.where("height = 1"), levels[0]).unionByName(lone) if levels else lone
+    parents = parents.select(F.col("g").alias("pg"), F.col("rank").alias("pr"), "subroot", "path", "children")
+    found = rows.join(parents, F.col("g").eqNullSafe(F.col("pg")) & (F.shiftright("rank", 3) == F.col("pr")))
+    last = step(F.col("children"), (F.col("rank") % FAN).cast("int"))
+    path = F.when(F.col("children").isNull(), F.col("path")).otherwise(F.array_append("path", last))
+    return found.select("row.*", "subroot", F.lit(top).alias("root"), F.reverse(path).alias("path"))
 
 
 def document_leaf(text: Column) -> Column:
