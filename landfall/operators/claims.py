@@ -58,7 +58,7 @@ def claim_new(ledger: DataFrame, batch: DataFrame, now: _dt.datetime | Column, b
     now_col = now if isinstance(now, Column) else F.lit(now)
     counted = F.lit(batch_name)
     new = batch.join(ledger.select("file_name"), "file_name", "left_anti").withColumns(
-        {"created_timestamp": now_col.cast("timestamp"), "counted_in": counted}
+        {"created_timestamp": now_col.cast("timestamp"), "counted_in": counted, "batch": F.md5(counted)}
     )
     seen = batch.select("file_name", (F.col("skipped_events") + 1).alias("_more"))
     adds = F.col("_more").isNotNull() & ~F.col("counted_in").eqNullSafe(counted)

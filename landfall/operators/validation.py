@@ -28,6 +28,9 @@ from landfall.functions import money_is_valid, short_date_is_valid
 from landfall.operators.manifest import attach_contracts, attempted_files
 
 PARQUET_MAGIC = "PAR1"
+ROW_CHECKS = (
+    "generation long, rows_seen long, null_counts map<string,bigint>, bad_dates map<string,bigint>, bad_amounts map<string,bigint>"
+)
 CHECK_ORDER = ("contract", "extension", "read", "required_column", "not_null", "date", "amount")
 
 
@@ -160,6 +163,18 @@ def decide(files: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def judge(
+    files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame], entities: dict[str, Entity] = ENTITIES
+) -> DataFrame:
+    """Verdict of every file version in ``files``, from the rows of these files."""
+    checks = (
+        all_row_checks(rows_by_entity, entities)
+        if rows_by_entity
+        else files.sparkSession.createDataFrame([], ROW_CHECKS)
+    )
+    return decide(attach_contracts(files, contracts), checks)
+
+
 def verdicts(
     files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame], entities: dict[str, Entity] = ENTITIES
 ) -> DataFrame:
@@ -169,10 +184,9 @@ def verdicts(
     semi-joined to them first, so checking one new file does not rescan old
     ones.
     """
-    with_contract = attach_contracts(files, contracts)
     gens = files.select("generation")
     scoped = {name: df.join(gens, "generation", "left_semi") for name, df in rows_by_entity.items()}
-    return decide(with_contract, all_row_checks(scoped, entities))
+    return judge(files, contracts, scoped, entities)
 
 
 def validate_landing(landing_files: DataFrame, contracts: DataFrame, rows_by_entity: dict[str, DataFrame]) -> DataFrame:

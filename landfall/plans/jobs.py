@@ -1,20 +1,18 @@
 """Batch jobs that maintain the warehouse on disk.
 
 - ``seed``: create every table and one starting watermark per entity.
-- ``append_raw``: stage a batch of passing files, reconcile their row counts
-  against the file footers, then append them to the raw layer; a file name
-  already in the raw table is never appended again.
+- ``append_raw``: write a batch of reconciled files to the raw layer.
 - ``transform``: merge one entity's raw rows past its watermark into the
   trans table, move the watermark, and write a transform audit row.
 - ``refresh``: the scheduled catch-up, transforms of customers, orders and
   products in that order.
 - ``load_curated``: type-1 dimension loads and the fact merge.
 - ``ingest``: the whole load of newly landed files: claim, validate,
-  coerce, stage, reconcile, append, transform, curate, audit, notify, route.
+  reconcile, append, transform, curate, audit, notify, route.
 
-Every job writes data before the watermark or ledger that points past it,
-and every append is guarded by an anti-join on its natural key, so a job
-stopped at any point can simply be run again.
+Files are claimed as a batch, and everything that a batch writes replaces what an
+earlier attempt of the same batch wrote.  Claims are settled last, so a job stopped
+at any point can simply be run again.
 """
 
 from __future__ import annotations
@@ -35,7 +33,7 @@ from landfall.functions import EPOCH_MARK, entity_from_path, ts_literal
 from landfall.functions.notices import encode_notice
 from landfall.operators import claims, dimensional, incremental, manifest, validation
 from landfall.operators.coerce import raw_rows
-from landfall.session import new_run_folder, utc_now, work_root
+from landfall.session import new_run_folder, utc_now
 from landfall.sources.landing import LandingTables
 from landfall.sources.warehouse import LAYER_TABLES, Warehouse
 
@@ -76,68 +74,12 @@ def seed(
 
 
 # -- raw layer ---------------------------------------------------------------
-def append_raw(
-    wh: Warehouse,
-    entity: Entity,
-    rows: DataFrame,
-    passing: DataFrame,
-    run_id: str,
-) -> DataFrame:
-    """Stage, reconcile and publish the rows of ``passing`` file versions.
+def append_raw(wh: Warehouse, entity: Entity, rows: DataFrame, passing: DataFrame, batch: str) -> None:
+    """Write the rows of ``passing`` file versions to the raw table, as the rows of ``batch``.
 
-    ``passing`` holds ``file_name, generation, landed_at, footer_row_count``
-    and the contract's ``row_count_threshold``.  Returns one reconciliation
-    row per file: ``file_name, generation, source_rows, loaded_rows,
-    matched, error_message``.  Only matched files become visible.
+    ``passing`` holds ``file_name, generation, landed_at`` of files that reconcile.
     """
-    raw_table = entity.raw_table
-    # Rows already in the table per file, from the segments' small file indexes.
-    loaded = wh.file_counts(raw_table).select(F.col("source_file_name").alias("file_name"), "rows")
-    fresh = passing.join(loaded, "file_name", "left_anti")
-    # Staging writes the rows once, as an unpublished segment of the raw table.
-    staged, segment = wh.stage(raw_table, raw_rows(rows, fresh, entity))
-    staged_counts = staged.groupBy(F.col("source_file_name").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("staged_rows")
-    )
-    prior_counts = loaded.select("file_name", F.col("rows").alias("prior_rows"))
-    rec = (
-        passing.join(staged_counts, "file_name", "left")
-        .join(prior_counts, "file_name", "left")
-        .withColumn(
-            "loaded_rows",
-            (F.coalesce(F.col("staged_rows"), F.lit(0)) + F.coalesce(F.col("prior_rows"), F.lit(0))).cast("long"),
-        )
-        .withColumn("source_rows", F.col("footer_row_count").cast("long"))
-    )
-    threshold = F.coalesce(F.col("row_count_threshold"), F.lit(0))
-    matched = F.abs(F.col("source_rows") - F.col("loaded_rows")) <= threshold
-    rec = rec.withColumn("matched", F.coalesce(matched, F.lit(False))).withColumn(
-        "error_message",
-        F.when(
-            ~F.col("matched"),
-            F.format_string(
-                "Row count mismatch. Source rows: %d, loaded rows: %d", F.col("source_rows"), F.col("loaded_rows")
-            ),
-        ),
-    )
-    # One row per file: materialised once, since it is read several times.
-    kept = rec.select(
-        "file_name", "generation", "source_rows", "loaded_rows", "matched", "error_message", "staged_rows"
-    ).checkpoint(eager=True)
-    counts = kept.filter(F.col("staged_rows") > 0).select(
-        F.col("file_name").alias("source_file_name"), F.col("staged_rows").alias("rows")
-    )
-    rec = kept.drop("staged_rows")
-    if rec.filter(~F.col("matched")).limit(1).count() == 0:
-        wh.index_segment(segment, counts)
-        wh.publish(raw_table, segment)
-    else:
-        # Some files do not reconcile: publish a segment with the others only.
-        ok_files = rec.filter("matched").select(F.col("file_name").alias("source_file_name"))
-        _, part = wh.stage(raw_table, staged.join(ok_files, "source_file_name", "left_semi"))
-        wh.index_segment(part, counts.join(ok_files, "source_file_name", "left_semi"))
-        wh.publish(raw_table, part)
-    return rec
+    wh.write_batch(entity.raw_table, batch, raw_rows(rows, passing, entity), entity.key)
 
 
 # -- trans layer ---------------------------------------------------------------
@@ -159,58 +101,49 @@ def transform(
     entity: str | Entity,
     run_id: str,
     now: _dt.datetime | None = None,
-    late_files: DataFrame | None = None,
+    batch: str | None = None,
 ) -> TransformResult:
     """Merge one entity's pending raw rows into its trans table.
 
-    Pending rows are those loaded strictly after the watermark.  ``late_files``
-    (``file_name`` and ``load_date``) names files appended by the calling run
-    whose load time is not past the watermark (a late notification); their
-    rows are merged too, and the load-time-aware upsert keeps newer rows.
-    A run merges each table once: if ``run_id`` has an audit row for the
-    table, nothing is done.
+    Pending rows are those loaded strictly after the watermark, and all rows of
+    ``batch``: files whose notification came late can lie before the watermark, and the
+    merge keeps newer rows.  Only the buckets of the keys that arrived are rewritten.
+    A run merges each table once: if ``run_id`` has an audit row for the table,
+    nothing is done.
     """
     ent = wh.entities[entity] if isinstance(entity, str) else entity
-    done = wh.read("transform_audit").filter((F.col("run_id") == run_id) & (F.col("target_table") == ent.trans_table))
-    for row in done.limit(1).collect():
+    part = f"{run_id}.{ent.name}"
+    for row in wh.read("transform_audit", batch=True).filter(F.col("batch") == part).limit(1).collect():
         return TransformResult(ent.name, row["source_row_count"], row["target_row_count"], row["error_message"])
     now = now or utc_now()
     start = utc_now()
     mark = watermark(wh, ent.name)
-    raw = wh.read(ent.raw_table)
-    increment = incremental.incremental_rows(raw, mark)
-    if late_files is not None and mark is not None:
-        dates = [r[0] for r in late_files.select("load_date").distinct().collect()]
-        if dates:
-            late = raw.filter(F.col("load_date").isin(dates) & (F.col("load_timestamp") <= F.lit(mark))).join(
-                late_files.select(F.col("file_name").alias("source_file_name")), "source_file_name", "left_semi"
-            )
-            increment = increment.unionByName(late)
+    raw = wh.read(ent.raw_table, batch=True)
+    increment = incremental.incremental_rows(raw, mark).drop("batch")
+    if batch is not None and mark is not None:
+        late = raw.filter((F.col("batch") == batch) & (F.col("load_timestamp") <= F.lit(mark))).drop("batch")
+        increment = increment.unionByName(late)
     stats = incremental.increment_stats(increment).collect()[0]
     pending, newest = stats["pending_rows"], stats["max_load_timestamp"]
+    target_rows, message = 0, NO_NEW_RECORDS
+    if pending > 0:
+        cleaned = written(incremental.clean(incremental.latest_per_key(increment, ent), ent, now), f"increment-{ent.name}")
+        wh.merge(ent.trans_table, cleaned, lambda held, new: incremental.upsert(held, new, ent))
+        target_rows, message = wh.read(ent.trans_table).count(), None
+        _advance(wh, ent.name, max(newest, mark) if mark is not None else newest, now)
     audit = dict(
-        run_id=run_id,
-        source_table=ent.raw_table,
-        target_table=ent.trans_table,
-        start_time=start,
-        status="SUCCESS",
+        run_id=run_id, source_table=ent.raw_table, target_table=ent.trans_table, start_time=start, end_time=utc_now(),
+        source_row_count=pending, target_row_count=target_rows, status="SUCCESS", error_message=message,
     )
-    if pending == 0:
-        _audit(wh, audit, 0, 0, NO_NEW_RECORDS)
-        return TransformResult(ent.name, 0, 0, NO_NEW_RECORDS)
-    cleaned = incremental.clean(incremental.latest_per_key(increment, ent), ent, now)
-    # Written once: the merge reads the increment several times, and the planner
-    # can broadcast it when its files are small.
-    path = new_run_folder(wh.spark, f"increment-{ent.name}")
-    cleaned.write.parquet(path)
-    cleaned = wh.spark.read.schema(ent.trans_schema).parquet(path)
-    merged = incremental.upsert(wh.read(ent.trans_table), cleaned, ent)
-    wh.replace(ent.trans_table, merged)
-    target_rows = wh.read(ent.trans_table).count()
-    new_mark = max(newest, mark) if mark is not None else newest
-    _advance(wh, ent.name, new_mark, now)
-    _audit(wh, audit, pending, target_rows, None)
-    return TransformResult(ent.name, pending, target_rows, None)
+    wh.write_batch("transform_audit", part, wh.spark.createDataFrame([audit], schemas.TRANSFORM_AUDIT))
+    return TransformResult(ent.name, pending, target_rows, message)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, as it is used more than once."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _advance(wh: Warehouse, entity: str, mark: _dt.datetime, now: _dt.datetime) -> None:
@@ -221,11 +154,6 @@ def _advance(wh: Warehouse, entity: str, mark: _dt.datetime, now: _dt.datetime)
     wh.replace("process_control", control.filter(F.col("table_name") != entity).unionByName(row))
 
 
-def _audit(wh: Warehouse, audit: dict, source: int, target: int, message: str | None) -> None:
-    row = dict(audit, end_time=utc_now(), source_row_count=source, target_row_count=target, error_message=message)
-    wh.append("transform_audit", wh.spark.createDataFrame([row], schemas.TRANSFORM_AUDIT))
-
-
 def refresh_order(wh: Warehouse) -> list[str]:
     """Customers, orders, products, then all further entities."""
     return [*REFRESH_ORDER, *(name for name in wh.entities if name not in REFRESH_ORDER)]
@@ -251,14 +179,29 @@ def load_curated(wh: Warehouse, entities: set[str], now: _dt.datetime | None = N
         d = dimensional.load_dim_product(wh.read("dim_product"), wh.read("products_trans"), now)
         wh.replace("dim_product", d)
     if "orders" in entities:
-        resolved = dimensional.resolve_fact(
-            wh.read("orders_trans"), wh.read("dim_customer"), wh.read("dim_product"), now
-        )
-        wh.replace("fact_sales", dimensional.merge_fact(wh.read("fact_sales"), resolved))
+        load_fact(wh, now)
+
+
+def load_fact(wh: Warehouse, now: _dt.datetime) -> None:
+    """Bring the fact table up to date with the orders and dimension members of its last load until now.
+
+    Taken are orders whose trans row was written since then, and orders of customers
+    and products that are new since then: they may have waited for them.  Every other
+    order would get the values that it has.  Run times must not go back.
+    """
+    orders, customers, products = (wh.read(t) for t in ("orders_trans", "dim_customer", "dim_product"))
+    last = wh.read("fact_sales").agg(F.max("load_timestamp")).collect()[0][0]
+    if last is not None:
+        new = [d.filter(F.col("effective_from") >= F.lit(last)).select(key) for d, key in ((customers, "customer_id"), (products, "product_id"))]
+        waited = [orders.join(members, members.columns, "left_semi").select(*orders.columns) for members in new]
+        changed = orders.filter(F.col("transformation_timestamp") >= F.lit(last))
+        orders = changed.unionByName(waited[0]).unionByName(waited[1]).dropDuplicates(["order_id"])
+    resolved = written(dimensional.resolve_fact(orders, customers, products, now), "resolved-orders")
+    wh.merge("fact_sales", resolved, dimensional.merge_fact)
 
 
 # -- the load --------------------------------------------------------------------
-STEPS = ("claim", "raw", "trans", "curated", "audit", "ledger", "notices", "routes")
+STEPS = ("claim", "raw", "trans", "curated", "audit", "ledger", "notices", "routes", "claims")
 
 
 def _stop(stop_after: str | None, step: str) -> None:
@@ -266,10 +209,13 @@ def _stop(stop_after: str | None, step: str) -> None:
         raise IngestStopped(step)
 
 
+def new_batch() -> str:
+    return uuid.uuid4().hex
+
+
 def claim_files(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> None:
-    """Claim the files whose names are not in the ledger yet."""
-    ledger = wh.read("claim_ledger")
-    new = files.join(ledger.select("file_name"), "file_name", "left_anti").select(
+    """Claim the files whose names are not in the ledger yet, as one batch."""
+    new = files.join(wh.read("claim_ledger").select("file_name"), "file_name", "left_anti").select(
         "file_name",
         F.lit(None).cast("string").alias("event_id"),
         "generation",
@@ -278,40 +224,29 @@ def claim_files(wh: Warehouse, files: DataFrame, now: _dt.datetime) -> None:
         F.lit("PROCESSING").alias("status"),
         _ts(now).alias("created_timestamp"),
         F.lit(None).cast("string").alias("counted_in"),
+        F.lit(new_batch()).alias("batch"),
     )
-    if new.limit(1).count() > 0:
-        wh.replace("claim_ledger", ledger.unionByName(new))
+    wh.merge("claim_ledger", written(new, "new-claims"), DataFrame.unionByName)
 
 
-def open_files(wh: Warehouse, landing: LandingTables) -> DataFrame | None:
-    """Listed object versions whose claim is still ``PROCESSING``; ``None`` if there are none.
+def open_batches(wh: Warehouse, landing: LandingTables) -> list[tuple[str, DataFrame]]:
+    """The batches with open claims, each with the listed object versions that it claimed.
 
     Claims of objects that vanished from the listing stay open and are left out.
     """
-    claimed = wh.read("claim_ledger").filter(F.col("status") == "PROCESSING").select("file_name", "generation")
+    claimed = wh.read("claim_ledger").filter(F.col("status") == "PROCESSING").select("file_name", "generation", "batch")
     if claimed.limit(1).count() == 0:
-        return None
-    work_root(wh.spark)
+        return []
     listed = manifest.real_objects(landing.landing_files).dropDuplicates(["file_name", "generation"])
-    work = listed.join(claimed, ["file_name", "generation"], "left_semi").withColumn("entity", entity_from_path("file_name"))
-    work = work.checkpoint(eager=True)
-    return work if work.limit(1).count() > 0 else None
+    work = listed.join(claimed, ["file_name", "generation"]).withColumn("entity", entity_from_path("file_name"))
+    work = written(work, "open-files")
+    batches = sorted(r[0] for r in work.select("batch").distinct().collect())
+    return [(b, work.filter(F.col("batch") == b).drop("batch")) for b in batches]
 
 
 def settle_claims(wh: Warehouse, final: DataFrame) -> None:
     """Move the claims of decided files to their result."""
-    wh.replace("claim_ledger", claims.settle(wh.read("claim_ledger"), final.select("file_name", "generation", "status")))
-
-
-def batch_run_id(work: DataFrame) -> str:
-    """Run id of a set of file versions: the same set always gets the same id.
-
-    A load that is resumed after a stop therefore recognises the merges that
-    it has already audited.
-    """
-    h = F.xxhash64("file_name", "generation")
-    n, x, total = work.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).collect()[0]
-    return str(uuid.uuid5(uuid.NAMESPACE_OID, f"{n}/{x}/{total}"))
+    wh.merge("claim_ledger", final.select("file_name", "generation", "status"), claims.settle)
 
 
 def refuse_undefined(verdicts: DataFrame, entities: dict[str, Entity]) -> DataFrame:
@@ -325,72 +260,62 @@ def refuse_undefined(verdicts: DataFrame, entities: dict[str, Entity]) -> DataFr
     })
 
 
+def reconcile(verdicts: DataFrame) -> DataFrame:
+    """Fail passing files whose rows are not as many as their footer says.
+
+    The rows were counted by the scan that checked them, so a file with rows missing
+    never reaches the raw layer.
+    """
+    found = F.coalesce("rows_seen", F.lit(0))
+    off = F.abs(F.col("footer_row_count") - found) > F.coalesce("row_count_threshold", F.lit(0))
+    failed = (F.col("status") == "SUCCESS") & F.coalesce(off, F.lit(True))
+    message = F.format_string("Row count mismatch. Source rows: %d, loaded rows: %d", F.col("footer_row_count"), found)
+    return verdicts.withColumns({
+        "status": F.when(failed, F.lit("FAILED")).otherwise(F.col("status")),
+        "failed_check": F.when(failed, F.lit("reconcile")).otherwise(F.col("failed_check")),
+        "error_message": F.when(failed, message).otherwise(F.col("error_message")),
+    })
+
+
+def decide_files(wh: Warehouse, contracts: DataFrame, work: DataFrame, rows: dict[str, DataFrame]) -> DataFrame:
+    """The final verdict of every claimed file, with ``records_loaded`` and ``disposition``."""
+    verdicts = reconcile(refuse_undefined(validation.judge(work, contracts, rows, wh.entities), wh.entities))
+    passed = F.col("status") == "SUCCESS"
+    return written(verdicts.withColumns({
+        "records_loaded": F.when(passed, F.coalesce("footer_row_count", F.lit(0))).otherwise(F.lit(0)).cast("long"),
+        "disposition": F.when(passed, F.lit("archive")).otherwise(F.lit("error")),
+    }), "verdicts")
+
+
 def load_batch(
     wh: Warehouse,
     landing: LandingTables,
     work: DataFrame,
+    batch: str,
     now: _dt.datetime,
     stop_after: str | None = None,
-) -> tuple[DataFrame, set[str]]:
-    """Validate, stage, reconcile, append and merge the claimed files in ``work``.
+) -> tuple[DataFrame, dict[str, DataFrame], set[str]]:
+    """Validate, reconcile, append and merge the claimed files in ``work``.
 
-    Returns the final verdict of every file worked on (one row per version,
-    with ``records_loaded`` and ``disposition``) and the entities that
-    received rows.
+    Only these files are read.  Returns the final verdict of every file (one row per
+    version), the rows of each entity that has files, and the entities with a passing file.
     """
-    contracts = landing.entity_contracts
-    seed(wh, contracts, now)
-    run_id = batch_run_id(work)
-    rows = landing.all_rows()
-    verdicts = refuse_undefined(validation.verdicts(work, contracts, rows, wh.entities), wh.entities).checkpoint(eager=True)
-
-    present = {r[0] for r in verdicts.filter(F.col("status") == "SUCCESS").select("entity").distinct().collect()}
-    loaded_entities = {name for name in wh.entities if name in present}
-
-    def load(name: str) -> DataFrame:
-        passing = verdicts.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
-            "file_name", "generation", "landed_at", "footer_row_count", "row_count_threshold"
-        )
-        return append_raw(wh, wh.entities[name], rows[name], passing, run_id)
-
-    # The entities' raw tables are independent, so their appends run as
-    # concurrent Spark jobs.
+    seed(wh, landing.entity_contracts, now)
+    present = {r[0] for r in work.select("entity").distinct().collect()}
+    rows = {name: landing.rows_of(name, work) for name in wh.entities if name in present}
+    final = decide_files(wh, landing.entity_contracts, work, rows)
+    passing = final.filter(F.col("status") == "SUCCESS")
+    loaded = {r[0] for r in passing.select("entity").distinct().collect()}
+
+    # The entities' raw tables are independent, so their appends run as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(wh.entities)) as pool:
-        recs = list(pool.map(load, sorted(loaded_entities)))
+        list(pool.map(lambda n: append_raw(wh, wh.entities[n], rows[n], passing.filter(F.col("entity") == n), batch), loaded))
     _stop(stop_after, "raw")
-
-    if recs:
-        rec = reduce(lambda a, b: a.unionByName(b), recs)
-    else:
-        rec = wh.spark.createDataFrame(
-            [], "file_name string, generation long, source_rows long, loaded_rows long, matched boolean, error_message string"
-        )
-    final = (
-        verdicts.join(rec.select("generation", "matched", F.col("error_message").alias("_rec_error")), "generation", "left")
-        .withColumn(
-            "failed_check",
-            F.when(F.col("matched") == F.lit(False), F.lit("reconcile")).otherwise(F.col("failed_check")),
-        )
-        .withColumn("status", F.when(F.col("failed_check").isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAILED")))
-        .withColumn(
-            "error_message",
-            F.when(F.col("matched") == F.lit(False), F.col("_rec_error")).otherwise(F.col("error_message")),
-        )
-        .withColumn(
-            "records_loaded",
-            F.when(F.col("status") == "SUCCESS", F.coalesce(F.col("footer_row_count"), F.lit(0))).otherwise(F.lit(0)).cast("long"),
-        )
-        .withColumn("disposition", F.when(F.col("status") == "SUCCESS", F.lit("archive")).otherwise(F.lit("error")))
-    ).checkpoint(eager=True)
-
     for name in refresh_order(wh):
-        if name in loaded_entities:
-            late = final.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
-                "file_name", F.to_date("landed_at").alias("load_date")
-            )
-            transform(wh, name, run_id, now, late_files=late)
+        if name in loaded:
+            transform(wh, name, batch, now, batch)
     _stop(stop_after, "trans")
-    return final, loaded_entities
+    return final, rows, loaded
 
 
 def ingest(
@@ -404,8 +329,7 @@ def ingest(
 
     ``files`` is the manifest slice to consider (default: the attempted
     version of every listed name); the claim ledger decides which of them are
-    new.  Claims left open by a stopped run are loaded first, as a batch of
-    their own.
+    new.  Claims left open by a stopped run are loaded first, as the batch that they were.
     """
     now = now or utc_now()
     listed = manifest.attempted_files(landing.landing_files) if files is None else files
@@ -421,16 +345,22 @@ def load_open_claims(
 ) -> None:
     """Load every listed file whose claim is open, from validation to routing, then settle the claims."""
     now = now or utc_now()
-    work = open_files(wh, landing)
-    if work is None:
-        return
-    final, loaded_entities = load_batch(wh, landing, work, now, stop_after)
-    rows = landing.all_rows()
-
-    load_curated(wh, loaded_entities, now)
-    _stop(stop_after, "curated")
-
-    audit_rows = final.select(
+    for batch, work in open_batches(wh, landing):
+        final, rows, loaded = load_batch(wh, landing, work, batch, now, stop_after)
+        load_curated(wh, loaded, now)
+        _stop(stop_after, "curated")
+        record_batch(wh, batch, final, now, stop_after)
+        route(wh, batch, final, rows)
+        _stop(stop_after, "routes")
+        # After all tables, so that a run stopped anywhere above finds its claims open again.
+        settle_claims(wh, final)
+        _stop(stop_after, "claims")
+    landing.move_settled(wh.read("claim_ledger"))
+
+
+def record_batch(wh: Warehouse, batch: str, final: DataFrame, now: _dt.datetime, stop_after: str | None = None) -> None:
+    """Write the load audit, the processed files and the load notices of a batch."""
+    wh.write_batch("load_audit", batch, final.select(
         F.col("entity").alias("table_name"),
         F.col("file_name").alias("source_file_name"),
         "generation",
@@ -442,69 +372,39 @@ def load_open_claims(
         "failed_check",
         "error_message",
         "disposition",
-    )
-    done = wh.read("load_audit").select("generation")
-    wh.append("load_audit", audit_rows.join(done, "generation", "left_anti"))
+    ))
     _stop(stop_after, "audit")
-
-    logged = wh.read("processed_files").select("file_name")
-    successes = final.filter(F.col("status") == "SUCCESS")
-    wh.append(
-        "processed_files",
-        successes.select("file_name", F.lit("SUCCESS").alias("status"), _ts(now).alias("created_timestamp")).join(
-            logged, "file_name", "left_anti"
-        ),
-    )
+    passed = final.filter(F.col("status") == "SUCCESS")
+    wh.write_batch("processed_files", batch, passed.select("file_name", "status", _ts(now).alias("created_timestamp")))
     _stop(stop_after, "ledger")
-
     payload, data = encode_notice(F.col("target_table"), F.lit("SUCCESS"), F.col("records_loaded"))
-    notices = successes.select(
+    wh.write_batch("load_notices", batch, passed.select(
         "file_name",
         F.col("target_table").alias("table_name"),
-        F.lit("SUCCESS").alias("status"),
+        "status",
         F.col("records_loaded").alias("rows_loaded"),
         payload.alias("payload"),
         data.alias("data"),
         _ts(utc_now()).alias("published_at"),
-    )
-    sent = wh.read("load_notices").select("file_name")
-    wh.append("load_notices", notices.join(sent, "file_name", "left_anti"))
+    ))
     _stop(stop_after, "notices")
 
-    route(wh, final, rows)
-    _stop(stop_after, "routes")
-
-    # Last of all, so that a run stopped anywhere above finds its claims open again.
-    settle_claims(wh, final)
-
 
-def route(wh: Warehouse, final: DataFrame, rows: dict[str, DataFrame]) -> None:
+def route(wh: Warehouse, batch: str, final: DataFrame, rows: dict[str, DataFrame]) -> None:
     """Record each decided file's destination and quarantine readable rows of failures."""
-    failed_readable = final.filter((F.col("status") == "FAILED") & (F.col("magic") == "PAR1"))
-    def quarantine(name: str) -> DataFrame:
-        f = failed_readable.filter(F.col("entity") == name).select("file_name", "generation", "failed_check")
-        kept = wh.read(f"quarantine_{name}").select("generation").distinct()
-        q = rows[name].drop("file_name").join(f, "generation").join(kept, "generation", "left_anti")
-        wh.append(f"quarantine_{name}", q)
-        return rows[name].join(f.select("generation"), "generation", "left_semi").groupBy("generation").agg(
-            F.count(F.lit(1)).alias("quarantined_rows")
-        )
+    failed = final.filter((F.col("status") == "FAILED") & (F.col("magic") == "PAR1"))
+
+    def quarantine(name: str) -> None:
+        files = failed.filter(F.col("entity") == name).select("file_name", "generation", "failed_check")
+        wh.write_batch(f"quarantine_{name}", batch, rows[name].drop("file_name").join(files, "generation"))
 
     # Separate quarantine tables: written as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(wh.entities)) as pool:
-        counts = list(pool.map(quarantine, list(wh.entities)))
-    qcounts = reduce(lambda a, b: a.unionByName(b), counts)
-    routes = final.select("file_name", "generation", "disposition").join(qcounts, "generation", "left").select(
-        "file_name",
-        "generation",
-        "disposition",
-        F.when(F.col("disposition") == "error", F.coalesce(F.col("quarantined_rows"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("quarantined_rows"),
-    )
-    routed_all = wh.read("file_routes").select("generation")
-    wh.append("file_routes", routes.join(routed_all, "generation", "left_anti"))
+        list(pool.map(quarantine, [n for n in rows if failed.filter(F.col("entity") == n).limit(1).count()]))
+    kept = F.when((F.col("disposition") == "error") & (F.col("magic") == "PAR1"), F.col("rows_seen"))
+    wh.write_batch("file_routes", batch, final.select(
+        "file_name", "generation", "disposition", F.coalesce(kept, F.lit(0)).cast("long").alias("quarantined_rows")
+    ))
 
 
 def layer_counts(wh: Warehouse) -> DataFrame:
@@ -568,15 +468,20 @@ def retry_failed(wh: Warehouse, landing: LandingTables, now: _dt.datetime | None
         .drop("claimed")
         .withColumn("entity", entity_from_path("file_name"))
     )
-    latest = latest.checkpoint(eager=True)
+    latest = written(latest, "retried-files")
     if latest.limit(1).count() == 0:
         return wh.read("load_audit").limit(0)
-    moved = (
-        ledger.join(latest.select("file_name", F.col("generation").alias("_retry")), "file_name", "left")
-        .withColumn("status", F.when(F.col("_retry").isNotNull(), F.lit("PROCESSING")).otherwise(F.col("status")))
-        .withColumn("generation", F.coalesce(F.col("_retry"), F.col("generation")))
-        .drop("_retry")
-    )
-    wh.replace("claim_ledger", moved)
+    batch = new_batch()
+
+    def move(held: DataFrame, retried: DataFrame) -> DataFrame:
+        moved = held.join(retried.select("file_name", F.col("generation").alias("_retry")), "file_name", "left")
+        again = F.col("_retry").isNotNull()
+        return moved.withColumns({
+            "status": F.when(again, F.lit("PROCESSING")).otherwise(F.col("status")),
+            "generation": F.coalesce("_retry", "generation"),
+            "batch": F.when(again, F.lit(batch)).otherwise(F.col("batch")),
+        }).drop("_retry")
+
+    wh.merge("claim_ledger", latest, move)
     load_open_claims(wh, landing, now)
     return wh.read("load_audit").join(latest.select("generation"), "generation", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 from landfall.entities import ENTITIES
-from landfall.operators import incremental, manifest, validation
+from landfall.operators import incremental, manifest
 from landfall.plans import jobs, monitoring
 from landfall.session import new_run_folder, utc_now
 from landfall.sources.landing import LandingTables
@@ -44,24 +44,18 @@ def open_warehouse(spark: SparkSession, landing_dir: str) -> tuple[Warehouse, La
 
 
 def load_raw(wh: Warehouse, lt: LandingTables, entities=tuple(ENTITIES)) -> DataFrame:
-    """Seed the warehouse and append every passing file of the given entities.
+    """Seed the warehouse and append every passing file of the given entities, as one batch.
 
-    Returns the reconciliation of each file (see ``jobs.append_raw``).
+    Returns the final verdict of each file.
     """
-    contracts = lt.entity_contracts
-    jobs.seed(wh, contracts)
-    files = manifest.attempted_files(lt.landing_files)
-    rows = {name: lt.rows(name) for name in entities}
-    files = files.filter(F.col("entity").isin(list(entities)))
-    v = validation.verdicts(files, contracts, rows).checkpoint(eager=True)
-    run_id = str(uuid.uuid4())
-    reconciled = []
+    jobs.seed(wh, lt.entity_contracts)
+    files = manifest.attempted_files(lt.landing_files).filter(F.col("entity").isin(list(entities)))
+    rows = {name: lt.rows_of(name, files) for name in entities}
+    final = jobs.decide_files(wh, lt.entity_contracts, files, rows)
     for name in entities:
-        passing = v.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name)).select(
-            "file_name", "generation", "landed_at", "footer_row_count", "row_count_threshold"
-        )
-        reconciled.append(jobs.append_raw(wh, ENTITIES[name], rows[name], passing, run_id))
-    return reduce(lambda a, b: a.unionByName(b), reconciled)
+        passing = final.filter((F.col("status") == "SUCCESS") & (F.col("entity") == name))
+        jobs.append_raw(wh, ENTITIES[name], rows[name], passing, "first")
+    return final
 
 
 def _raw(spark, landing_dir, entity):
@@ -240,12 +234,23 @@ def layer_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Footer row count against the rows read into the raw layer, for every file that passed its checks.
+    """Footer row count against the rows in the raw layer, for every file that passed its checks.
 
-    A file whose counts differ is listed with ``matched`` false; the load fails it and publishes none of its rows.
+    A file whose own rows differ from its footer fails, so none of its rows are
+    in the raw layer, and it is listed with ``matched`` false.
     """
     wh, lt = open_warehouse(spark, landing_dir)
-    return load_raw(wh, lt).select("file_name", "source_rows", "loaded_rows", "matched", "error_message")
+    checked = load_raw(wh, lt).filter((F.col("status") == "SUCCESS") | (F.col("failed_check") == "reconcile"))
+    raw = reduce(DataFrame.unionByName, [wh.read(e.raw_table).select("source_file_name") for e in ENTITIES.values()])
+    counts = raw.groupBy(F.col("source_file_name").alias("file_name")).agg(F.count("*").alias("n"))
+    loaded = F.coalesce("n", F.lit(0))
+    off = F.abs(F.col("footer_row_count") - loaded) > F.coalesce("row_count_threshold", F.lit(0))
+    matched = ~F.coalesce(off, F.lit(True))
+    message = F.format_string("Row count mismatch. Source rows: %d, loaded rows: %d", F.col("footer_row_count"), loaded)
+    return checked.join(counts, "file_name", "left").select(
+        "file_name", F.col("footer_row_count").alias("source_rows"), loaded.alias("loaded_rows"), matched.alias("matched"),
+        F.when(~matched, message).alias("error_message"),
+    )
 
 
 def route_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:

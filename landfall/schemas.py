@@ -167,6 +167,7 @@ CLAIM_LEDGER = table(
     ("status", StringType()),
     ("created_timestamp", TimestampType()),
     ("counted_in", StringType()),  # last stream batch whose events the row counts
+    ("batch", StringType()),  # load batch that the file belongs to
 )
 LOAD_NOTICES_OUT = table(
     ("file_name", StringType()),

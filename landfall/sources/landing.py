@@ -77,5 +77,12 @@ class LandingTables:
         ent = self.entities[entity] if isinstance(entity, str) else entity
         return self.table(ent.rows_table, ent.rows_schema)
 
+    def rows_of(self, entity: str | Entity, files: DataFrame) -> DataFrame:
+        """An entity's rows in the given file versions."""
+        return self.rows(entity).join(files.select("generation"), "generation", "left_semi")
+
+    def move_settled(self, ledger: DataFrame) -> None:
+        """Called after each load with the claim ledger; tables have no objects to move."""
+
     def all_rows(self) -> dict[str, DataFrame]:
         return {name: self.rows(ent) for name, ent in self.entities.items()}

@@ -1,7 +1,7 @@
 """A folder of Parquet objects as the landing side.
 
-The listing and the footers are read by tasks, footers only from the end of
-each object.  Rows are read by Spark's own Parquet reader.
+Tasks list the folder, read the footers from the ends of the objects, read the rows
+of the objects that a load has claimed, and move objects that are done with.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall import schemas
 from landfall.entities import ENTITIES, Entity
@@ -49,10 +51,44 @@ def read_footer(source: pa.NativeFile) -> pq.FileMetaData | None:
         return None
 
 
+def read_row_group(files: pafs.FileSystem, path: str, group: int, target: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows of one row group, with the columns and types of ``target``.
+
+    Ends early where the object's content is broken.  A failing file system raises an error.
+    """
+    with files.open_input_file(path) as source:
+        footer = read_footer(source)
+        names: dict[str, str] = {}
+        for name in footer.schema.to_arrow_schema().names:
+            names.setdefault(name.lower(), name)
+        own = [names[c] for c in target.names if c in names]
+        try:
+            if not own:  # rows without a known column still count
+                n = footer.row_group(group).num_rows
+                yield pa.RecordBatch.from_arrays([pa.nulls(n, f.type) for f in target], schema=target)
+                return
+            for rows in pq.ParquetFile(source, metadata=footer).iter_batches(10_000, row_groups=[group], columns=own):
+                columns = [fitted(rows.column(names[f.name]), f.type) if f.name in names else pa.nulls(len(rows), f.type) for f in target]
+                yield pa.RecordBatch.from_arrays(columns, schema=target)
+        except (pa.ArrowException, OSError):
+            # Broken content can be fetched; if fetching it fails too, this raises the true error.
+            for k in range(footer.num_columns):
+                chunk = footer.row_group(group).column(k)
+                source.read_at(chunk.total_compressed_size, chunk.dictionary_page_offset or chunk.data_page_offset)
+
+
+def fitted(column: pa.Array, kind: pa.DataType) -> pa.Array:
+    """A column cast to a type; all null if its values don't fit."""
+    try:
+        return column.cast(kind)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return pa.nulls(len(column), kind)
+
+
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, size_bytes, modified)`` of all objects below ``folder``, empty ones included.
 
-    Each entry at the top is walked by a task of its own; ``modified`` is in seconds.
+    Each entry at the top is walked by a task of its own; ``modified`` is in nanoseconds.
     """
     files, root = _open(folder)
     top = [(i.path,) for i in files.get_file_info(pafs.FileSelector(root))]
@@ -62,7 +98,7 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for info in files.get_file_info(batch.column(0).to_pylist()):
                 inner = files.get_file_info(pafs.FileSelector(info.path, recursive=True)) if not info.is_file else [info]
-                found = [(i.path, i.size, int(i.mtime_ns // 10**9)) for i in inner if i.is_file]
+                found = [(i.path, i.size, i.mtime_ns) for i in inner if i.is_file]
                 columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["path", "size_bytes", "modified"])
 
@@ -70,25 +106,24 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     return entries.mapInArrow(walk, "path string, size_bytes long, modified long")
 
 
-def _generation(modified) -> F.Column:
-    """Version id of an object: replacing the object gives it another one."""
-    return F.xxhash64("file_name", modified)
-
-
 class LandingFolder(LandingTables):
     """Real landing objects under one folder, read like the landing tables.
 
     ``contracts`` are the load contracts.  File names are relative to the
     folder, and an object's landing time is its modification time.  The listing
     is taken once: objects that arrive later belong to the next ``LandingFolder``.
-    Objects whose names, or folders' names, start with ``_`` or ``.`` are
-    listed, but Spark's reader skips them, so they fail reconciliation.
+    With ``archive`` and ``error``, a load moves the objects that it has settled to
+    these folders, which must be on the same file system.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, contracts: DataFrame, entities: dict[str, Entity] = ENTITIES):
+    def __init__(
+        self, spark: SparkSession, folder: str, contracts: DataFrame, entities: dict[str, Entity] = ENTITIES,
+        archive: str | None = None, error: str | None = None,
+    ):
         super().__init__(spark, folder, entities)
         self._tables["entity_contracts"] = contracts
         self.root = _open(folder)[1] + "/"
+        self.archive, self.error = archive, error
 
     @property
     def landing_files(self) -> DataFrame:
@@ -106,8 +141,11 @@ class LandingFolder(LandingTables):
             for batch in batches:
                 read = []
                 for path in batch.column("path").to_pylist():
-                    with files.open_input_file(path) as source:
-                        read.append(read_footer(source))
+                    try:
+                        with files.open_input_file(path) as source:
+                            read.append(read_footer(source))
+                    except FileNotFoundError:  # taken away since it was listed
+                        read.append(None)
                 more = {
                     "magic": pa.array([None if f is None else MAGIC.decode() for f in read], pa.string()),
                     "footer_columns": pa.array([f and f.schema.to_arrow_schema().names for f in read], pa.list_(pa.string())),
@@ -119,25 +157,79 @@ class LandingFolder(LandingTables):
         objects = list_objects(self.spark, folder).repartition("path")
         kinds = "path string, size_bytes long, modified long, magic string, footer_columns array<string>, footer_row_count long"
         found = objects.mapInArrow(footers, kinds).withColumn("file_name", F.substr("path", F.lit(len(self.root) + 1)))
+        # Replacing an object gives it another version id.
         return found.select(
-            "file_name", _generation("modified").alias("generation"), F.lit(folder).alias("bucket"),
-            F.timestamp_seconds("modified").alias("landed_at"), "size_bytes", "magic", "footer_columns", "footer_row_count",
+            "file_name", F.xxhash64("file_name", "modified", "size_bytes").alias("generation"), F.lit(folder).alias("bucket"),
+            F.timestamp_micros(F.expr("modified div 1000")).alias("landed_at"), "size_bytes", "magic", "footer_columns", "footer_row_count",
         )
 
     def rows(self, entity: str | Entity) -> DataFrame:
-        """The rows of an entity's objects; columns are matched by name in any case.
+        """The rows of all of an entity's objects."""
+        return self.rows_of(entity, self.landing_files)
 
-        Unreadable objects have no rows.  An object that breaks off is noticed
-        when its rows are reconciled with its footer.
+    def rows_of(self, entity: str | Entity, files: DataFrame) -> DataFrame:
+        """An entity's rows in the given objects; no other object is opened.
+
+        Tasks read one row group at a time, so a large object is shared between them.
+        Columns are matched by name in any case.  A value that doesn't fit its column's type
+        is null.  Unreadable objects have no rows, and one that breaks off has fewer than
+        its footer says, which fails it.
         """
         ent = self.entities[entity] if isinstance(entity, str) else entity
         data = [f for f in ent.rows_schema.fields if f.name not in ("file_name", "generation")]
-        kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data)
-        reader = self.spark.read.schema(kind).option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
-        # The reader reports paths in URL encoding, where a plus sign stands for itself.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        name = F.substr(path, F.instr(path, F.lit(self.root)) + len(self.root))
-        modified = F.unix_seconds("_metadata.file_modification_time")
-        rows = reader.parquet(self.folder).select("*", name.alias("file_name"), modified.alias("modified"))
-        rows = rows.where(entity_from_path("file_name") == ent.name)
-        return rows.select("file_name", _generation("modified").alias("generation"), *[f.name for f in data])
+        target = to_arrow_schema(StructType(data))
+        folder, root = self.folder, self.root
+
+        def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, _ = _open(folder)
+            for batch in batches:
+                found = []
+                for name, generation in zip(*(c.to_pylist() for c in batch.columns)):
+                    try:
+                        with files.open_input_file(root + name) as source:
+                            footer = read_footer(source)
+                    except FileNotFoundError:
+                        continue
+                    found += [(name, generation, g) for g in range(footer.num_row_groups if footer else 0)]
+                columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int32()))]
+                yield pa.RecordBatch.from_arrays(columns, ["file_name", "generation", "row_group"])
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, _ = _open(folder)
+            for batch in batches:
+                for name, generation, group in zip(*(c.to_pylist() for c in batch.columns)):
+                    for rows in read_row_group(files, root + name, group, target):
+                        origin = [pa.repeat(pa.scalar(name, pa.string()), len(rows)), pa.repeat(pa.scalar(generation, pa.int64()), len(rows))]
+                        yield pa.RecordBatch.from_arrays([*origin, *rows.columns], ["file_name", "generation", *target.names])
+
+        readable = files.where((F.col("magic") == MAGIC.decode()) & (entity_from_path("file_name") == ent.name))
+        listed = readable.select("file_name", "generation").repartition("file_name")
+        parts = listed.mapInArrow(groups, "file_name string, generation long, row_group int").repartition("file_name", "row_group")
+        return parts.mapInArrow(read, ent.rows_schema)
+
+    def move_settled(self, ledger: DataFrame) -> None:
+        """Move the objects whose claims are settled to the archive or the error folder.
+
+        An object is renamed, so it is in one of the two places at any time.  What a stopped
+        call left behind is moved by the next one.  A name that arrived again is another
+        version, which has no claim and stays.
+        """
+        if self.archive is None or self.error is None:
+            return
+        settled = ledger.where("status in ('SUCCESS', 'FAILED')").select(
+            "file_name", "generation", F.when(F.col("status") == "SUCCESS", F.lit(self.archive)).otherwise(F.lit(self.error)).alias("target")
+        )
+        due = self.landing_files.join(settled, ["file_name", "generation"]).select("file_name", "target").repartition("file_name")
+        folder, root = self.folder, self.root
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, _ = _open(folder)
+            for batch in batches:
+                for name, target in zip(*(c.to_pylist() for c in batch.columns)):
+                    path = f"{_open(target)[1]}/{name}"
+                    files.create_dir(path.rpartition("/")[0], recursive=True)
+                    if files.get_file_info(root + name).type != pafs.FileType.NotFound:
+                        files.move(root + name, path)
+                yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["n"])
+
+        due.mapInArrow(move, "n long").agg(F.sum("n")).collect()

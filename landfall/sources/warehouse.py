@@ -1,76 +1,69 @@
-"""The warehouse on a shared file system: versioned Parquet tables.
-
-Plain Parquet supports neither ``MERGE`` nor overwriting a table while it is
-being read, so every table lives in version folders
-(``<root>/<table>/data/v00000001`` ...) and each table has a commit folder
-of zero-byte markers (``<root>/<table>/commits``) that says what is
-published.  Data is always complete before its marker is written, so a
-write that stops half way is never seen.
-
-- Snapshot tables (trans, dimensions, fact, control, claim ledger) are
-  rewritten into a new version on every change; marker ``v00000002``
-  publishes version 2.
-- Append tables (the raw layer, audits, the processed-files log, notices,
-  routes and quarantine) grow by segments: each append writes one new
-  segment folder inside the current version and marker
-  ``v00000001.segment=s<id>`` publishes it.  A staged segment can be read and
-  checked before it is published, so staging costs no second copy.  The raw
-  tables are partitioned by ``load_date`` inside each segment, so a
-  watermark filter prunes old partitions.  Emptying an append table
-  publishes a new, empty version; ``compact`` rewrites many segments into a
-  new version with one segment.
-
-Old versions and unpublished segments are left in place for the operator to
-expire.  One writer per warehouse is assumed.
+"""The warehouse: plain Parquet tables in folders of a shared file system.
+
+- Log tables (the raw layer, audits, notices, routes and quarantine) are
+  partitioned by load batch.  A batch writes its own partition and replaces it when
+  it runs again, so a load that was stopped can simply be repeated.  The raw tables
+  are also partitioned by load date, which the watermark filter prunes.
+- State tables (trans, dimensions, fact, control and claims) are read while they are
+  renewed, so new rows go to a new folder and a small pointer file then names the
+  folders in force.  The trans, fact and claim tables are cut into buckets by a hash
+  of their key: a merge reads and writes only the buckets that hold its keys.
+
+One writer at a time is assumed.  Folders no longer in force stay where they are.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from landfall import schemas
 from landfall.entities import ENTITIES, Entity
 from landfall.session import configure
 
+BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
     name: str
     layer: str
-    kind: str  # "append" or "snapshot"
+    kind: str  # "log" or "state"
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    key: str | None = None  # the key that a state table is bucketed by
 
 
 TABLES: dict[str, TableSpec] = {
     t.name: t
     for t in (
-        TableSpec("customers_raw", "raw", "append", schemas.CUSTOMERS_RAW, ("load_date",)),
-        TableSpec("products_raw", "raw", "append", schemas.PRODUCTS_RAW, ("load_date",)),
-        TableSpec("orders_raw", "raw", "append", schemas.ORDERS_RAW, ("load_date",)),
-        TableSpec("customers_trans", "trans", "snapshot", schemas.CUSTOMERS_TRANS),
-        TableSpec("products_trans", "trans", "snapshot", schemas.PRODUCTS_TRANS),
-        TableSpec("orders_trans", "trans", "snapshot", schemas.ORDERS_TRANS),
-        TableSpec("dim_customer", "curated", "snapshot", schemas.DIM_CUSTOMER),
-        TableSpec("dim_product", "curated", "snapshot", schemas.DIM_PRODUCT),
-        TableSpec("fact_sales", "curated", "snapshot", schemas.FACT_SALES),
-        TableSpec("process_control", "admin", "snapshot", schemas.PROCESS_CONTROL),
-        TableSpec("claim_ledger", "admin", "snapshot", schemas.CLAIM_LEDGER),
-        TableSpec("transform_audit", "audit", "append", schemas.TRANSFORM_AUDIT),
-        TableSpec("load_audit", "audit", "append", schemas.LOAD_AUDIT),
-        TableSpec("processed_files", "audit", "append", schemas.PROCESSED_FILES),
-        TableSpec("load_notices", "audit", "append", schemas.LOAD_NOTICES_OUT),
-        TableSpec("file_routes", "audit", "append", schemas.FILE_ROUTES),
-        TableSpec("quarantine_orders", "quarantine", "append", schemas.QUARANTINE_ORDERS),
-        TableSpec("quarantine_customers", "quarantine", "append", schemas.QUARANTINE_CUSTOMERS),
-        TableSpec("quarantine_products", "quarantine", "append", schemas.QUARANTINE_PRODUCTS),
+        TableSpec("customers_raw", "raw", "log", schemas.CUSTOMERS_RAW, ("load_date",)),
+        TableSpec("products_raw", "raw", "log", schemas.PRODUCTS_RAW, ("load_date",)),
+        TableSpec("orders_raw", "raw", "log", schemas.ORDERS_RAW, ("load_date",)),
+        TableSpec("customers_trans", "trans", "state", schemas.CUSTOMERS_TRANS, key="customer_id"),
+        TableSpec("products_trans", "trans", "state", schemas.PRODUCTS_TRANS, key="product_id"),
+        TableSpec("orders_trans", "trans", "state", schemas.ORDERS_TRANS, key="order_id"),
+        TableSpec("dim_customer", "curated", "state", schemas.DIM_CUSTOMER),
+        TableSpec("dim_product", "curated", "state", schemas.DIM_PRODUCT),
+        TableSpec("fact_sales", "curated", "state", schemas.FACT_SALES, key="order_id"),
+        TableSpec("process_control", "admin", "state", schemas.PROCESS_CONTROL),
+        TableSpec("claim_ledger", "admin", "state", schemas.CLAIM_LEDGER, key="file_name"),
+        TableSpec("transform_audit", "audit", "log", schemas.TRANSFORM_AUDIT),
+        TableSpec("load_audit", "audit", "log", schemas.LOAD_AUDIT),
+        TableSpec("processed_files", "audit", "log", schemas.PROCESSED_FILES),
+        TableSpec("load_notices", "audit", "log", schemas.LOAD_NOTICES_OUT),
+        TableSpec("file_routes", "audit", "log", schemas.FILE_ROUTES),
+        TableSpec("quarantine_orders", "quarantine", "log", schemas.QUARANTINE_ORDERS),
+        TableSpec("quarantine_customers", "quarantine", "log", schemas.QUARANTINE_CUSTOMERS),
+        TableSpec("quarantine_products", "quarantine", "log", schemas.QUARANTINE_PRODUCTS),
     )
 }
 
@@ -87,43 +80,32 @@ LAYER_TABLES = (
 )
 
 
-
 class FileSystem:
-    """The few metadata operations the commit log needs, on the cluster's file system.
-
-    Uses the Hadoop ``FileSystem`` of the running session, so the same code
-    works on local disk, HDFS or an object store; no data passes through it.
-    """
+    """Listing and pointer files on the cluster's own file system; no table data passes through it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(root).getFileSystem(conf)
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def list_names(self, folder: str) -> list[str]:
         p = self._Path(folder)
-        if not self._fs.exists(p):
-            return []
-        return [st.getPath().getName() for st in self._fs.listStatus(p)]
-
-    def touch(self, path: str) -> None:
-        self._fs.create(self._Path(path), True).close()
-
-    def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._Path(path))
-
-
-# Per-segment index of rows per source file, kept inside the segment folder.
-FILE_INDEX = "_file_counts"
-FILE_INDEX_SCHEMA = StructType(
-    [StructField("source_file_name", StringType()), StructField("rows", LongType())]
-)
+        return [st.getPath().getName() for st in self._fs.listStatus(p)] if self._fs.exists(p) else []
 
+    def read_text(self, path: str) -> str:
+        with_stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(with_stream, "UTF-8")
+        finally:
+            with_stream.close()
 
-def _segment_name() -> str:
-    """A new segment folder name, written like a partition folder (``segment=s<hex>``)."""
-    return f"segment=s{uuid.uuid4().hex}"
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file that appears under its name only when complete."""
+        half = f"{path}.{uuid.uuid4().hex}.writing"
+        out = self._fs.create(self._Path(half), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+        self._fs.rename(self._Path(half), self._Path(path))
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -141,9 +123,9 @@ def entity_tables(entity: Entity) -> list[TableSpec]:
     rows = [(f.name, f.dataType) for f in entity.rows_schema]
     quarantine = schemas.table(*rows[:2], ("failed_check", StringType()), *rows[2:])
     return [
-        TableSpec(entity.raw_table, "raw", "append", entity.raw_schema, ("load_date",)),
-        TableSpec(entity.trans_table, "trans", "snapshot", entity.trans_schema),
-        TableSpec(f"quarantine_{entity.name}", "quarantine", "append", quarantine),
+        TableSpec(entity.raw_table, "raw", "log", entity.raw_schema, ("load_date",)),
+        TableSpec(entity.trans_table, "trans", "state", entity.trans_schema, key=entity.key),
+        TableSpec(f"quarantine_{entity.name}", "quarantine", "log", quarantine),
     ]
 
 
@@ -151,196 +133,141 @@ class Warehouse:
     """Tables of one warehouse under ``root``; a single writer is assumed.
 
     ``entities`` are those it can load, the shop's three by default.  Each
-    further one gets a raw, a trans and a quarantine table.
+    further one gets a raw, a trans and a quarantine table.  ``buckets`` must stay
+    the same for the life of a warehouse.
     """
 
-    def __init__(self, spark: SparkSession, root: str, entities: dict[str, Entity] = ENTITIES):
+    def __init__(self, spark: SparkSession, root: str, entities: dict[str, Entity] = ENTITIES, buckets: int = BUCKETS):
         self.entities = entities
         more = [t for name, e in entities.items() if name not in ENTITIES for t in entity_tables(e)]
         self.tables = TABLES | {t.name: t for t in more}
         self.spark = configure(spark)
         self.root = root
+        self.buckets = buckets
         self.fs = FileSystem(spark, root)
-        self._marks: dict[str, list[str]] = {}
+        self._pointers: dict[str, tuple[int, dict[str, str]]] = {}
+
+    # -- which folders are in force ------------------------------------------
+    def _pointer(self, name: str) -> tuple[int, dict[str, str]]:
+        """Number of the newest pointer of a table (0 if none), and the folder of each of its parts."""
+        if name not in self._pointers:
+            folder = os.path.join(self.root, name, "pointers")
+            newest = max((n for n in self.fs.list_names(folder) if n.isdigit()), default=None)
+            parts = json.loads(self.fs.read_text(os.path.join(folder, newest))) if newest else {}
+            self._pointers[name] = int(newest or 0), parts
+        return self._pointers[name]
+
+    def _point(self, name: str, parts: dict[str, str]) -> None:
+        number = self._pointer(name)[0] + 1
+        self.fs.write_text(os.path.join(self.root, name, "pointers", f"{number:08d}"), json.dumps(parts))
+        self._pointers[name] = number, parts
+
+    def _new_folder(self, name: str) -> str:
+        return os.path.join(name, f"data-{uuid.uuid4().hex[:12]}")
+
+    def parts(self, name: str) -> dict[str, str]:
+        """Folder of each part of a table: its buckets, or the one folder of a table without."""
+        return dict(self._pointer(name)[1])
 
-    # -- paths -------------------------------------------------------------
-    def _data_path(self, name: str, version: int) -> str:
-        return os.path.join(self.root, name, "data", f"v{version:08d}")
-
-    def _commit_path(self, name: str) -> str:
-        return os.path.join(self.root, name, "commits")
+    def exists(self, name: str) -> bool:
+        return self._pointer(name)[0] > 0
 
     # -- reading -----------------------------------------------------------
-    def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
-        if not self.fs.list_names(path):
-            return None
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-
-    def _markers(self, name: str) -> list[str]:
-        if name not in self._marks:
-            self._marks[name] = self.fs.list_names(self._commit_path(name))
-        return self._marks[name]
-
-    def current_version(self, name: str) -> int | None:
-        versions = [int(m[1:]) for m in self._markers(name) if m.startswith("v") and m[1:].isdigit()]
-        return max(versions) if versions else None
-
-    def segments(self, name: str) -> list[str]:
-        """Published segment folders of an append table's current version."""
-        version = self.current_version(name)
-        if version is None:
-            return []
-        prefix = f"v{version:08d}."
-        segs = sorted(m[len(prefix):] for m in self._markers(name) if m.startswith(prefix))
-        return [os.path.join(self._data_path(name, version), seg) for seg in segs]
-
-    def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None
+    def read(self, name: str, buckets: list[int] | None = None, batch: bool = False) -> DataFrame:
+        """The table's current rows; a table never written reads as empty.
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows; a table never written reads as empty."""
+        ``buckets`` limits a bucketed table to some of its buckets.  With ``batch``, a log
+        table keeps the column that names the load batch.
+        """
         spec = self.tables[name]
-        version = self.current_version(name)
-        df = None
-        if version is not None and spec.kind == "snapshot":
-            df = self._read_or_none(self._data_path(name, version), spec.schema)
-        elif version is not None:
-            paths = [p for p in self.segments(name) if self.fs.list_names(p)]
-            if paths:
-                # Segments are named like partitions under the version folder, so one
-                # scan with that folder as base path reads them all.
-                df = (
-                    self.spark.read.schema(spec.schema)
-                    .option("basePath", self._data_path(name, version))
-                    .parquet(*paths)
-                )
-        if df is None:
-            df = self.spark.createDataFrame([], spec.schema)
-        return _conform(df, spec.schema)
+        schema = StructType(list(spec.schema.fields))
+        if spec.kind == "log":
+            schema = schema.add("batch", "string")
+        parts = self.parts(name)
+        if buckets is not None:
+            parts = {b: parts[b] for b in map(str, buckets) if b in parts}
+        if spec.kind == "log":
+            base = os.path.join(self.root, parts[""]) if parts else None
+            paths = [base] if base and self.fs.list_names(base) else []
+        else:
+            base, paths = None, [os.path.join(self.root, p) for p in parts.values()]
+        if not paths:
+            df = self.spark.createDataFrame([], schema)
+        else:
+            reader = self.spark.read.schema(schema)
+            df = (reader.option("basePath", base) if base else reader).parquet(*paths)
+        return df if batch else _conform(df, spec.schema)
 
     # -- writing -----------------------------------------------------------
-    def _write(self, name: str, df: DataFrame, path: str, mode: str) -> None:
+    def write_batch(self, name: str, batch: str, df: DataFrame, key: str | None = None) -> None:
+        """Write a batch's rows of a log table; if the batch runs again, they replace the earlier ones.
+
+        Rows sorted by ``key`` let a scan for few keys skip most of a file.
+        """
         spec = self.tables[name]
-        writer = _conform(df, spec.schema).write.mode(mode)
+        self.create(name)
+        rows = _conform(df, spec.schema)
+        if key is not None:
+            rows = rows.sortWithinPartitions(*spec.partition_by, key)
+        writer = rows.write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(path)
-
-    def _mark(self, name: str, marker: str) -> None:
-        self.fs.touch(os.path.join(self._commit_path(name), marker))
-        self._markers(name).append(marker)
+        writer.parquet(os.path.join(self.root, self.parts(name)[""], f"batch={batch}"))
 
-    def replace(self, name: str, df: DataFrame, file_counts: DataFrame | None = None) -> DataFrame:
-        """Write ``df`` as the table's next version and publish it.
+    def replace_partitions(self, name: str, touched: list[tuple[str, _dt.date]], rest: DataFrame) -> None:
+        """Replace the partitions ``(batch, load_date)`` of a raw table by their rows in ``rest``.
 
-        Returns the new version read back from disk, which also cuts the
-        lineage of ``df``.  A folder left by an unpublished attempt at the
-        same version number is overwritten; published versions never are.
+        ``rest`` has a column ``batch`` and must have been written elsewhere before, so that a
+        stopped call can be repeated.
         """
+        base = os.path.join(self.root, self.parts(name)[""])
+        rest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "load_date").parquet(base)
+        left = {tuple(r) for r in rest.select("batch", "load_date").distinct().collect()}
+        empty = self.spark.createDataFrame([], self.tables[name].schema).drop("load_date")
+        for batch, day in sorted(set(touched) - left):
+            empty.write.mode("overwrite").parquet(os.path.join(base, f"batch={batch}", f"load_date={day}"))
+
+    def bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the table's new content; returns it as read back."""
         spec = self.tables[name]
-        version = (self.current_version(name) or 0) + 1
-        path = self._data_path(name, version)
-        if spec.kind == "append":
-            path = os.path.join(path, _segment_name())
-            self._write(name, df, path, "overwrite")
-            if file_counts is not None:
-                self.index_segment(path, file_counts)
-            # Segment first: until the version marker exists the old version stays current.
-            self._mark(name, f"v{version:08d}.{os.path.basename(path)}")
-            self._mark(name, f"v{version:08d}")
+        if spec.key:
+            self._write_buckets(name, df, {})
         else:
-            self._write(name, df, path, "overwrite")
-            self._mark(name, f"v{version:08d}")
+            folder = self._new_folder(name)
+            _conform(df, spec.schema).write.parquet(os.path.join(self.root, folder))
+            self._point(name, {"": folder})
         return self.read(name)
 
-    def truncate(self, name: str) -> None:
-        """Make the table empty by publishing a new, empty version folder."""
-        version = (self.current_version(name) or 0) + 1
-        self.fs.mkdirs(self._data_path(name, version))
-        self._mark(name, f"v{version:08d}")
-
-    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
-        """Write ``df`` as an unpublished segment of an append table.
+    def merge(self, name: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge ``changes`` into a bucketed table, touching only the buckets of their keys.
 
-        Returns the segment's rows (read back from disk) and its path, for
-        ``publish``.  Until then no reader of the table sees them.
+        ``combine(held, changes)`` gives the new content of these buckets.  ``changes`` is
+        read more than once, so it should have been written before.
         """
-        spec = self.tables[name]
-        if self.current_version(name) is None:
-            self.truncate(name)
-        path = os.path.join(self._data_path(name, self.current_version(name)), _segment_name())
-        self._write(name, df, path, "errorifexists")
-        staged = self.spark.read.schema(spec.schema).parquet(path) if self.fs.list_names(path) else (
-            self.spark.createDataFrame([], spec.schema)
-        )
-        return _conform(staged, spec.schema), path
-
-    def publish(self, name: str, segment_path: str) -> None:
-        """Make a staged segment part of the table."""
-        self._mark(name, f"v{self.current_version(name):08d}.{os.path.basename(segment_path)}")
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows as a new segment and publish it."""
-        _, path = self.stage(name, df)
-        self.publish(name, path)
-
-    def index_segment(self, segment_path: str, counts: DataFrame) -> None:
-        """Store ``(source_file_name, rows)`` of a staged segment beside its data.
-
-        Written before the segment is published.  The folder name starts with
-        ``_``, so scans of the segment skip it.
-        """
-        counts.select("source_file_name", F.col("rows").cast("long").alias("rows")).write.mode("overwrite").parquet(
-            os.path.join(segment_path, FILE_INDEX)
-        )
-
-    def file_counts(self, name: str) -> DataFrame:
-        """Rows per source file over the published segments of an append table.
+        key = self.tables[name].key
+        touched = [r[0] for r in changes.select(self.bucket(key).alias("b")).distinct().collect()]  # one a bucket
+        if touched:
+            others = {b: p for b, p in self.parts(name).items() if int(b) not in touched}
+            self._write_buckets(name, combine(self.read(name, touched), changes), others)
+
+    def _write_buckets(self, name: str, df: DataFrame, others: dict[str, str]) -> None:
+        """Write the buckets found in ``df`` and point to them beside the ``others``."""
+        spec, folder = self.tables[name], self._new_folder(name)
+        # Splits a large bucket over tasks and joins small ones.
+        placed = _conform(df, spec.schema).withColumn("bucket", self.bucket(spec.key)).hint("rebalance", "bucket")
+        placed.write.partitionBy("bucket").parquet(os.path.join(self.root, folder))
+        found = [n for n in self.fs.list_names(os.path.join(self.root, folder)) if n.startswith("bucket=")]
+        self._point(name, others | {n.removeprefix("bucket="): os.path.join(folder, n) for n in found})
 
-        Indexed segments give one row per file; segments without an index
-        are counted from their ``source_file_name`` column.
-        """
-        version = self.current_version(name)
-        indexed, unindexed = [], []
-        for seg in self.segments(name):
-            names = self.fs.list_names(seg)
-            if FILE_INDEX in names:
-                indexed.append(os.path.join(seg, FILE_INDEX))
-            elif names:
-                unindexed.append(seg)
-        parts = []
-        if indexed:
-            parts.append(self.spark.read.schema(FILE_INDEX_SCHEMA).parquet(*indexed))
-        if unindexed:
-            scanned = (
-                self.spark.read.schema(self.tables[name].schema)
-                .option("basePath", self._data_path(name, version))
-                .parquet(*unindexed)
-            )
-            parts.append(scanned.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("rows")))
-        if not parts:
-            return self.spark.createDataFrame([], FILE_INDEX_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("source_file_name").agg(F.sum("rows").cast("long").alias("rows"))
-
-    def compact(self, name: str) -> None:
-        """Rewrite an append table's segments into a new version with one segment.
-
-        The index of rows per source file is carried over, so later appends
-        need not scan the compacted rows.
-        """
-        counts = self.file_counts(name) if "source_file_name" in self.tables[name].schema.names else None
-        self.replace(name, self.read(name), counts)
+    def truncate(self, name: str) -> None:
+        """Make the table empty; its old folders stay."""
+        self._point(name, {"": self._new_folder(name)} if self.tables[name].kind == "log" else {})
 
     def create(self, name: str) -> None:
-        """Create an empty table with its schema, if it does not exist yet."""
+        """Create an empty table, if it does not exist yet."""
         if not self.exists(name):
             self.truncate(name)
 

@@ -1,9 +1,12 @@
-"""Segment storage: staged rows stay hidden until published, and file counts agree with the rows."""
+"""Storage: batches replace themselves, merges touch only the buckets of their keys."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from landfall.entities import ORDERS
+from landfall.operators.incremental import upsert
 from landfall.sources.warehouse import Warehouse
 
 UTC = dt.timezone.utc
@@ -17,31 +20,55 @@ def _orders(spark, rows):
     )
 
 
-def _counts(df):
-    return {r[0]: r[1] for r in df.groupBy("source_file_name").agg(F.count(F.lit(1))).collect()}
+def _ids(df):
+    return sorted(r[0] for r in df.select("order_id").collect())
 
 
-def test_stage_publish_index_and_compact(spark, scratch):
+def test_a_batch_replaces_itself(spark, scratch):
     wh = Warehouse(spark, scratch)
-    first = _orders(spark, [(1, "a.parquet", 1), (2, "a.parquet", 2), (3, "b.parquet", 2)])
-    staged, seg = wh.stage("orders_raw", first)
-    assert staged.count() == 3
-    assert wh.read("orders_raw").count() == 0  # not published yet
-    wh.index_segment(seg, staged.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("rows")))
-    wh.publish("orders_raw", seg)
-
-    # A second segment without an index, and one with an odd, empty file name.
-    wh.append("orders_raw", _orders(spark, [(4, "c.parquet", 3), (5, "", 3), (6, "a.parquet", 3)]))
-    rows = wh.read("orders_raw")
-    assert rows.count() == 6
-    expected = {"a.parquet": 3, "b.parquet": 1, "c.parquet": 1, "": 1}
-    assert _counts(rows) == expected
-    assert {r[0]: r[1] for r in wh.file_counts("orders_raw").collect()} == expected
-
-    # The watermark column still prunes partitions across segments.
-    assert wh.read("orders_raw").filter(F.col("load_date") >= dt.date(2026, 1, 3)).count() == 3
-
-    wh.compact("orders_raw")
-    assert len(wh.segments("orders_raw")) == 1
-    assert _counts(wh.read("orders_raw")) == expected
-    assert {r[0]: r[1] for r in wh.file_counts("orders_raw").collect()} == expected
+    assert _ids(wh.read("orders_raw")) == []
+    wh.write_batch("orders_raw", "one", _orders(spark, [(1, "a", 1), (2, "a", 2)]))
+    wh.write_batch("orders_raw", "two", _orders(spark, [(3, "b", 3)]))
+    wh.write_batch("orders_raw", "one", _orders(spark, [(1, "a", 1), (4, "a", 2)]))
+    wh = Warehouse(spark, scratch)
+    assert _ids(wh.read("orders_raw")) == [1, 3, 4]
+    assert _ids(wh.read("orders_raw", batch=True).where("batch = 'one'")) == [1, 4]
+    assert _ids(wh.read("orders_raw").where(F.col("load_date") >= dt.date(2026, 1, 2))) == [3, 4]
+    wh.truncate("orders_raw")
+    assert _ids(Warehouse(spark, scratch).read("orders_raw")) == []
+
+
+def _trans(spark, ids, status, day):
+    loaded = dt.datetime(2026, 1, day, tzinfo=UTC)
+    return spark.createDataFrame(
+        [(i, status, f"{day}.parquet", loaded) for i in ids],
+        "order_id long, order_status string, source_file_name string, raw_load_timestamp timestamp",
+    )
+
+
+def test_a_merge_rewrites_only_its_buckets(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    # The combined rows need every column of the table.
+    combine = lambda held, new: upsert(held, new.select(*[
+        F.col(c) if c in new.columns else F.lit(None).cast(held.schema[c].dataType).alias(c) for c in held.columns
+    ]), ORDERS)
+    wh.merge("orders_trans", _trans(spark, range(200), "NEW", 1), combine)
+    before = wh.parts("orders_trans")
+    assert len(before) == wh.buckets
+    wh.merge("orders_trans", _trans(spark, [7], "PAID", 2), combine)
+    after = wh.parts("orders_trans")
+    assert sum(before[b] != after[b] for b in before) == 1
+    found = Warehouse(spark, scratch).read("orders_trans")
+    assert _ids(found) == list(range(200)) and _ids(found.where("order_status = 'PAID'")) == [7]
+
+    # A merge that leaves a bucket empty empties it.
+    wh.merge("orders_trans", _trans(spark, range(200), "GONE", 3), lambda held, new: held.where("false"))
+    assert _ids(wh.read("orders_trans")) == [] and wh.parts("orders_trans") == {}
+
+
+def test_a_half_written_pointer_is_ignored(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.merge("orders_trans", _trans(spark, [1, 2], "NEW", 1), lambda held, new: new)
+    with open(os.path.join(scratch, "orders_trans", "pointers", "00000002.x.writing"), "w") as half:
+        half.write("{")  # what a stopped run would leave
+    assert _ids(Warehouse(spark, scratch).read("orders_trans")) == [1, 2]
