@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.types import LongType, StringType
 
 from landfall import schemas
@@ -13,6 +14,7 @@ from landfall.plans import jobs
 from landfall.sources.landing import LandingTables
 from landfall.sources.landing_folder import LandingFolder
 from landfall.sources.warehouse import Warehouse
+from landfall.streaming.jobs import run_folder
 from tests.landing_builder import CONTRACTS, LandingFolder as TableFolder, at
 
 
@@ -70,3 +72,59 @@ def test_further_entity(spark, scratch):
     failed = wh.read("load_audit").where("status = 'FAILED'").select("source_file_name", "failed_check").collect()
     assert sorted(map(tuple, failed)) == [("returns_1.parquet", "contract"), ("visits_3.parquet", "not_null")]
     assert wh.read("load_notices").count() == 2 and wh.read("quarantine_visits").count() == 1
+
+
+def test_watched_folder(spark, scratch, monkeypatch):
+    # All objects are made up for the test, the broken ones on purpose.
+    zones = {z: os.path.join(scratch, z) for z in ("landing", "archive", "error")}
+    for path in zones.values():
+        os.makedirs(path)
+    contracts = spark.createDataFrame(CONTRACTS, schemas.ENTITY_CONTRACTS)
+
+    def put(name, ids):
+        path = os.path.join(zones["landing"], name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(pa.table({"customer_id": pa.array(ids, pa.int64())}), path)
+
+    def run():
+        wh = Warehouse(spark, os.path.join(scratch, "wh"))
+        run_folder(spark, wh, zones["landing"], contracts, zones["archive"], zones["error"], os.path.join(scratch, "checkpoint"))
+        return wh
+
+    def names(zone):
+        root = zones[zone]
+        return sorted(os.path.relpath(os.path.join(d, f), root) for d, _, files in os.walk(root) for f in files)
+
+    put("web/customers_1.parquet", [1, 2])
+    put("_hidden/customers_2.parquet", [3])
+    put("customers_3.parquet", [4, None])
+    with monkeypatch.context() as m:
+        m.setattr(LandingFolder, "move_settled", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run()
+    assert len(names("landing")) == 3
+    run()
+    assert (names("landing"), names("error")) == ([], ["customers_3.parquet"])
+    assert names("archive") == ["_hidden/customers_2.parquet", "web/customers_1.parquet"]
+
+    # One new name, and one that comes again.
+    put("customers_4.parquet", [5])
+    put("web/customers_1.parquet", [6, 7, 8])
+    wh = run()
+    assert names("landing") == ["web/customers_1.parquet"] and "customers_4.parquet" in names("archive")
+    assert pq.read_metadata(os.path.join(zones["archive"], "web/customers_1.parquet")).num_rows == 2
+    assert sorted(r[0] for r in wh.read("customers_raw").select("customer_id").collect()) == [1, 2, 3, 5]
+    assert wh.read("load_audit").count() == 4
+
+
+def test_a_load_opens_only_claimed_objects(spark, scratch):
+    contracts = spark.createDataFrame(CONTRACTS, schemas.ENTITY_CONTRACTS)
+    for k in (1, 2):
+        pq.write_table(pa.table({"customer_id": [k] * 5}), os.path.join(scratch, f"customers_{k}.parquet"))
+    landing = LandingFolder(spark, scratch, contracts)
+    claimed = landing.landing_files.where("file_name = 'customers_2.parquet'")
+    rows = landing.rows_of("customers", claimed)
+    os.remove(os.path.join(scratch, "customers_1.parquet"))
+    with open(os.path.join(scratch, "customers_1.parquet"), "wb") as broken:
+        broken.write(b"PAR1 not to be opened")
+    assert [r["customer_id"] for r in rows.collect()] == [2] * 5
