@@ -236,6 +236,13 @@ FILE_EVENTS = table(
     ("event_time", TimestampType()),
     ("delivered_at", TimestampType()),
 )
+FILE_NOTICES = table(
+    ("notice_id", LongType()),
+    ("published_at", TimestampType()),
+    ("table_name", StringType()),
+    ("generation", LongType()),
+    ("rows_loaded", LongType()),
+)
 LOAD_NOTICES_IN = table(
     ("message_id", StringType()),
     ("publish_time", TimestampType()),

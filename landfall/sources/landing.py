@@ -68,6 +68,10 @@ class LandingTables:
     def file_events(self) -> DataFrame:
         return self.table("file_events", schemas.FILE_EVENTS)
 
+    @property
+    def file_notices(self) -> DataFrame:
+        return self.table("file_notices", schemas.FILE_NOTICES)
+
     @property
     def load_notices(self) -> DataFrame:
         return self.table("load_notices", schemas.LOAD_NOTICES_IN)
