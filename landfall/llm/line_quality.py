@@ -86,7 +86,7 @@ def filled_lines(text: Column) -> Column:
 
 
 def judge_documents(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+    docs: DataFrame, doc_id: str | None = "doc_id", text: str = "text", host: str = "source",
     host_documents: int = HOST_DOCUMENTS, min_left: float = MIN_LEFT,
 ) -> DataFrame:
     """Judge every document.
@@ -94,11 +94,11 @@ def judge_documents(
     Returns ``doc_id, text_hash, host``, the figures of ``text_statistics``,
     ``base_failed``, ``dropped`` (hashes of the lines to take out) and ``kept``, one
     row per input row.  Null and empty texts have no words and fail.  A null host
-    is a host of its own.  Repeated rows get equal verdicts; other columns are ignored.
+    is a host of its own.  Without ``doc_id`` the ids are null.  Repeated rows get equal verdicts; other columns are ignored.
     """
     value = F.col(text)
     rows = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(value).alias("text_hash"),
+        (F.col(doc_id) if doc_id else F.lit(None).cast("long")).alias("doc_id"), F.col(host).alias("host"), F.xxhash64(value).alias("text_hash"),
         text_statistics(value).alias("is"), filled_lines(value).alias("lines"),
     )
     rows = staged(rows.select("doc_id", "host", "text_hash", "is.*", "lines"), "line-quality")
@@ -139,7 +139,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text", host: str = "source
     Returns the columns of ``docs``.  The verdict depends on host and text alone, so
     null or repeated ids do no harm.
     """
-    judged = judge_documents(docs, text, text, host).where("kept").groupBy("host", "text_hash").agg(F.first("dropped").alias("__dropped"))
+    judged = judge_documents(docs, None, text, host).where("kept").groupBy("host", "text_hash").agg(F.first("dropped").alias("__dropped"))
     judged = staged(judged.withColumnsRenamed({"host": "__host", "text_hash": "__hash"}), "good-texts")
     same = F.col(host).eqNullSafe(F.col("__host")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
     # What is joined grows with the corpus, so the texts are dealt out by key at every size.

@@ -1,14 +1,16 @@
 """Drop lines whose template recurs across documents.
 
 Lines are parsed by a tree of fixed depth: the number of tokens, then the
-leading tokens.  Below each leaf, a position where one token dominates keeps
-it, and any other position becomes a variable field, written ``<*>``.  Tokens
-with digits are variable from the start.  So "Seen by 12 people" and "Seen by
-7 people" share a template, as do lines that differ in a name.
+leading tokens.  The lines of a leaf that many documents reach are looked at
+further.  Where one token dominates a position, it is constant there, and any other
+position is a variable field; with enough constants, that is a template.  So "Seen by
+12 people" and "Seen by 7 people" share one, as do lines that differ in a name.  A
+leaf without a dominant template is parted by the position whose frequent tokens
+cover most lines, and lines that don't fit a template are tried again among
+themselves, until no part can hold a template any more.
 
 Lines of every length take part.  Copies and near copies of a document count
 as one: they are left to near-duplicate removal, which needs one of them whole.
-A document that consists of recurring lines only stays whole, too.
 """
 
 from __future__ import annotations
@@ -46,58 +48,88 @@ def _filled(line: Column) -> Column:
     return F.btrim(line, F.lit(SPACE_CHARS)) != ""
 
 
-def leaf_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The template of each leaf of the tree, from all ``(leaf, tokens, n)``.
+def _leaf(tokens: Column) -> Column:
+    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
 
-    ``n`` weighs a line.  Returns ``(l, template)``, the constant tokens with their
-    places.  Leaves that can't reach ``min_documents``, or have too few constant
-    tokens, have no row.
+
+def line_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Name the template of each line that shares one: ``(line, template)``.
+
+    ``lines`` has ``(leaf, line, tokens, n)``, where ``n`` counts the documents of a line.
+    Every round gives each part of a leaf its template or parts it once more.
     """
-    sizes = lines.groupBy(F.col("leaf").alias("l")).agg(F.sum("n").alias("total")).where(F.col("total") >= min_documents)
-    crowded = lines.join(staged(sizes, "crowded-leaves"), F.col("leaf") == F.col("l"))
-    tokens = crowded.select("l", "total", "n", F.size("tokens").alias("length"), F.posexplode("tokens").alias("at", "token"))
-    counts = tokens.groupBy("l", "at", "token").agg(F.sum("n").alias("n"), F.max("total").alias("total"), F.max("length").alias("length"))
-    constant = counts.where((F.col("n") >= DOMINANT * F.col("total")) & (F.col("token") != FIELD))
-    made = constant.groupBy("l").agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("template"), F.max("length").alias("length"))
-    return made.where(F.size("template") >= MIN_CONSTANT * F.col("length")).select("l", "template")
+    part, named = lines.select(F.col("leaf").alias("part"), "line", "tokens", "n"), None
+    while True:
+        sizes = part.groupBy("part").agg(F.sum("n").alias("total"), F.first(F.size("tokens")).alias("length"))
+        tokens = part.select("part", "n", F.posexplode("tokens").alias("at", "token"))
+        counts = tokens.groupBy("part", "at", "token").agg(F.sum("n").alias("n"))
+        counts = counts.join(sizes.where(F.col("total") >= min_documents), "part").where(F.col("token") != FIELD)
+        constant = F.col("n") >= DOMINANT * F.col("total")
+        often = ~constant & (F.col("n") >= min_documents)
+        places = counts.groupBy("part", "at", "total", "length").agg(
+            F.max(F.when(constant, F.col("token"))).alias("constant"), F.collect_list(F.when(often, F.col("token"))).alias("often"),
+            F.sum(F.when(often, F.col("n"))).alias("covered"),
+        )
+        # A position with a constant token is not parted again.
+        split = F.when(F.col("constant").isNull() & F.col("covered").isNotNull(), F.struct("covered", -F.col("at"), "often"))
+        plans = places.groupBy("part", "length").agg(
+            F.sort_array(F.collect_list(F.when(F.col("constant").isNotNull(), F.struct("at", F.col("constant").alias("token"))))).alias("template"),
+            F.max(split).alias("split"),
+        )
+        whole = F.size("template") >= MIN_CONSTANT * F.col("length")
+        plans = plans.where(whole | F.col("split").isNotNull()).withColumn("whole", whole)
+        at = -F.col("split")["col2"]
+        own = F.get("tokens", at)
+        fits = F.forall("template", lambda t: F.get("tokens", t["at"]) == t["token"])
+        key = F.when(F.col("whole"), F.xxhash64("part", "template")).otherwise(
+            F.xxhash64("part", at, F.when(F.array_contains("split.often", own), own))
+        )
+        done = F.col("whole") & fits
+        rest = F.when(F.col("whole"), F.xxhash64("part", F.lit("rest"))).otherwise(key)
+        tried = staged(part.join(plans, "part").select(
+            F.when(done, key).alias("template"), rest.alias("part"), "line", "tokens", "n"
+        ), "line-parts")
+        found = tried.where("template is not null").select("line", "template")
+        named = found if named is None else named.union(found)
+        part = tried.where("template is null").select("part", "line", "tokens", "n")
+        if part.limit(1).count() == 0:
+            return named
 
 
 def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines to drop, per text: ``(text_hash, dropped)`` with hashes of lines.
 
-    Copies and near copies of a text count as one document.
+    Copies and near copies of a text count as one document.  Only hashes are kept of
+    lines in leaves that too few documents reach.
     """
     value = F.col(text)
+    lines = F.transform(F.filter(F.split(value, "\n", -1), _filled), line_tokens)
 
     def parsed(lines: Column) -> Column:
-        kinds = F.array_distinct(lines)
-        leaf = lambda t: F.xxhash64(F.size(t), F.slice(t, 1, LEADING_TOKENS))
-        keys = once(kinds, lambda x: F.transform(x, lambda t: F.struct(F.xxhash64(t).alias("line"), leaf(t).alias("leaf"))))
-        return F.struct(copy_marks(F.flatten(lines)).alias("marks"), keys.alias("keys"), kinds.alias("tokens"))
+        keys = F.transform(F.array_distinct(lines), lambda t: F.struct(F.xxhash64(t).alias("line"), _leaf(t).alias("leaf")))
+        return F.struct(copy_marks(F.flatten(lines)).alias("marks"), keys.alias("keys"))
 
-    lines = F.transform(F.filter(F.split(value, "\n", -1), _filled), line_tokens)
     rows = docs.where(value.isNotNull()).select(F.xxhash64(value).alias("text_hash"), once(lines, parsed).alias("x"))
     rows = staged(rows.select("text_hash", "x.*"), "parsed-lines")
-
     texts = rows.groupBy("text_hash").agg(F.first("keys").alias("keys"))
-    texts = texts.join(copy_groups(rows), F.col("text_hash") == F.col("copy_hash"), "left")
+    texts = texts.join(copy_groups(rows.select("text_hash", "marks")), F.col("text_hash") == F.col("copy_hash"), "left")
     document = F.coalesce("copies", "text_hash").alias("document")
     found = staged(texts.select("text_hash", document, F.inline("keys")), "found-lines")
+
+    reached = found.select("leaf", "document").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
+    crowded = staged(reached.where(F.col("n") >= min_documents).select(F.col("leaf").alias("l")), "crowded-leaves")
+    found = staged(found.join(crowded, F.col("leaf") == F.col("l"), "left_semi"), "crowded-lines")
     kinds = found.select("leaf", "line", "document").distinct().groupBy("leaf", "line").agg(F.count("*").alias("n"))
-    tokens = rows.select(F.explode(F.arrays_zip("keys.line", "tokens")).alias("x")).select("x.*").toDF("own", "tokens")
-    tokens = tokens.groupBy("own").agg(F.first("tokens").alias("tokens"))
+    tokens = docs.select(F.explode(F.array_distinct(lines)).alias("tokens")).join(crowded, _leaf(F.col("tokens")) == F.col("l"), "left_semi")
+    tokens = tokens.groupBy(F.xxhash64("tokens").alias("own")).agg(F.first("tokens").alias("tokens"))
     kinds = staged(kinds.join(tokens, F.col("line") == F.col("own")).drop("own"), "line-kinds")
-    fits = F.forall("template", lambda t: F.get("tokens", t["at"]) == t["token"])
-    # A line that doesn't fit its leaf's template is a template of its own.
-    template = F.when(F.col("template").isNotNull() & fits, F.xxhash64("leaf", "template")).otherwise(F.col("line"))
-    named = kinds.join(staged(leaf_templates(kinds, min_documents), "leaf-templates"), F.col("leaf") == F.col("l"), "left")
-    named = staged(named.select(F.col("line").alias("own"), template.alias("template")), "line-templates")
-
-    pairs = found.join(named, F.col("line") == F.col("own")).select("document", "template")
-    often = pairs.distinct().groupBy("template").agg(F.count("*").alias("n"))
-    often = staged(often.where(F.col("n") >= min_documents).select(F.col("template").alias("t")), "recurring-templates")
-    dropped = named.join(often, F.col("template") == F.col("t"), "left_semi").select("own")
-    hits = found.join(dropped, F.col("line") == F.col("own"), "left_semi")
+    named = line_templates(kinds, min_documents).select(F.col("line").alias("own"), "template")
+    # A line without a template is one of its own.
+    pairs = found.join(named, F.col("line") == F.col("own"), "left").withColumn("template", F.coalesce("template", "line"))
+    pairs = staged(pairs.select("text_hash", "document", "line", "template"), "line-templates")
+    often = pairs.select("document", "template").distinct().groupBy("template").agg(F.count("*").alias("n"))
+    often = often.where(F.col("n") >= min_documents).select(F.col("template").alias("t"))
+    hits = pairs.join(often, F.col("template") == F.col("t"), "left_semi")
     return hits.groupBy("text_hash").agg(F.collect_list("line").alias("dropped"))
 
 
@@ -105,7 +137,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     """Take the lines of recurring templates out of every document.
 
     Returns the columns and rows of ``docs`` with the new text, and
-    ``lines_dropped``.  Null and empty texts stay as they are.  Ids play no part,
+    ``lines_dropped``.  A text of which nothing is left is empty or blank.  Null and empty
+    texts stay as they are.  Ids play no part,
     so null or repeated ones do no harm.  A column of the input named
     ``lines_dropped`` is replaced.
     """
@@ -114,8 +147,7 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     value = F.col(text)
     lines = F.split(value, "\n", -1)
     left = F.filter(lines, lambda x: ~(_filled(x) & F.array_contains("__dropped", _line_key(x))))
-    blank = F.forall(left, lambda x: F.btrim(x, F.lit(SPACE_CHARS)) == "")
-    left = F.when(F.col("__dropped").isNull() | blank, lines).otherwise(left)
+    left = F.when(F.col("__dropped").isNull(), lines).otherwise(left)
     # What is joined grows with the corpus, so the texts are dealt out by key at every size.
     joined = docs.join(marks.hint("merge"), F.xxhash64(value) == F.col("__hash"), "left").withColumn("__left", left)
     counted = joined.withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size("__left"), F.lit(0)))

@@ -198,7 +198,7 @@ class PieceBPE:
         sizes = self.sizes[word]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[word] - ends[:-1], sizes) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum(lengths[:-1])]) if texts else []
+        return np.split(ids, ends[np.cumsum(lengths[:-1], dtype=np.int64)]) if texts else []
 
     @cached_property
     def decimals(self) -> list[str]:

@@ -207,13 +207,24 @@ def test_lines_of_recurring_templates_go(spark, docs, none):
     rows = [(i, f"{i}a {i}b {i}c {i}d\nSeen by {i} people today", None, "") for i in range(12)]
     rows += [(50, "Seen by 9 people today", "a", ""), (51, None, "a", "")]
     got = {r.doc_id: (r.text, r.lines_dropped) for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got[50] == ("Seen by 9 people today", 0)  # nothing else would be left
+    assert got[50] == ("", 1)  # nothing else is left
     assert got[51] == (None, 0)
     assert all(got[i] == (f"{i}a {i}b {i}c {i}d", 1) for i in range(12))
     assert line_templates.drop_recurring_lines(docs).count() == docs.count()
     assert line_templates.drop_recurring_lines(none).count() == 0
 
 
+def test_a_leaf_can_hold_several_templates(spark):
+    # Made-up bylines: two templates start alike and are equally long, a third is rare in the same leaf.
+    names = [f"{a}{b}{c}" for a in "bcdfg" for b in "aeiou" for c in "lmnr"]
+    lines = [f"Posted by {n} in News on our site" for n in names[:60]] + [f"Posted by {n} at Forum under house rules" for n in names[:60]]
+    few = [f"Posted by {n} for {n} and {n} only" for n in names[60:69]]
+    prose = [f"{n} alone {n}{n}" for n in (names * 2)[: len(lines + few)]]
+    rows = [(i, f"{p} {i}x\n{line}", None, "") for i, (p, line) in enumerate(zip(prose, lines + few))]
+    got = [r.text.split("\n")[1:] for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()]
+    assert got == [[]] * 120 + [[line] for line in few]
+
+
 def test_license_phrases_and_notices(spark, none):
     notice = "Licensed under the Apache License, Version 2.0 (the License); you may NOT use this file except in compliance with the License."
     rows = [(1, "x Under the MIT license, under the mit-license", "", ""), (2, notice, "", ""), (3, "under the mit", "", ""), (4, None, "", "")]
