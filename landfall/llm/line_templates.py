@@ -74,18 +74,21 @@ def line_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         split = F.when(F.col("constant").isNull() & F.col("covered").isNotNull(), F.struct("covered", -F.col("at"), "often"))
         plans = places.groupBy("part", "length").agg(
             F.sort_array(F.collect_list(F.when(F.col("constant").isNotNull(), F.struct("at", F.col("constant").alias("token"))))).alias("template"),
-            F.max(split).alias("split"),
+            F.max(split).alias("split"), F.count(F.coalesce("constant", F.col("covered").cast("string"))).alias("usable"),
         )
+        # Every constant of a template to be found is frequent where it stands.
+        plans = plans.where(F.col("usable") >= MIN_CONSTANT * F.col("length"))
         whole = F.size("template") >= MIN_CONSTANT * F.col("length")
         plans = plans.where(whole | F.col("split").isNotNull()).withColumn("whole", whole)
         at = -F.col("split")["col2"]
         own = F.get("tokens", at)
-        fits = F.forall("template", lambda t: F.get("tokens", t["at"]) == t["token"])
+        # Lines that miss a constant go on without it, so each part is less than half of what it comes from.
+        missed = F.get(F.filter("template", lambda t: F.get("tokens", t["at"]) != t["token"]), F.lit(0))["at"]
         key = F.when(F.col("whole"), F.xxhash64("part", "template")).otherwise(
             F.xxhash64("part", at, F.when(F.array_contains("split.often", own), own))
         )
-        done = F.col("whole") & fits
-        rest = F.when(F.col("whole"), F.xxhash64("part", F.lit("rest"))).otherwise(key)
+        done = F.col("whole") & missed.isNull()
+        rest = F.when(F.col("whole"), F.xxhash64("part", missed, F.lit("missed"))).otherwise(key)
         tried = staged(part.join(plans, "part").select(
             F.when(done, key).alias("template"), rest.alias("part"), "line", "tokens", "n"
         ), "line-parts")

@@ -225,6 +225,16 @@ def test_a_leaf_can_hold_several_templates(spark):
     assert got == [[]] * 120 + [[line] for line in few]
 
 
+def test_constants_that_no_line_has_together(spark):
+    # Each of three tokens stands in two thirds of the lines, all three in none.
+    kinds = [("x", "y", None), ("x", None, "z"), (None, "y", "z")]
+    rows = [(1, i, ["on", "the", *[t or f"{i}q{k}" for k, t in enumerate(kinds[i % 3])]], 1) for i in range(60)]
+    lines = spark.createDataFrame(rows, "leaf long, line long, tokens array<string>, n long")
+    found = {r.line: r.template for r in line_templates.line_templates(lines).collect()}
+    groups = [{found[i] for i in range(k, 60, 3)} for k in range(3)]
+    assert len(found) == 60 and all(len(g) == 1 for g in groups)
+
+
 def test_license_phrases_and_notices(spark, none):
     notice = "Licensed under the Apache License, Version 2.0 (the License); you may NOT use this file except in compliance with the License."
     rows = [(1, "x Under the MIT license, under the mit-license", "", ""), (2, notice, "", ""), (3, "under the mit", "", ""), (4, None, "", "")]
