@@ -55,7 +55,7 @@ def test_rerun_changes_nothing(spark, sf001, scratch, reference_state):
     assert _state(wh) == reference_state
 
 
-@pytest.mark.parametrize("stop_after", ["claim", "raw", "trans", "curated", "audit", "ledger", "notices", "routes"])
+@pytest.mark.parametrize("stop_after", ["claim", "raw", "trans", "curated", "audit", "ledger", "notices", "routes", "claims"])
 def test_restart_after_stop(spark, sf001, scratch, reference_state, stop_after):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     lt = LandingTables(spark, sf001)
