@@ -26,6 +26,7 @@ DOMINANT = 0.6  # share of a leaf's lines that must have a token for it to be co
 MIN_CONSTANT = 0.6  # share of constant tokens that makes a template
 MIN_DOCUMENTS = 10  # different documents in which a template recurs
 FIELD = "<*>"
+STRETCH = 8  # tokens counted together at first
 
 
 def line_tokens(line: Column) -> Column:
@@ -61,9 +62,17 @@ def line_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     part, named = lines.select(F.col("leaf").alias("part"), "line", "tokens", "n"), None
     while True:
         sizes = part.groupBy("part").agg(F.sum("n").alias("total"), F.first(F.size("tokens")).alias("length"))
-        tokens = part.select("part", "n", F.posexplode("tokens").alias("at", "token"))
-        counts = tokens.groupBy("part", "at", "token").agg(F.sum("n").alias("n"))
-        counts = counts.join(sizes.where(F.col("total") >= min_documents), "part").where(F.col("token") != FIELD)
+        # Lines of one part are much alike, so equal stretches of them are counted before their tokens.
+        stretches = F.transform(
+            F.sequence(F.lit(0), F.floor((F.size("tokens") - 1) / STRETCH).cast("int")),
+            lambda i: F.slice("tokens", i * STRETCH + 1, STRETCH),
+        )
+        able = part.join(sizes.where(F.col("total") >= min_documents), "part")
+        able = able.select("part", "total", "length", "n", F.posexplode(stretches).alias("stretch", "held"))
+        able = able.groupBy("part", "total", "length", "stretch", "held").agg(F.sum("n").alias("n"))
+        tokens = able.select("part", "total", "length", "stretch", "n", F.posexplode("held").alias("at", "token"))
+        counts = tokens.where(F.col("token") != FIELD).withColumn("at", F.col("stretch") * STRETCH + F.col("at"))
+        counts = counts.groupBy("part", "total", "length", "at", "token").agg(F.sum("n").alias("n"))
         constant = F.col("n") >= DOMINANT * F.col("total")
         often = ~constant & (F.col("n") >= min_documents)
         places = counts.groupBy("part", "at", "total", "length").agg(
