@@ -4,8 +4,9 @@ A document fails on its own when it is short or repeats itself.  Of the rest,
 lines that stand in many documents of one host (menus, notices, disclaimers) are
 taken out, and a document of which too little is left is rejected.
 
-Copies and near copies count as one document: they are for near-duplicate
-removal to thin out, which needs one of them whole.
+Copies and near copies count as one document, so one of them stays whole.  Where
+more than the limit of them share their lines, as pages made of one menu do, the
+others are judged by what they have beside these lines.
 """
 
 from __future__ import annotations
@@ -95,6 +96,8 @@ def judge_documents(
     ``base_failed``, ``dropped`` (hashes of the lines to take out) and ``kept``, one
     row per input row.  Null and empty texts have no words and fail.  A null host
     is a host of its own.  Without ``doc_id`` the ids are null.  Repeated rows get equal verdicts; other columns are ignored.
+    Of near copies whose lines recur among themselves only, the first that has passed the
+    text's own rules is judged whole; the others pass if enough is left without these lines.
     """
     value = F.col(text)
     rows = docs.select(
@@ -106,24 +109,32 @@ def judge_documents(
     rows = rows.withColumn("base_failed", failed)
 
     # Host and text decide everything below, so copies are joined out at once.
-    texts = rows.groupBy("host", "text_hash").agg(F.first("lines.line").alias("lines"))
+    texts = rows.groupBy("host", "text_hash").agg(F.first("lines.line").alias("lines"), F.first("base_failed").alias("failed"))
     texts = texts.join(copy_groups(rows), F.col("text_hash") == F.col("copy_hash"), "left")
-    document = F.coalesce("copies", "text_hash").alias("document")
-    lines = staged(texts.select("host", "text_hash", document, F.explode(F.array_distinct("lines")).alias("line")), "host-lines")
-    found = lines.select("host", "line", "document").distinct()
-    common = found.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > host_documents)
-    common = staged(common.select(F.col("host").alias("h"), F.col("line").alias("l")), "common-lines")
+    lines = texts.select("host", "text_hash", "failed", "copies", F.explode(F.array_distinct("lines")).alias("line"))
+    lines = staged(lines, "host-lines")
+    found = lines.groupBy("host", "line", F.coalesce("copies", "text_hash").alias("document")).agg(F.count("*").alias("texts"))
+    common = found.groupBy("host", "line").agg(F.count("*").alias("documents"), F.sum("texts").alias("texts"))
+    everywhere = (F.col("documents") > host_documents).alias("everywhere")
+    common = common.where(F.col("texts") > host_documents).select(F.col("host").alias("h"), F.col("line").alias("l"), everywhere)
     hit = F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l"))
-    dropped = lines.join(common, hit).groupBy("host", "text_hash").agg(F.collect_list("line").alias("dropped"))
-    dropped = staged(dropped.select(F.col("host").alias("h"), F.col("text_hash").alias("t"), "dropped"), "dropped-lines")
+    hits = lines.join(staged(common, "common-lines"), hit).where("everywhere or copies is not null")
+    dropped = hits.groupBy(F.col("host").alias("h"), F.col("text_hash").alias("t")).agg(
+        F.collect_list(F.when(F.col("everywhere"), F.col("line"))).alias("dropped"),
+        F.collect_list(F.when(~F.col("everywhere"), F.col("line"))).alias("shared"),
+    )
+    first = lines.where("copies is not null").groupBy("host", "copies").agg(F.min(F.struct("failed", "text_hash")).alias("first"))
+    first = first.select(F.col("host").alias("own"), F.col("first.text_hash").alias("whole"))
+    dropped = dropped.join(first, F.col("h").eqNullSafe(F.col("own")) & (F.col("t") == F.col("whole")), "left")
+    shared = F.when(F.col("whole").isNull(), F.col("shared")).otherwise(F.array().cast("array<bigint>"))
+    dropped = staged(dropped.select("h", "t", "dropped", shared.alias("shared")), "dropped-lines")
 
     rows = rows.join(dropped, F.col("host").eqNullSafe(F.col("h")) & (F.col("text_hash") == F.col("t")), "left")
-    gone = F.aggregate(
-        F.filter("lines", lambda x: F.array_contains("dropped", x["line"])), F.lit(0), lambda n, x: n + x["words"]
-    )
+    recurs = lambda x: F.array_contains("dropped", x["line"]) | F.array_contains("shared", x["line"])
+    gone = F.aggregate(F.filter("lines", recurs), F.lit(0), lambda n, x: n + x["words"])
     left = F.col("n_words") - F.when(F.col("dropped").isNull(), F.lit(0)).otherwise(gone)
     kept = ~F.col("base_failed") & (left >= min_left * F.col("n_words"))
-    return rows.withColumn("kept", kept).drop("lines", "marks", "h", "t")
+    return rows.withColumn("kept", kept).drop("lines", "marks", "h", "t", "shared")
 
 
 def without_lines(text: Column, dropped: Column) -> Column:

@@ -199,10 +199,25 @@ def edited_copies(n):
 def test_edited_copies_count_as_one_document(spark):
     texts = list(edited_copies(1000))
     own = spark.createDataFrame([(i, t, "h", "") for i, t in enumerate(texts)], DOCS)
-    assert {r.doc_id: r.text for r in line_quality.keep_good_documents(own).collect()} == dict(enumerate(texts))
+    [one] = line_quality.keep_good_documents(own).collect()
+    assert one.text == texts[one.doc_id]
+    few = own.where("doc_id < 10")
+    assert {r.doc_id: r.text for r in line_quality.keep_good_documents(few).collect()} == dict(enumerate(texts[:10]))
     assert {r.doc_id: r.text for r in line_templates.drop_recurring_lines(own).collect()} == dict(enumerate(texts))
 
 
+def test_pages_of_one_menu_leave_one(spark):
+    # Made-up pages: 120 words of a menu in 20 lines, and eight words of their own.
+    letters = "abcdefghijklmnopqrst"
+    menu = "\n".join(" ".join(f"{a}{b}menu" for b in "uvwxyz") for a in letters)
+    rows = [(i, f"{menu}\n" + " ".join(f"own{i}{b}" for b in letters[:8]), "h", "") for i in range(200)]
+    prose = [(500 + i, " ".join(f"w{i}x{k}" for k in range(60)) + f"\n{menu[:29]}", "h", "") for i in range(5)]
+    judged = line_quality.judge_documents(spark.createDataFrame(rows + prose, DOCS)).collect()
+    assert not any(r.base_failed for r in judged)
+    assert sum(r.kept for r in judged if r.doc_id < 500) == 1
+    assert all(r.kept for r in judged if r.doc_id >= 500)
+
+
 def test_lines_of_recurring_templates_go(spark, docs, none):
     rows = [(i, f"{i}a {i}b {i}c {i}d\nSeen by {i} people today", None, "") for i in range(12)]
     rows += [(50, "Seen by 9 people today", "a", ""), (51, None, "a", "")]
