@@ -25,7 +25,7 @@ from landfall.sources.landing import LandingTables
 MAGIC = b"PAR1"
 
 
-def _open(folder: str) -> tuple[pafs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a folder, and the folder's path on it."""
     files, path = pafs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
     return files, path.rstrip("/")
@@ -90,11 +90,11 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
 
     Each entry at the top is walked by a task of its own; ``modified`` is in nanoseconds.
     """
-    files, root = _open(folder)
+    files, root = open_folder(folder)
     top = [(i.path,) for i in files.get_file_info(pafs.FileSelector(root))]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, _ = _open(folder)
+        files, _ = open_folder(folder)
         for batch in batches:
             for info in files.get_file_info(batch.column(0).to_pylist()):
                 inner = files.get_file_info(pafs.FileSelector(info.path, recursive=True)) if not info.is_file else [info]
@@ -122,22 +122,27 @@ class LandingFolder(LandingTables):
     ):
         super().__init__(spark, folder, entities)
         self._tables["entity_contracts"] = contracts
-        self.root = _open(folder)[1] + "/"
+        self.root = open_folder(folder)[1] + "/"
         self.archive, self.error = archive, error
 
     @property
     def landing_files(self) -> DataFrame:
         if "landing_files" not in self._tables:
-            path = new_run_folder(self.spark, "landing-listing")
-            self._listing().write.parquet(path)
-            self._tables["landing_files"] = self.spark.read.schema(schemas.LANDING_FILES).parquet(path)
+            listing = self._listing().select(*schemas.LANDING_FILES.names)
+            self._tables["landing_files"] = self.kept(listing, "landing-listing")
         return self._tables["landing_files"]
 
+    def kept(self, found: DataFrame, label: str) -> DataFrame:
+        """What tasks found in the folder, written down so that objects are opened once."""
+        path = new_run_folder(self.spark, label)
+        found.write.parquet(path)
+        return self.spark.read.schema(found.schema).parquet(path)
+
     def _listing(self) -> DataFrame:
         folder = self.folder
 
         def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = _open(folder)
+            files, _ = open_folder(folder)
             for batch in batches:
                 read = []
                 for path in batch.column("path").to_pylist():
@@ -181,7 +186,7 @@ class LandingFolder(LandingTables):
         folder, root = self.folder, self.root
 
         def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = _open(folder)
+            files, _ = open_folder(folder)
             for batch in batches:
                 found = []
                 for name, generation in zip(*(c.to_pylist() for c in batch.columns)):
@@ -195,7 +200,7 @@ class LandingFolder(LandingTables):
                 yield pa.RecordBatch.from_arrays(columns, ["file_name", "generation", "row_group"])
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = _open(folder)
+            files, _ = open_folder(folder)
             for batch in batches:
                 for name, generation, group in zip(*(c.to_pylist() for c in batch.columns)):
                     for rows in read_row_group(files, root + name, group, target):
@@ -223,10 +228,10 @@ class LandingFolder(LandingTables):
         folder, root = self.folder, self.root
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = _open(folder)
+            files, _ = open_folder(folder)
             for batch in batches:
                 for name, target in zip(*(c.to_pylist() for c in batch.columns)):
-                    path = f"{_open(target)[1]}/{name}"
+                    path = f"{open_folder(target)[1]}/{name}"
                     files.create_dir(path.rpartition("/")[0], recursive=True)
                     if files.get_file_info(root + name).type != pafs.FileType.NotFound:
                         files.move(root + name, path)

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType
 
 from landfall import schemas
 from landfall.entities import ENTITIES, define_entity
-from landfall.plans import jobs
+from landfall.plans import checks, jobs
 from landfall.sources.landing import LandingTables
 from landfall.sources.landing_folder import LandingFolder
 from landfall.sources.warehouse import Warehouse
@@ -128,3 +128,28 @@ def test_a_load_opens_only_claimed_objects(spark, scratch):
     with open(os.path.join(scratch, "customers_1.parquet"), "wb") as broken:
         broken.write(b"PAR1 not to be opened")
     assert [r["customer_id"] for r in rows.collect()] == [2] * 5
+
+
+def test_nulls_are_counted_from_footers(spark, scratch):
+    def put(name, column, **options):
+        pq.write_table(pa.table({"Customer_ID": column, "city": ["x" * 50] * len(column)}), os.path.join(scratch, name), **options)
+
+    put("customers_1.parquet", pa.array([1, None, 3, None], pa.int64()), row_group_size=2)
+    put("customers_2.parquet", pa.array([None, 5, 6], pa.int64()), row_group_size=1, write_statistics=False)
+    put("customers_3.parquet", pa.array(["7", "no number"]))  # doesn't fit the column's type
+    put("customers_4.parquet", pa.array([8, 9], pa.int32()))
+    put("customers_5.parquet", pa.array([], pa.int64()))
+    # The rows of the first object are made unreadable for the test; its footer is whole.
+    path = os.path.join(scratch, "customers_1.parquet")
+    first = pq.read_metadata(path).row_group(0).column(0)
+    with open(path, "r+b") as out:
+        out.seek(4)
+        out.write(b"\xff" * (first.total_compressed_size - 4))
+
+    landing = LandingFolder(spark, scratch, spark.createDataFrame(CONTRACTS, schemas.ENTITY_CONTRACTS))
+    found = {r.file_name[10]: (r.column, r.null_count, r.error_message) for r in checks.check_folder_nulls(landing).collect()}
+    two = "Column customer_id contains 2 null values"
+    assert found == {
+        "1": ("customer_id", 2, two), "2": ("customer_id", 1, "Column customer_id contains 1 null values"),
+        "3": ("customer_id", 2, two), "4": ("customer_id", 0, None), "5": ("customer_id", 0, None),
+    }
