@@ -85,6 +85,15 @@ def fitted(column: pa.Array, kind: pa.DataType) -> pa.Array:
         return pa.nulls(len(column), kind)
 
 
+def shared_out(objects: DataFrame, *keys: str) -> DataFrame:
+    """Rows that each stand for an object, or a part of one, dealt out over all tasks by ``keys``.
+
+    The number of partitions is named, as Spark would otherwise join them into one for
+    their small size, however much there is to read behind them.
+    """
+    return objects.repartition(int(objects.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, size_bytes, modified)`` of all objects below ``folder``, empty ones included.
 
@@ -159,7 +168,7 @@ class LandingFolder(LandingTables):
                 yield pa.RecordBatch.from_arrays([*batch.columns, *more.values()], [*batch.schema.names, *more])
 
         # Dealt out by path, so that footers are read in parallel however the folders are filled.
-        objects = list_objects(self.spark, folder).repartition("path")
+        objects = shared_out(list_objects(self.spark, folder), "path")
         kinds = "path string, size_bytes long, modified long, magic string, footer_columns array<string>, footer_row_count long"
         found = objects.mapInArrow(footers, kinds).withColumn("file_name", F.substr("path", F.lit(len(self.root) + 1)))
         # Replacing an object gives it another version id.
@@ -173,7 +182,7 @@ class LandingFolder(LandingTables):
         return self.rows_of(entity, self.landing_files)
 
     def rows_of(self, entity: str | Entity, files: DataFrame) -> DataFrame:
-        """An entity's rows in the given objects; no other object is opened.
+        """An entity's rows in the given objects, written down; no other object is opened.
 
         Tasks read one row group at a time, so a large object is shared between them.
         Columns are matched by name in any case.  A value that doesn't fit its column's type
@@ -208,9 +217,9 @@ class LandingFolder(LandingTables):
                         yield pa.RecordBatch.from_arrays([*origin, *rows.columns], ["file_name", "generation", *target.names])
 
         readable = files.where((F.col("magic") == MAGIC.decode()) & (entity_from_path("file_name") == ent.name))
-        listed = readable.select("file_name", "generation").repartition("file_name")
-        parts = listed.mapInArrow(groups, "file_name string, generation long, row_group int").repartition("file_name", "row_group")
-        return parts.mapInArrow(read, ent.rows_schema)
+        listed = shared_out(readable.select("file_name", "generation"), "file_name")
+        parts = shared_out(listed.mapInArrow(groups, "file_name string, generation long, row_group int"), "file_name", "row_group")
+        return self.kept(parts.mapInArrow(read, ent.rows_schema), "landing-rows")
 
     def move_settled(self, ledger: DataFrame) -> None:
         """Move the objects whose claims are settled to the archive or the error folder.
@@ -224,7 +233,7 @@ class LandingFolder(LandingTables):
         settled = ledger.where("status in ('SUCCESS', 'FAILED')").select(
             "file_name", "generation", F.when(F.col("status") == "SUCCESS", F.lit(self.archive)).otherwise(F.lit(self.error)).alias("target")
         )
-        due = self.landing_files.join(settled, ["file_name", "generation"]).select("file_name", "target").repartition("file_name")
+        due = shared_out(self.landing_files.join(settled, ["file_name", "generation"]).select("file_name", "target"), "file_name")
         folder, root = self.folder, self.root
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

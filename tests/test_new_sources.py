@@ -46,6 +46,18 @@ def test_folder_of_objects(spark, scratch):
     assert sorted(map(tuple, wh.read("customers_raw").select("customer_id", "city").collect())) == [(1, " Oslo"), (2, None)]
 
 
+def test_objects_are_read_by_several_tasks(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for n in range(20):
+        pq.write_table(pa.table({"customer_id": [n]}), os.path.join(folder, f"customers_{n}.parquet"))
+    landing = LandingFolder(spark, folder, spark.createDataFrame(CONTRACTS, schemas.ENTITY_CONTRACTS))
+    rows = landing.rows("customers")
+    assert sorted(r[0] for r in rows.select("customer_id").collect()) == list(range(20))
+    # Every task writes a file of what it found.
+    assert len(landing.landing_files.inputFiles()) > 1 and len(rows.inputFiles()) > 1
+
+
 def test_further_entity(spark, scratch):
     # Visits have a definition; returns only have a contract.
     visits = define_entity("visits", "visit_id", {"visit_id": LongType(), "day": StringType(), "page": StringType()}, ("page",), ("day",))
