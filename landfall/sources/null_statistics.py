@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.sources.landing_folder import LandingFolder, open_folder, read_footer, read_row_group
+from landfall.sources.landing_folder import LandingFolder, open_folder, read_footer, read_row_group, shared_out
 
 COUNTS = "file_name string, generation long, entity string, column string, row_group int, nulls long"
 
@@ -81,8 +81,8 @@ def null_counts(landing: LandingFolder, files: DataFrame) -> DataFrame:
 
     kinds = [("file_name", pa.string()), ("generation", pa.int64()), ("entity", pa.string()), ("column", pa.string())]
     counted = pa.schema([*kinds, ("row_group", pa.int32()), ("nulls", pa.int64())])
-    listed = files.select("file_name", "generation", "entity", "columns").repartition("file_name")
+    listed = shared_out(files.select("file_name", "generation", "entity", "columns"), "file_name")
     notes = landing.kept(listed.mapInArrow(noted, COUNTS), "null-notes")
-    unknown = notes.where("nulls is null").repartition("file_name", "column", "row_group")
+    unknown = shared_out(notes.where("nulls is null"), "file_name", "column", "row_group")
     every = notes.where("nulls is not null").unionByName(unknown.mapInArrow(read, COUNTS))
     return every.groupBy("file_name", "generation", "column").agg(F.sum("nulls").alias("null_count"))
