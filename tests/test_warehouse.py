@@ -72,3 +72,12 @@ def test_a_half_written_pointer_is_ignored(spark, scratch):
     with open(os.path.join(scratch, "orders_trans", "pointers", "00000002.x.writing"), "w") as half:
         half.write("{")  # what a stopped run would leave
     assert _ids(Warehouse(spark, scratch).read("orders_trans")) == [1, 2]
+
+
+def test_a_day_is_written_once_however_many_tasks_hold_its_rows(spark, scratch):
+    rows = _orders(spark, [(i, "a", 1 + i % 2) for i in range(400)]).repartition(8)
+    wh = Warehouse(spark, scratch)
+    wh.write_batch("orders_raw", "one", rows, "order_id")
+    read = wh.read("orders_raw")
+    assert _ids(read) == list(range(400))
+    assert len(read.inputFiles()) == 2
