@@ -15,7 +15,7 @@ as one: they are left to near-duplicate removal, which needs one of them whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.near_copies import copy_groups, copy_marks, once
@@ -27,6 +27,8 @@ MIN_CONSTANT = 0.6  # share of constant tokens that makes a template
 MIN_DOCUMENTS = 10  # different documents in which a template recurs
 FIELD = "<*>"
 STRETCH = 8  # tokens counted together at first
+BINS = 8  # bins that the tokens of a position are counted in before they are told apart
+NUMBER = f"[^{SPACE}0-9]*+[0-9][^{SPACE}]*+"  # a token with a digit
 
 
 def line_tokens(line: Column) -> Column:
@@ -34,11 +36,13 @@ def line_tokens(line: Column) -> Column:
 
     A line that would have too few constant tokens left keeps all of them.
     """
-    bare = F.btrim(line, F.lit(SPACE_CHARS))
-    tokens = F.split(bare, f"[{SPACE}]+")
-    fields = F.size(F.filter(tokens, lambda t: F.rlike(t, F.lit("[0-9]"))))
-    masked = F.split(F.regexp_replace(bare, f"[^{SPACE}]*[0-9][^{SPACE}]*", FIELD), f"[{SPACE}]+")
-    return F.when(F.rlike(bare, F.lit("[0-9]")) & (fields <= (1 - MIN_CONSTANT) * F.size(tokens)), masked).otherwise(tokens)
+
+    def parted(bare: Column) -> Column:
+        masked = F.split(F.regexp_replace(bare, NUMBER, FIELD), f"[{SPACE}]+")
+        few = F.regexp_count(bare, F.lit(NUMBER)) <= (1 - MIN_CONSTANT) * F.size(masked)
+        return F.when(F.rlike(bare, F.lit("[0-9]")) & few, masked).otherwise(F.split(bare, f"[{SPACE}]+"))
+
+    return once(F.btrim(line, F.lit(SPACE_CHARS)), parted)
 
 
 def _line_key(line: Column) -> Column:
@@ -53,6 +57,26 @@ def _leaf(tokens: Column) -> Column:
     return F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
 
 
+def frequent_tokens(stretches: DataFrame, min_documents: int) -> DataFrame:
+    """Tokens that may be frequent where they stand: ``(part, total, length, at, token, n)``.
+
+    ``stretches`` has ``(part, total, length, stretch, held, n)``.  The tokens of a position
+    are first counted in a few bins.  No token is more frequent than its bin, so those of
+    small bins are left out, and so are parts with too few positions for a template.
+    """
+    least = F.least(F.lit(min_documents), DOMINANT * F.col("total"))
+    binned = stretches.withColumn("bins", F.transform("held", lambda t: F.when(t != FIELD, F.pmod(F.xxhash64(t), F.lit(BINS)))))
+    sums = [F.sum(F.when(F.get("bins", F.lit(i)) == b, F.col("n"))).alias(f"n{i}_{b}") for i in range(STRETCH) for b in range(BINS)]
+    full = F.array(*[F.array(*[F.coalesce(F.col(f"n{i}_{b}") >= least, F.lit(False)) for b in range(BINS)]) for i in range(STRETCH)])
+    places = binned.groupBy("part", "total", "length", "stretch").agg(*sums).select("part", "length", "stretch", full.alias("full"))
+    usable = F.sum(F.size(F.filter("full", lambda p: F.exists(p, lambda x: x)))).over(Window.partitionBy("part"))
+    places = places.withColumn("usable", usable).where(F.col("usable") >= MIN_CONSTANT * F.col("length"))
+    able = binned.join(places.select("part", "stretch", "full"), ["part", "stretch"])
+    tokens = F.transform("held", lambda t, i: F.struct((F.col("stretch") * STRETCH + i).alias("at"), t.alias("token"), F.get("bins", i).alias("bin")))
+    kept = F.filter(tokens, lambda t: F.get(F.get("full", t["at"] % STRETCH), t["bin"]))
+    return able.select("part", "total", "length", "n", F.inline(kept)).drop("bin")
+
+
 def line_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Name the template of each line that shares one: ``(line, template)``.
 
@@ -70,9 +94,7 @@ def line_templates(lines: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
         able = part.join(sizes.where(F.col("total") >= min_documents), "part")
         able = able.select("part", "total", "length", "n", F.posexplode(stretches).alias("stretch", "held"))
         able = able.groupBy("part", "total", "length", "stretch", "held").agg(F.sum("n").alias("n"))
-        tokens = able.select("part", "total", "length", "stretch", "n", F.posexplode("held").alias("at", "token"))
-        counts = tokens.where(F.col("token") != FIELD).withColumn("at", F.col("stretch") * STRETCH + F.col("at"))
-        counts = counts.groupBy("part", "total", "length", "at", "token").agg(F.sum("n").alias("n"))
+        counts = frequent_tokens(able, min_documents).groupBy("part", "total", "length", "at", "token").agg(F.sum("n").alias("n"))
         constant = F.col("n") >= DOMINANT * F.col("total")
         often = ~constant & (F.col("n") >= min_documents)
         places = counts.groupBy("part", "at", "total", "length").agg(

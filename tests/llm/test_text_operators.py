@@ -250,6 +250,15 @@ def test_constants_that_no_line_has_together(spark):
     assert len(found) == 60 and all(len(g) == 1 for g in groups)
 
 
+def test_only_tokens_that_may_be_frequent_are_told_apart(spark):
+    # Made-up stretches: the first part has no token in common beyond its start, the second differs in one.
+    rows = [(1, 12, 8, 0, ["on", "the", *[f"{i}q{k}" for k in range(6)]], 1) for i in range(12)]
+    rows += [(2, 12, 4, 0, ["on", "the", "way", f"{i}q"], 1) for i in range(12)]
+    stretches = spark.createDataFrame(rows, "part long, total long, length int, stretch int, held array<string>, n long")
+    found = line_templates.frequent_tokens(stretches, 10).groupBy("part", "at", "token").sum("n").collect()
+    assert sorted(map(tuple, found)) == [(2, 0, "on", 12), (2, 1, "the", 12), (2, 2, "way", 12)]
+
+
 def test_license_phrases_and_notices(spark, none):
     notice = "Licensed under the Apache License, Version 2.0 (the License); you may NOT use this file except in compliance with the License."
     rows = [(1, "x Under the MIT license, under the mit-license", "", ""), (2, notice, "", ""), (3, "under the mit", "", ""), (4, None, "", "")]
