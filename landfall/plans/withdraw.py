@@ -68,26 +68,19 @@ def withdraw(wh: Warehouse, files: DataFrame, now: _dt.datetime | None = None) -
     )
 
 
-def _saved(wh: Warehouse, path: str, df: DataFrame) -> DataFrame:
-    """``df`` as saved under ``path`` by this or an earlier, stopped withdrawal."""
-    if "_SUCCESS" not in wh.fs.list_names(path):
-        df.write.mode("overwrite").parquet(path)
-    return wh.spark.read.schema(df.schema).parquet(path)
-
-
 def undone(wh: Warehouse, entity: Entity, gone: DataFrame, now: _dt.datetime, folder: str) -> DataFrame:
     """The affected keys with their new trans rows, all null but the key where no version is left."""
     key = entity.key
     names = gone.select(F.col("file_name").alias("withdrawn_file"))
     current = wh.read(entity.trans_table).join(names, F.col("source_file_name") == F.col("withdrawn_file"))
-    hit = _saved(wh, os.path.join(folder, "keys"), current.select(key, "withdrawn_file"))
+    hit = wh.saved(os.path.join(folder, "keys"), current.select(key, "withdrawn_file"))
     low, high = hit.agg(F.min(key), F.max(key)).collect()[0]
     last = gone.agg(F.max("load_date")).collect()[0][0]
     # A withdrawn row was the latest of its key, so what remains is no younger.
     older = wh.read(entity.raw_table).filter((F.col("load_date") <= F.lit(last)) & F.col(key).between(F.lit(low), F.lit(high)))
     older = older.join(hit.select(key), key, "left_semi").join(names, F.col("source_file_name") == F.col("withdrawn_file"), "left_anti")
     restored = incremental.clean(incremental.latest_per_key(older, entity), entity, now)
-    return _saved(wh, os.path.join(folder, "trans"), hit.join(restored, key, "left"))
+    return wh.saved(os.path.join(folder, "trans"), hit.join(restored, key, "left"))
 
 
 def put_back(held: DataFrame, changes: DataFrame, entity: Entity) -> DataFrame:
@@ -102,7 +95,7 @@ def remove_raw(wh: Warehouse, entity: Entity, gone: DataFrame, folder: str) -> N
     cells = F.broadcast(gone.select("batch", "load_date").distinct())  # partitions of one table
     rest = wh.read(entity.raw_table, batch=True).join(cells, ["batch", "load_date"], "left_semi")
     rest = rest.join(gone.select(F.col("file_name").alias("source_file_name")), "source_file_name", "left_anti")
-    wh.replace_partitions(entity.raw_table, touched, _saved(wh, os.path.join(folder, "raw"), rest))
+    wh.replace_partitions(entity.raw_table, touched, wh.saved(os.path.join(folder, "raw"), rest))
 
 
 def correct_curated(wh: Warehouse, entities: set[str], orders: DataFrame | None, now: _dt.datetime) -> None:

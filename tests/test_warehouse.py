@@ -81,3 +81,32 @@ def test_a_day_is_written_once_however_many_tasks_hold_its_rows(spark, scratch):
     read = wh.read("orders_raw")
     assert _ids(read) == list(range(400))
     assert len(read.inputFiles()) == 2
+
+
+def test_new_buckets_stay_as_written(spark, scratch):
+    wh = Warehouse(spark, scratch, buckets=4)
+    combined = []
+
+    def combine(held, new):
+        combined.append((_ids(held), _ids(new)))
+        return upsert(held, new, ORDERS)
+
+    trans = _orders(spark, [(i, "a", 1) for i in range(1, 9)]).withColumnRenamed("load_timestamp", "raw_load_timestamp")
+    wh.upsert("orders_trans", trans.where("order_id = 1"), combine)
+    assert combined == [] and _ids(wh.read("orders_trans")) == [1]
+    wh.upsert("orders_trans", trans, combine)
+    same = trans.where(wh.bucket("order_id") == trans.where("order_id = 1").select(wh.bucket("order_id")).first()[0])
+    assert combined == [([1], _ids(same))]
+    assert _ids(Warehouse(spark, scratch, buckets=4).read("orders_trans")) == list(range(1, 9))
+
+
+def test_a_batch_from_the_same_source_is_left_alone(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write_batch("orders_raw", "one", _orders(spark, [(1, "a", 1)]), "files")
+    wh.write_batch("orders_raw", "one", _orders(spark, [(2, "a", 1)]), "files")
+    assert _ids(wh.read("orders_raw")) == [1]
+    wh.write_batch("orders_raw", "one", _orders(spark, [(3, "a", 1)]), "other files")
+    assert _ids(wh.read("orders_raw")) == [3]
+    wh.truncate("orders_raw")
+    wh.write_batch("orders_raw", "one", _orders(spark, [(4, "a", 1)]), "other files")
+    assert _ids(wh.read("orders_raw")) == [4]
