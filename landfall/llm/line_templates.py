@@ -38,9 +38,14 @@ def line_tokens(line: Column) -> Column:
     """
 
     def parted(bare: Column) -> Column:
+        own = F.split(bare, f"[{SPACE}]+")
+
+        def chosen(masked: Column) -> Column:
+            few = F.regexp_count(bare, F.lit(NUMBER)) <= (1 - MIN_CONSTANT) * F.size(masked)
+            return F.when(few, masked).otherwise(own)
+
         masked = F.split(F.regexp_replace(bare, NUMBER, FIELD), f"[{SPACE}]+")
-        few = F.regexp_count(bare, F.lit(NUMBER)) <= (1 - MIN_CONSTANT) * F.size(masked)
-        return F.when(F.rlike(bare, F.lit("[0-9]")) & few, masked).otherwise(F.split(bare, f"[{SPACE}]+"))
+        return F.when(F.rlike(bare, F.lit("[0-9]")), once(masked, chosen)).otherwise(own)
 
     return once(F.btrim(line, F.lit(SPACE_CHARS)), parted)
 
