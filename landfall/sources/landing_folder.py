@@ -58,6 +58,8 @@ def read_row_group(files: pafs.FileSystem, path: str, group: int, target: pa.Sch
     """
     with files.open_input_file(path) as source:
         footer = read_footer(source)
+        if footer is None or group >= footer.num_row_groups:  # replaced since it was listed
+            return
         names: dict[str, str] = {}
         for name in footer.schema.to_arrow_schema().names:
             names.setdefault(name.lower(), name)
@@ -137,8 +139,9 @@ class LandingFolder(LandingTables):
     @property
     def landing_files(self) -> DataFrame:
         if "landing_files" not in self._tables:
-            listing = self._listing().select(*schemas.LANDING_FILES.names)
-            self._tables["landing_files"] = self.kept(listing, "landing-listing")
+            listing = self.kept(self._listing(), "landing-listing")
+            self._tables["row_groups"] = listing.select("file_name", "generation", "row_groups")
+            self._tables["landing_files"] = listing.select(*schemas.LANDING_FILES.names)
         return self._tables["landing_files"]
 
     def kept(self, found: DataFrame, label: str) -> DataFrame:
@@ -164,17 +167,18 @@ class LandingFolder(LandingTables):
                     "magic": pa.array([None if f is None else MAGIC.decode() for f in read], pa.string()),
                     "footer_columns": pa.array([f and f.schema.to_arrow_schema().names for f in read], pa.list_(pa.string())),
                     "footer_row_count": pa.array([f and f.num_rows for f in read], pa.int64()),
+                    "row_groups": pa.array([f and f.num_row_groups for f in read], pa.int32()),
                 }
                 yield pa.RecordBatch.from_arrays([*batch.columns, *more.values()], [*batch.schema.names, *more])
 
         # Dealt out by path, so that footers are read in parallel however the folders are filled.
         objects = shared_out(list_objects(self.spark, folder), "path")
-        kinds = "path string, size_bytes long, modified long, magic string, footer_columns array<string>, footer_row_count long"
+        kinds = "path string, size_bytes long, modified long, magic string, footer_columns array<string>, footer_row_count long, row_groups int"
         found = objects.mapInArrow(footers, kinds).withColumn("file_name", F.substr("path", F.lit(len(self.root) + 1)))
         # Replacing an object gives it another version id.
         return found.select(
             "file_name", F.xxhash64("file_name", "modified", "size_bytes").alias("generation"), F.lit(folder).alias("bucket"),
-            F.timestamp_micros(F.expr("modified div 1000")).alias("landed_at"), "size_bytes", "magic", "footer_columns", "footer_row_count",
+            F.timestamp_micros(F.expr("modified div 1000")).alias("landed_at"), "size_bytes", "magic", "footer_columns", "footer_row_count", "row_groups",
         )
 
     def rows(self, entity: str | Entity) -> DataFrame:
@@ -194,31 +198,22 @@ class LandingFolder(LandingTables):
         target = to_arrow_schema(StructType(data))
         folder, root = self.folder, self.root
 
-        def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, _ = open_folder(folder)
-            for batch in batches:
-                found = []
-                for name, generation in zip(*(c.to_pylist() for c in batch.columns)):
-                    try:
-                        with files.open_input_file(root + name) as source:
-                            footer = read_footer(source)
-                    except FileNotFoundError:
-                        continue
-                    found += [(name, generation, g) for g in range(footer.num_row_groups if footer else 0)]
-                columns = [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, ["file_name", "generation", "row_group"])
-
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, _ = open_folder(folder)
             for batch in batches:
                 for name, generation, group in zip(*(c.to_pylist() for c in batch.columns)):
-                    for rows in read_row_group(files, root + name, group, target):
-                        origin = [pa.repeat(pa.scalar(name, pa.string()), len(rows)), pa.repeat(pa.scalar(generation, pa.int64()), len(rows))]
-                        yield pa.RecordBatch.from_arrays([*origin, *rows.columns], ["file_name", "generation", *target.names])
+                    try:
+                        for rows in read_row_group(files, root + name, group, target):
+                            origin = [pa.repeat(pa.scalar(name, pa.string()), len(rows)), pa.repeat(pa.scalar(generation, pa.int64()), len(rows))]
+                            yield pa.RecordBatch.from_arrays([*origin, *rows.columns], ["file_name", "generation", *target.names])
+                    except FileNotFoundError:  # taken away since it was listed
+                        continue
 
         readable = files.where((F.col("magic") == MAGIC.decode()) & (entity_from_path("file_name") == ent.name))
-        listed = shared_out(readable.select("file_name", "generation"), "file_name")
-        parts = shared_out(listed.mapInArrow(groups, "file_name string, generation long, row_group int"), "file_name", "row_group")
+        self.landing_files  # lists the folder, if that was not done yet
+        listed = readable.select("file_name", "generation").join(self._tables["row_groups"].where("row_groups > 0"), ["file_name", "generation"])
+        group = F.explode(F.sequence(F.lit(0), F.col("row_groups") - 1)).alias("row_group")
+        parts = shared_out(listed.select("file_name", "generation", group), "file_name", "row_group")
         return self.kept(parts.mapInArrow(read, ent.rows_schema), "landing-rows")
 
     def move_settled(self, ledger: DataFrame) -> None:

@@ -165,3 +165,22 @@ def test_nulls_are_counted_from_footers(spark, scratch):
         "1": ("customer_id", 2, two), "2": ("customer_id", 1, "Column customer_id contains 1 null values"),
         "3": ("customer_id", 2, two), "4": ("customer_id", 0, None), "5": ("customer_id", 0, None),
     }
+
+
+def test_a_watched_folder_is_loaded_once_for_each_arrival(spark, scratch, monkeypatch):
+    zones = [os.path.join(scratch, z) for z in ("landing", "archive", "error")]
+    for path in zones:
+        os.makedirs(path)
+    contracts, loads = spark.createDataFrame(CONTRACTS, schemas.ENTITY_CONTRACTS), []
+
+    def ingest(wh, landing):
+        loads.append(sorted(r[0] for r in landing.landing_files.select("file_name").collect()))
+        if len(loads) == 2:  # arrives while the first is being loaded
+            pq.write_table(pa.table({"customer_id": [3]}), os.path.join(zones[0], "customers_3.parquet"))
+
+    monkeypatch.setattr(jobs, "ingest", ingest)
+    for k in (1, 2):
+        pq.write_table(pa.table({"customer_id": [k]}), os.path.join(zones[0], f"customers_{k}.parquet"))
+        run_folder(spark, Warehouse(spark, os.path.join(scratch, "wh")), zones[0], contracts, *zones[1:], os.path.join(scratch, "checkpoint"))
+    names = [f"customers_{k}.parquet" for k in (1, 2, 3)]
+    assert loads == [names[:1], names[:2], names]
