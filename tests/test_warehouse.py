@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.entities import ORDERS
 from landfall.operators.incremental import upsert
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.warehouse import Warehouse, dealt_out
 
 UTC = dt.timezone.utc
 
@@ -110,3 +110,15 @@ def test_a_batch_from_the_same_source_is_left_alone(spark, scratch):
     wh.truncate("orders_raw")
     wh.write_batch("orders_raw", "one", _orders(spark, [(4, "a", 1)]), "other files")
     assert _ids(wh.read("orders_raw")) == [4]
+
+
+def test_rows_are_dealt_out_to_a_bounded_number_of_parts(spark):
+    """With more than 200 parts, a task would hold all its rows before passing them on."""
+    held = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert 1 < dealt_out(spark.range(10), "id").rdd.getNumPartitions() <= 200
+    finally:
+        for key, value in held.items():
+            spark.conf.set(key, value)
