@@ -41,6 +41,12 @@ def test_short_dates(spark):
         assert got[bad] == (None, False), bad
 
 
+def test_short_dates_are_valid_exactly_if_they_parse(spark):
+    texts = [f"{d}-{m}-{y}" for d in [*range(33), "01", "09", "001"] for m in [*range(14), "02", "012"] for y in ("00", "23", "24", "99", "7")]
+    found = _eval(spark, texts, short_date_is_valid("v"), parse_short_date("v").isNotNull())
+    assert all(tuple(r)[-2] == tuple(r)[-1] for r in found) and len({tuple(r)[-1] for r in found}) == 2
+
+
 def test_money(spark):
     rows = _eval(
         spark,
