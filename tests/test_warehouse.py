@@ -122,3 +122,15 @@ def test_rows_are_dealt_out_to_a_bounded_number_of_parts(spark):
     finally:
         for key, value in held.items():
             spark.conf.set(key, value)
+
+
+def test_an_upsert_writes_rows_without_shuffling_them_again(spark, scratch):
+    wh = Warehouse(spark, scratch, buckets=2)
+    rows = _orders(spark, [(i, "a", 1) for i in range(1, 41)]).withColumnRenamed("load_timestamp", "raw_load_timestamp")
+    wh.upsert("orders_trans", rows.coalesce(1).sortWithinPartitions(F.desc("order_id")), lambda held, new: upsert(held, new, ORDERS))
+    for folder in wh.parts("orders_trans").values():
+        path = os.path.join(scratch, folder)
+        assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
+        ids = [r[0] for r in spark.read.parquet(path).select("order_id").collect()]
+        assert ids == sorted(ids, reverse=True)
+    assert _ids(wh.read("orders_trans")) == list(range(1, 41))
