@@ -29,6 +29,15 @@ FIELD = "<*>"
 STRETCH = 8  # tokens counted together at first
 BINS = 8  # bins that the tokens of a position are counted in before they are told apart
 NUMBER = f"[^{SPACE}0-9]*+[0-9][^{SPACE}]*+"  # a token with a digit
+TRIMMED = f"\\A[^{SPACE}](?s:.*[^{SPACE}])?\\z"  # a line without white space at its ends
+
+
+def _parts(bare: Column) -> Column:
+    """The tokens of a trimmed line.  Single spaces, by far the most common, are split at without a pattern."""
+    other = F.contains(bare, F.lit("  "))
+    for char in SPACE_CHARS.strip(" "):
+        other |= F.contains(bare, F.lit(char))
+    return F.when(other, F.split(bare, f"[{SPACE}]+")).otherwise(F.split(bare, " "))
 
 
 def line_tokens(line: Column) -> Column:
@@ -38,16 +47,17 @@ def line_tokens(line: Column) -> Column:
     """
 
     def parted(bare: Column) -> Column:
-        own = F.split(bare, f"[{SPACE}]+")
+        own = _parts(bare)
 
         def chosen(masked: Column) -> Column:
             few = F.regexp_count(bare, F.lit(NUMBER)) <= (1 - MIN_CONSTANT) * F.size(masked)
             return F.when(few, masked).otherwise(own)
 
-        masked = F.split(F.regexp_replace(bare, NUMBER, FIELD), f"[{SPACE}]+")
+        masked = once(F.regexp_replace(bare, NUMBER, FIELD), _parts)
         return F.when(F.rlike(bare, F.lit("[0-9]")), once(masked, chosen)).otherwise(own)
 
-    return once(F.btrim(line, F.lit(SPACE_CHARS)), parted)
+    # Trimming is costly, and few lines need it.
+    return once(F.when(F.rlike(line, F.lit(TRIMMED)), line).otherwise(F.btrim(line, F.lit(SPACE_CHARS))), parted)
 
 
 def _line_key(line: Column) -> Column:
@@ -55,7 +65,7 @@ def _line_key(line: Column) -> Column:
 
 
 def _filled(line: Column) -> Column:
-    return F.btrim(line, F.lit(SPACE_CHARS)) != ""
+    return F.rlike(line, F.lit(f"[^{SPACE}]"))
 
 
 def _leaf(tokens: Column) -> Column:
@@ -159,7 +169,7 @@ def recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = MI
     crowded = staged(reached.where(F.col("n") >= min_documents).select(F.col("leaf").alias("l")), "crowded-leaves")
     found = staged(found.join(crowded, F.col("leaf") == F.col("l"), "left_semi"), "crowded-lines")
     kinds = found.select("leaf", "line", "document").distinct().groupBy("leaf", "line").agg(F.count("*").alias("n"))
-    tokens = docs.select(F.explode(F.array_distinct(lines)).alias("tokens")).join(crowded, _leaf(F.col("tokens")) == F.col("l"), "left_semi")
+    tokens = docs.select(F.explode(lines).alias("tokens")).join(crowded, _leaf(F.col("tokens")) == F.col("l"), "left_semi")
     tokens = tokens.groupBy(F.xxhash64("tokens").alias("own")).agg(F.first("tokens").alias("tokens"))
     kinds = staged(kinds.join(tokens, F.col("line") == F.col("own")).drop("own"), "line-kinds")
     named = line_templates(kinds, min_documents).select(F.col("line").alias("own"), "template")

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.llm import byte_bpe, license_scan, line_quality, line_templates, mixing, repeated_bytes, simhash
 
@@ -268,3 +269,10 @@ def test_license_phrases_and_notices(spark, none):
     assert (got[3].n_base, got[3].first_word, got[3].labels, got[3].score) == (0, None, "", 0.0)
     assert got[4].n_words == 0
     assert license_scan.scan_licenses(none).count() == 0
+
+
+def test_lines_are_split_at_white_space_of_every_kind(spark):
+    # Made-up lines.
+    lines = {"a b": ["a", "b"], "  a  b\t": ["a", "b"], "a\x0bb c d 12": ["a", "b", "c", "d", "<*>"], "a\u00a0b c": ["a\u00a0b", "c"], "x\r": ["x"]}
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", line_templates.line_tokens(F.col("line")).alias("t"))
+    assert {r.line: r.t for r in rows.collect()} == lines
